@@ -18,6 +18,9 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same set as a SQL expression (chr() of each code point), for reference queries.
+WHITESPACE_SQL = "||".join(f"chr({ord(ch)})" for ch in WHITESPACE)
+
 # Whole values that a CSV reader in the pandas tradition treats as missing (its default
 # na_values), in the order that reader documents them.
 CSV_MISSING_TOKENS = (

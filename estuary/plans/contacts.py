@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estuary.functions.text import (
+    COUNTY_MISSING_TOKENS,
+    CSV_MISSING_TOKENS,
+    TIDY_MISSING_TOKENS,
+    WHITESPACE_SQL,
+)
 from estuary.operators import contacts as ops
 from estuary.operators.cleaning import drop_duplicate_rows, normalize_text
+from estuary.sources.csv import CONTACT_COLUMNS
 from estuary.sources.tables import read_table
 
 
@@ -36,3 +43,40 @@ def contacts_per_county(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contact_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total, distinct and distinct-after-tidying row counts of the export."""
     return ops.duplicate_summary(_contacts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+def _in_list(tokens) -> str:
+    return "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in tokens) + ")"
+
+
+def _tidy_sql(c: str, tokens) -> str:
+    return f"trim(CASE WHEN {c} IN {_in_list(tokens)} THEN NULL ELSE {c} END, {WHITESPACE_SQL})"
+
+
+TIDY_CONTACTS_SQL = "SELECT " + ", ".join(
+    f"{_tidy_sql(c, CSV_MISSING_TOKENS)} AS {c}" for c in CONTACT_COLUMNS
+) + " FROM contact_rows"
+
+COUNTY_CONTACTS_SQL = "SELECT " + ", ".join(
+    f"trim(county, {WHITESPACE_SQL}) AS county" if c == "county" else c for c in CONTACT_COLUMNS
+) + f" FROM contact_rows WHERE lower(trim(county, {WHITESPACE_SQL})) = 'dallas'"
+
+DISTINCT_CONTACTS_SQL = "SELECT DISTINCT * FROM contact_rows"
+
+PER_COUNTY_SQL = f"""
+WITH d AS (SELECT *, count(*) AS n FROM contact_rows GROUP BY ALL)
+SELECT lower({_tidy_sql('county', COUNTY_MISSING_TOKENS)}) AS county_key,
+       sum(n) AS rows, count(*) AS distinct_rows
+FROM d GROUP BY 1
+"""
+
+DUPLICATE_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM contact_rows) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM contact_rows)) AS distinct_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {", ".join(_tidy_sql(c, TIDY_MISSING_TOKENS) for c in CONTACT_COLUMNS)}
+                              FROM contact_rows)) AS distinct_tidy_rows,
+       (SELECT count(*) FROM contact_rows) - (SELECT count(*) FROM (SELECT DISTINCT * FROM contact_rows))
+         AS duplicate_rows
+"""

@@ -90,3 +90,119 @@ def distinct_task_instances_per_day(spark: SparkSession, tables_dir: str) -> Dat
     """Approximate distinct task instances with an event, per UTC day."""
     return ev.distinct_instances_per_day(_events(spark, tables_dir))
 
+
+
+# Reference SQL (DuckDB) stating what each job above returns; tests compare the jobs with it.
+
+
+ROUTED_ALERTS_SQL = """
+SELECT DISTINCT event_id, dag_id, task_id, run_id, map_index, try_number, status, logical_date,
+       event_ts, log_url
+FROM task_events e
+WHERE EXISTS (SELECT 1 FROM alert_rules r
+              WHERE r.status = e.status
+                AND (r.dag_id IS NULL OR r.dag_id = e.dag_id)
+                AND (r.task_id IS NULL OR r.task_id = e.task_id))
+"""
+
+ALERT_MESSAGES_SQL = f"""
+WITH routed AS ({ROUTED_ALERTS_SQL}),
+t AS (SELECT *, strftime(logical_date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '+00:00' AS tt
+      FROM routed)
+SELECT event_id,
+       CASE WHEN status = 'success' THEN
+         'Task success' || chr(10) || 'DAG: ' || dag_id || chr(10) || 'Task: ' || task_id || chr(10)
+         || 'Execution Time: ' || tt || chr(10) || 'Status: success' || chr(10)
+       ELSE
+         'Task failure' || chr(10) || 'DAG: ' || dag_id || chr(10) || 'Task: ' || task_id || chr(10)
+         || 'Execution Time: ' || tt || chr(10) || 'Status: ' || status || chr(10)
+         || 'Logs: ' || coalesce(log_url, 'None')
+       END AS message
+FROM t
+"""
+
+LOCAL_EVENT_TIMES_SQL = """
+SELECT DISTINCT event_id, event_ts AS event_ts_utc,
+       (event_ts AT TIME ZONE 'UTC') + INTERVAL 330 MINUTE AS event_ts_local
+FROM task_events
+"""
+
+DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM task_events"
+
+RETRIED_INSTANCES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM task_events)
+SELECT dag_id, task_id, run_id, map_index,
+       count(DISTINCT try_number) FILTER (WHERE status = 'up_for_retry') AS retries,
+       max(try_number) AS attempts,
+       first(status ORDER BY event_ts DESC, event_id DESC) AS final_status
+FROM d GROUP BY dag_id, task_id, run_id, map_index
+HAVING count(*) FILTER (WHERE status = 'up_for_retry') > 0
+"""
+
+FAILURE_RATES_SQL = """
+WITH d AS (SELECT DISTINCT event_id, dag_id, task_id, status FROM task_events
+           WHERE status IN ('success', 'failed', 'up_for_retry'))
+SELECT dag_id, task_id, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'up_for_retry') AS retried,
+       (count(*) FILTER (WHERE status = 'failed') + count(*) FILTER (WHERE status = 'up_for_retry'))
+         / count(*) AS failure_rate
+FROM d GROUP BY dag_id, task_id
+"""
+
+TOP_FAILING_SQL = """
+WITH d AS (SELECT DISTINCT event_id, dag_id, task_id FROM task_events WHERE status = 'failed'),
+c AS (SELECT dag_id, task_id, count(*) AS failures FROM d GROUP BY dag_id, task_id)
+SELECT CAST(row_number() OVER (ORDER BY failures DESC, dag_id, task_id) AS INTEGER) AS rank,
+       dag_id, task_id, failures
+FROM c ORDER BY failures DESC, dag_id, task_id LIMIT 10
+"""
+
+LATE_EVENTS_SQL = """
+SELECT DISTINCT event_id, dag_id, status, event_ts, received_at,
+       (epoch_us(received_at) - epoch_us(event_ts)) / 1e6 AS delay_s
+FROM task_events WHERE epoch_us(received_at) - epoch_us(event_ts) > 600000000
+"""
+
+ALERTS_PER_DAY_SQL = f"""
+WITH routed AS ({ROUTED_ALERTS_SQL})
+SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS alerts
+FROM routed GROUP BY ALL
+"""
+
+RUN_STATE_MISMATCH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM task_events),
+fin AS (SELECT dag_id, task_id, run_id, map_index,
+               first(status ORDER BY event_ts DESC, event_id DESC) AS final_status
+        FROM d GROUP BY ALL),
+bad AS (SELECT dag_id, run_id,
+               count(*) FILTER (WHERE final_status IN ('failed', 'upstream_failed')) AS n
+        FROM fin GROUP BY ALL)
+SELECT r.dag_id, r.run_id, r.state, coalesce(b.n, 0) AS bad_instances
+FROM dag_runs r LEFT JOIN bad b ON r.dag_id = b.dag_id AND r.run_id = b.run_id
+WHERE (r.state = 'success' AND coalesce(b.n, 0) > 0) OR (r.state = 'failed' AND coalesce(b.n, 0) = 0)
+"""
+
+DAILY_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT event_id, status,
+                  floor(epoch_us(event_ts) / 86400000000) AS k FROM task_events)
+SELECT make_timestamptz(CAST(k * 86400000000 AS BIGINT)) AS window_start,
+       make_timestamptz(CAST((k + 1) * 86400000000 AS BIGINT)) AS window_end,
+       status, count(*) AS events
+FROM d GROUP BY ALL
+"""
+
+ZONED_DAILY_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT event_id, status,
+                  floor((epoch_us(event_ts) - 33000000000) / 86400000000) AS k FROM task_events)
+SELECT make_timestamptz(CAST(k * 86400000000 + 33000000000 AS BIGINT)) AS window_start,
+       make_timestamptz(CAST((k + 1) * 86400000000 + 33000000000 AS BIGINT)) AS window_end,
+       status, count(*) AS events
+FROM d GROUP BY ALL
+"""
+
+LATEST_CLOSED_DAY_SQL = """
+SELECT DISTINCT event_id, dag_id, task_id, run_id, status, event_ts
+FROM task_events
+WHERE event_ts >= TIMESTAMPTZ '2025-12-14 00:00:00+00' AND event_ts < TIMESTAMPTZ '2025-12-15 00:00:00+00'
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estuary.functions.json import text_at, to_json_keep_nulls
+from estuary.functions.text import CSV_MISSING_TOKENS, WHITESPACE_SQL
 from estuary.operators import cleaning, contacts, profiling, users
 from estuary.runtime import job_dir, one_row
 from estuary.sinks.csv import read_csv, write_csv
@@ -23,6 +24,8 @@ from estuary.sinks.jsonl import land_records, write_jsonl
 from estuary.sinks.xml import read_xml, write_xml
 from estuary.sources.csv import CONTACT_COLUMNS, text_schema
 from estuary.sources.jsonl import read_landed_records, read_jsonl
+from estuary.plans.records import COMPLETE_RECORDS_SQL
+from estuary.plans.users import USER_RECORDS_SQL, VALID_RECORDS_SQL
 from estuary.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -212,3 +215,55 @@ def overwrite_output_rerun(spark: SparkSession, tables_dir: str, out_dir: str |
     write_csv(cleaning.drop_incomplete(records), path, lossless=True)
     after_second = read_csv(spark, path, records.schema).count()
     return one_row(spark, "rows_after_first bigint, rows_after_second bigint", (after_first, after_second))
+
+
+# Reference SQL (DuckDB) stating what the pipelines above return.
+
+def _token_null_sql(c: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in CSV_MISSING_TOKENS)
+    return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
+
+
+_COUNTY_TIDY_COLUMNS = ", ".join(
+    f"trim({_token_null_sql(c)}, {WHITESPACE_SQL}) AS {c}" if c == "county" else f"{_token_null_sql(c)} AS {c}"
+    for c in CONTACT_COLUMNS
+)
+
+COUNTY_EXPORT_SQL = (
+    f"SELECT DISTINCT * FROM (SELECT {_COUNTY_TIDY_COLUMNS} FROM contact_rows) WHERE lower(county) = 'dallas'"
+)
+
+COUNTY_EXPORT_PARSED_SQL = (
+    "SELECT " + ", ".join(f"coalesce({c}, '') AS {c}" for c in CONTACT_COLUMNS) + f" FROM ({COUNTY_EXPORT_SQL})"
+)
+
+ROWS_WRITTEN_SQL = f"SELECT count(*) AS rows_written FROM ({COUNTY_EXPORT_SQL})"
+
+_FLAT = (("name.first", "first_name"), ("name.last", "last_name"), ("gender", "gender"),
+         ("location.country", "country"), ("email", "email"))
+
+CLEANED_USERS_CSV_SQL = "SELECT " + ", ".join(
+    f"json_extract_string(record, '$.{p}') AS {f}" for p, f in sorted(_FLAT, key=lambda x: x[1])
+) + f" FROM ({VALID_RECORDS_SQL})"
+
+CLEANED_USERS_JSONL_SQL = "SELECT " + ", ".join(
+    f"json_extract_string(record, '$.{p}') AS {f}" for p, f in _FLAT
+) + f" FROM ({VALID_RECORDS_SQL})"
+
+LANDED_RECORDS_SQL = f"""
+SELECT response_id, position,
+       CASE WHEN json_extract(record, '$.email') IS NULL THEN 'absent'
+            WHEN json_type(record, '$.email') = 'NULL' THEN 'null' ELSE 'value' END AS email_state,
+       json_extract_string(record, '$.email') AS email,
+       json_extract_string(record, '$.gender') AS gender,
+       json_extract_string(record, '$.name.first') AS first_name,
+       json_extract_string(record, '$.location.country') AS country
+FROM ({USER_RECORDS_SQL})
+"""
+
+SINGLE_FILE_SQL = f"SELECT 1 AS data_files, count(*) AS rows_read FROM ({COMPLETE_RECORDS_SQL})"
+
+RERUN_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM transform_records) AS rows_after_first,
+       (SELECT count(*) FROM ({COMPLETE_RECORDS_SQL})) AS rows_after_second
+"""

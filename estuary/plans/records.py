@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estuary.operators import cleaning, profiling
 from estuary.runtime import job_dir
@@ -63,7 +64,62 @@ def quarantine_incomplete_records(
     out_dir = out_dir or job_dir(spark, "quarantine_incomplete_records")
     records = read_transform_parquet(spark, tables_dir)
     _, quarantined = split_complete(records, out_dir)
-    schema = records.schema.add("missing_columns", "array<string>")
+    schema = records.schema.add("missing_columns", T.ArrayType(T.StringType()))
     if not exists(spark, quarantined):
         return spark.createDataFrame([], schema).select(KEY, "missing_columns")
     return spark.read.schema(schema).parquet(quarantined).select(KEY, "missing_columns")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+RECORD_COLUMNS = (
+    "record_id", "customer_name", "segment", "country", "amount", "quantity", "unit_price",
+    "discount", "is_active", "signup_date", "updated_at", "notes",
+)
+_DOUBLE_COLUMNS = ("amount", "unit_price", "discount")
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLE_COLUMNS else f"{c} IS NULL"
+
+
+COMPLETE_RECORDS_SQL = "SELECT * FROM transform_records WHERE " + " AND ".join(
+    f"NOT {_missing_sql(c)}" for c in RECORD_COLUMNS
+)
+
+ALL_RECORDS_SQL = "SELECT * FROM transform_records"
+
+QUARANTINED_RECORDS_SQL = (
+    "SELECT record_id, missing_columns FROM (SELECT record_id, list_filter(["
+    + ", ".join(f"CASE WHEN {_missing_sql(c)} THEN '{c}' END" for c in RECORD_COLUMNS)
+    + "], lambda x: x IS NOT NULL) AS missing_columns FROM transform_records) WHERE len(missing_columns) > 0"
+)
+
+COMPLETE_COUNT_SQL = f"SELECT count(*) AS complete_rows FROM ({COMPLETE_RECORDS_SQL})"
+
+_TEXT_COLUMNS = ("customer_name", "segment", "country", "notes")
+_NUMERIC_COLUMNS = ("record_id", "amount", "quantity", "unit_price", "discount")
+
+COMPLETE_PROFILE_SQL = f"WITH c AS ({COMPLETE_RECORDS_SQL})\n" + "\nUNION ALL\n".join(
+    (
+        f"SELECT '{col}' AS column_name, count(*) AS n, avg(CAST({col} AS DOUBLE)) AS mean, "
+        f"stddev_samp(CAST({col} AS DOUBLE)) AS stddev, CAST(min({col}) AS DOUBLE) AS min_num, "
+        f"CAST(max({col}) AS DOUBLE) AS max_num, NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM c"
+        if col in _NUMERIC_COLUMNS
+        else f"SELECT '{col}' AS column_name, count(*) AS n, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, "
+        f"NULL::DOUBLE, min({col}), max({col}) FROM c"
+    )
+    for col in RECORD_COLUMNS
+    if col in _NUMERIC_COLUMNS or col in _TEXT_COLUMNS
+)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if c in _DOUBLE_COLUMNS else "CAST(0 AS BIGINT)")
+    + " AS nans, "
+    + (f"count(*) FILTER (WHERE {c} = '')" if c in _TEXT_COLUMNS else "CAST(0 AS BIGINT)")
+    + " AS empties FROM transform_records"
+    for c in RECORD_COLUMNS
+)
+
+PREVIEW_SQL = "SELECT * FROM transform_records ORDER BY record_id LIMIT 5"

@@ -35,3 +35,39 @@ def schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_queue_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long scheduled runs wait to be queued after their interval, then to start."""
     return ops.queue_delay(_runs(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what the exact jobs above return.
+
+RUNS_PER_DAY_SQL = """
+SELECT CAST(logical_date AT TIME ZONE 'UTC' AS DATE) AS day, state, count(*) AS runs
+FROM dag_runs GROUP BY ALL
+"""
+
+DURATION_STATS_SQL = """
+WITH d AS (SELECT dag_id, (epoch_us(end_date) - epoch_us(start_date)) / 1e6 AS s FROM dag_runs
+           WHERE start_date IS NOT NULL AND end_date IS NOT NULL)
+SELECT dag_id, count(*) AS runs, avg(s) AS mean_s, min(s) AS min_s, max(s) AS max_s
+FROM d GROUP BY dag_id
+"""
+
+SCHEDULE_GAPS_SQL = """
+WITH s AS (SELECT dag_id, data_interval_start AS s, data_interval_end AS e, id FROM dag_runs
+           WHERE run_type = 'scheduled' AND data_interval_start IS NOT NULL
+             AND data_interval_end IS NOT NULL),
+p AS (SELECT dag_id, s,
+             lag(s) OVER w AS ps, lag(e) OVER w AS pe
+      FROM s WINDOW w AS (PARTITION BY dag_id ORDER BY s, e, id))
+SELECT dag_id, pe AS gap_start, s AS gap_end,
+       CAST(floor((epoch_us(s) - epoch_us(pe)) / (epoch_us(pe) - epoch_us(ps))) AS BIGINT) AS missed
+FROM p WHERE pe IS NOT NULL AND s > pe
+"""
+
+QUEUE_DELAY_SQL = """
+SELECT dag_id, count(*) AS runs,
+       avg((epoch_us(queued_at) - epoch_us(data_interval_end)) / 1e6) AS mean_schedule_lag_s,
+       avg((epoch_us(start_date) - epoch_us(queued_at)) / 1e6) AS mean_start_lag_s,
+       max((epoch_us(start_date) - epoch_us(queued_at)) / 1e6) AS max_start_lag_s
+FROM dag_runs WHERE run_type = 'scheduled' AND data_interval_end IS NOT NULL
+GROUP BY dag_id
+"""

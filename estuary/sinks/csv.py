@@ -3,7 +3,7 @@
 Spark's CSV defaults trim values, escape quotes with a backslash and cut timestamps to
 milliseconds. ``LOSSLESS`` keeps every value: quotes are doubled (RFC 4180), padding is kept,
 timestamps carry microseconds and their offset, an empty string is written as "" and NULL as
-an empty field. Such files are read back with ``multiLine`` because values may hold newlines.
+an empty field, and read back as such. Such files are read back with ``multiLine`` because values may hold newlines.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ LOSSLESS = {
 
 SPARK_DEFAULTS = {"header": "true"}
 
+# Reading: an unquoted empty field (how NULL was written) maps to this marker and from there
+# to NULL, while a quoted empty field stays ''. Spark's default would read both as NULL.
+_NULL_MARKER = "\u0000"
+
 
 def write_csv(
     df: DataFrame,
@@ -51,7 +55,7 @@ def read_csv(
     """Read CSV written by :func:`write_csv` back with an explicit schema."""
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if lossless:
-        reader = reader.options(**LOSSLESS).option("multiLine", "true")
+        reader = reader.options(**LOSSLESS).option("multiLine", "true").option("nullValue", _NULL_MARKER)
     else:
         reader = reader.option("header", "true")
     return reader.csv(path)
