@@ -48,8 +48,15 @@ def _rule_keys(rules: DataFrame) -> DataFrame:
 
 
 def route_alerts(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Events that some rule selects, one row per event_id however many rules match. The rule
+    match runs before the dedupe shuffle, so only alerting events travel."""
+    return dedupe_events(match_rules(events, rules, max_broadcast_rows))
+
+
+def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Events that some rule selects: same status, and dag_id / task_id NULL (any) or equal.
-    One row per event_id however many rules match.
+    Stateless (usable on streams): an event may come out more than once, for its redelivered
+    copies or when it matches under several rule shapes, so callers dedupe by event_id.
 
     A rule table of bounded size is broadcast and the match is a map-side semi join. A larger
     rule table is matched through equi-joins instead: each event looks itself up under the four
@@ -88,7 +95,7 @@ def route_alerts(events: DataFrame, rules: DataFrame, max_broadcast_rows: int =
         matched = keyed.join(rk, ["any_dag", "k_dag", "any_task", "k_task", "status"], "left_semi").select(
             *ROUTED_COLUMNS
         )
-    return dedupe_events(matched)
+    return matched
 
 
 def alert_message(

@@ -12,11 +12,17 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estuary import transport
 from estuary.transport import Transport
 
+# The executor-side code depends only on this module and the standard library; shipping
+# it with the task lets the jobs run on executors that do not have the package installed.
+register_pickle_by_value(transport)
+
 RECEIPT_SCHEMA = "alert_id bigint, http_status int, error string, sent_at timestamp"
 
 
