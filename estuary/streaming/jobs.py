@@ -16,6 +16,14 @@ from estuary.functions.time import ALERT_DAY_OFFSET
 from estuary.operators import events as ev
 from estuary.operators import relay as rl
 from estuary.operators import users
+from estuary.plans.events import (
+    ALERT_MESSAGES_SQL as _ALERT_MESSAGES_SQL,
+    DAILY_OUTCOMES_SQL as DAILY_OUTCOMES_STREAM_SQL,
+    ROUTED_ALERTS_SQL as _ROUTED_ALERTS_SQL,
+    ZONED_DAILY_OUTCOMES_SQL as ZONED_OUTCOMES_STREAM_SQL,
+)
+from estuary.plans.relay import RELAY_MESSAGES_SQL as RELAY_STREAM_SQL
+from estuary.plans.users import VALID_RECORDS_SQL as _VALID_RECORDS_SQL
 from estuary.runtime import job_dir
 from estuary.sinks.files import exists
 from estuary.sinks.webhook import post_messages
@@ -230,3 +238,30 @@ def alert_task_events_stream(
 def receipts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Delivery receipts written by :func:`alert_task_events_stream`."""
     return spark.read.parquet(f"{state_dir}/receipts")
+
+
+# Reference SQL (DuckDB) for the final content of each streaming job's table: once every row
+# has been processed it must equal the batch answer, however the stream was cut or restarted.
+
+TASK_STATE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY dag_id, task_id, run_id, map_index
+                                        ORDER BY event_ts DESC, event_id DESC) AS rn
+           FROM task_events)
+SELECT dag_id, task_id, run_id, map_index, status, try_number, event_ts, hostname, event_id
+FROM r WHERE rn = 1
+"""
+
+INGESTED_RECORDS_SQL = f"""
+SELECT response_id, position,
+       json_extract_string(record, '$.location.country') AS country,
+       json_extract_string(record, '$.email') AS email,
+       json_extract_string(record, '$.name.first') AS first_name,
+       json_extract_string(record, '$.gender') AS gender,
+       json_extract_string(record, '$.name.last') AS last_name
+FROM ({_VALID_RECORDS_SQL})
+"""
+
+STREAMED_ALERTS_SQL = f"""
+SELECT r.event_id, r.dag_id, r.task_id, r.run_id, r.status, r.logical_date, m.message
+FROM ({_ROUTED_ALERTS_SQL}) r JOIN ({_ALERT_MESSAGES_SQL}) m ON r.event_id = m.event_id
+"""

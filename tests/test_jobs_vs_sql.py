@@ -6,6 +6,7 @@ import os
 import pytest
 
 from estuary.plans import contacts, events, exports, records, relay, runs, users
+from estuary.streaming import jobs as streams
 
 from .conftest import data_root
 from .oracle import assert_same, duck
@@ -63,6 +64,12 @@ CASES = [
     (exports.write_records_csv_roundtrip, records.COMPLETE_RECORDS_SQL, ()),
     (exports.write_single_file_csv, exports.SINGLE_FILE_SQL, ()),
     (exports.overwrite_output_rerun, exports.RERUN_COUNTS_SQL, ()),
+    (streams.daily_outcomes_stream, streams.DAILY_OUTCOMES_STREAM_SQL, ()),
+    (streams.zoned_daily_outcomes_stream, streams.ZONED_OUTCOMES_STREAM_SQL, ()),
+    (streams.task_state_upsert, streams.TASK_STATE_SQL, ()),
+    (streams.relay_messages_stream, streams.RELAY_STREAM_SQL, ()),
+    (streams.ingest_user_api_stream, streams.INGESTED_RECORDS_SQL, ()),
+    (streams.alert_task_events_stream, streams.STREAMED_ALERTS_SQL, ()),
 ]
 
 DATASETS = ["sf0.01", "odd"]
