@@ -22,7 +22,7 @@ from estuary.sinks.csv import read_csv, write_csv
 from estuary.sinks.files import data_files, exists
 from estuary.sinks.jsonl import land_records, write_jsonl
 from estuary.sinks.xml import read_xml, write_xml
-from estuary.sources.csv import CONTACT_COLUMNS, text_schema
+from estuary.sources.csv import CONTACT_COLUMNS, read_text_csv, text_schema
 from estuary.sources.jsonl import read_landed_records, read_jsonl
 from estuary.plans.records import COMPLETE_RECORDS_SQL
 from estuary.plans.users import USER_RECORDS_SQL, VALID_RECORDS_SQL
@@ -66,13 +66,29 @@ def clean_records_to_csv(
 
 # Extract: contact CSV -> strip county -> case-insensitive filter -> dedupe -> XML.
 
-def _county_export(spark, tables_dir, county, out_dir, single_file) -> tuple[DataFrame, int, str]:
-    out_dir = out_dir or job_dir(spark, "extract_county_contacts_to_xml")
-    rows = read_table(spark, tables_dir, "contact_rows")
+def export_county_contacts(rows: DataFrame, county: str, out_dir: str, single_file: bool = True) -> int:
+    """The export step shared by both inputs: ``rows`` are contact rows as text, as read from
+    the CSV without token mapping. Returns the number of record elements written."""
     result = contacts.extract_county(rows, county)
     written = write_xml(result, out_dir, root="records", row="record", single_file=single_file)
     log.info("rows written: %d", written)
-    return result, written, out_dir
+    return written
+
+
+def extract_county_contacts_csv_to_xml(
+    spark: SparkSession, csv_path: str, out_dir: str, county: str = "dallas", single_file: bool = True
+) -> DataFrame:
+    """The export from a headed contact CSV file or folder (read as text, quoted fields may span
+    lines). Returns the written rows parsed back."""
+    rows = read_text_csv(spark, csv_path, CONTACT_COLUMNS, na_tokens=())
+    export_county_contacts(rows, county, out_dir, single_file)
+    return read_xml(spark, out_dir, text_schema(CONTACT_COLUMNS))
+
+
+def _county_export(spark, tables_dir, county, out_dir, single_file) -> tuple[int, str]:
+    out_dir = out_dir or job_dir(spark, "extract_county_contacts_to_xml")
+    rows = read_table(spark, tables_dir, "contact_rows")
+    return export_county_contacts(rows, county, out_dir, single_file), out_dir
 
 
 def extract_county_contacts_to_xml(
@@ -85,20 +101,20 @@ def extract_county_contacts_to_xml(
     """Contacts of one county as an XML document: missing tokens -> NULL, county stripped and
     matched ignoring case, exact duplicates removed, written as <records><record>..., and
     the number of rows written reported. Returns the written rows parsed back."""
-    _, _, out_dir = _county_export(spark, tables_dir, county, out_dir, single_file)
+    _, out_dir = _county_export(spark, tables_dir, county, out_dir, single_file)
     return read_xml(spark, out_dir, text_schema(CONTACT_COLUMNS))
 
 
 def rows_written_report(spark: SparkSession, tables_dir: str, county: str = "dallas") -> DataFrame:
     """The contact export's row count, measured on the write itself."""
-    _, written, _ = _county_export(spark, tables_dir, county, None, True)
+    written, _ = _county_export(spark, tables_dir, county, None, True)
     return one_row(spark, "rows_written bigint", (written,))
 
 
 def write_contacts_xml(spark: SparkSession, tables_dir: str, county: str = "dallas") -> DataFrame:
     """The county contacts written as XML in parallel part files (each a full document) and
     parsed back; NULL reads back as ''."""
-    _, _, out_dir = _county_export(spark, tables_dir, county, None, False)
+    _, out_dir = _county_export(spark, tables_dir, county, None, False)
     return read_xml(spark, out_dir, text_schema(CONTACT_COLUMNS), null_as_empty=True)
 
 
