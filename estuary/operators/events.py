@@ -27,8 +27,11 @@ ROUTED_COLUMNS = [
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per event_id. Copies are identical, so which copy survives does not matter."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id. A redelivered event repeats the whole row, so this is a plain
+    ``distinct()``: a hash aggregation whose keys are the (projected) row, with no aggregate
+    buffers. ``dropDuplicates(["event_id"])`` would keep ``first()`` of every string column in
+    its buffers, which Spark can only run as a sort-based aggregation."""
+    return events.distinct()
 
 
 def latest_event(*cols: str) -> Column:
