@@ -26,6 +26,12 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
+def instant_of_utc_wall_clock(ntz: Column) -> Column:
+    """TIMESTAMP_NTZ read as a UTC wall-clock time -> the TIMESTAMP instant."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.to_date(utc_wall_clock(ts))

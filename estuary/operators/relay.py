@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,23 @@ def run_sources(messages: DataFrame) -> DataFrame:
     )
 
 
+def enrich_chain(df: DataFrame, source: str, steps: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each step (key, suffix) stores the previous step's value followed by ``suffix`` under a
+    new column ``key``, starting from ``source``. A NULL stays NULL down the chain; an empty
+    string gets the suffixes. Column expressions only, so the chain folds into one projection."""
+    previous = source
+    for key, suffix in steps:
+        df = df.withColumn(key, F.concat(F.col(previous), F.lit(suffix)))
+        previous = key
+    return df
+
+
+RELAY_STEPS = (("transformed_data", TRANSFORM_SUFFIX), ("final_data", ENRICH_SUFFIX))
+
+
 def relay_steps(df: DataFrame, source: str = "source_data") -> DataFrame:
-    """Append the two suffixes in turn; a NULL source stays NULL in both derived columns."""
-    return df.transform(
-        lambda d: d.withColumn("transformed_data", F.concat(F.col(source), F.lit(TRANSFORM_SUFFIX)))
-    ).transform(lambda d: d.withColumn("final_data", F.concat(F.col("transformed_data"), F.lit(ENRICH_SUFFIX))))
+    """The relay's two steps: transformed_data, then final_data."""
+    return enrich_chain(df, source, RELAY_STEPS)
 
 
 def relay_messages(messages: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from estuary.functions.json import (
     array_at,
     int_at,
-    is_absent,
     parse_object,
     string_at,
     text_at,
     to_json_keep_nulls,
 )
+from estuary.operators import nested
 
 # Required record paths, in the order rejected records list them.
 REQUIRED_PATHS = ("name.first", "name.last", "gender", "location.country", "email")
@@ -66,9 +66,7 @@ def explode_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """One row per element of the results array of each status-200 response: response_id,
     position (0-based) and record (VARIANT), plus ``keep`` columns of the response."""
     ok = responses.where(F.col("status_code") == 200)
-    return ok.select(
-        "response_id", *keep, F.posexplode(array_at(parse_object(F.col("body")), "$.results"))
-    ).select("response_id", *keep, F.col("pos").cast("int").alias("position"), F.col("col").alias("record"))
+    return nested.explode_records(ok, "body", "$.results", keep=("response_id", *keep))
 
 
 def records_as_json(records: DataFrame) -> DataFrame:
@@ -77,18 +75,14 @@ def records_as_json(records: DataFrame) -> DataFrame:
 
 def with_validation(records: DataFrame) -> DataFrame:
     """Adds ``missing`` (absent required paths, in order) and ``valid`` (none absent)."""
-    missing = F.array_compact(
-        F.array(*[F.when(is_absent(F.col("record"), f"$.{p}"), F.lit(p)) for p in REQUIRED_PATHS])
-    )
-    return records.withColumn("missing", missing).withColumn("valid", F.size("missing") == 0)
+    return nested.require_fields(records, "record", REQUIRED_PATHS, on_error="split")
 
 
 def project_fields(records: DataFrame, keep: tuple[str, ...] = ("response_id", "position")) -> DataFrame:
     """The five flat fields as text: strings exactly as sent, numbers and booleans as their
     JSON text, JSON null as NULL."""
-    return records.select(
-        *keep, *[text_at(F.col("record"), f"$.{p}").alias(FIELD_OF_PATH[p]) for p in REQUIRED_PATHS]
-    )
+    mapping = {FIELD_OF_PATH[p]: f"record.{p}" for p in REQUIRED_PATHS}
+    return nested.project_nested(records, mapping, keep=keep)
 
 
 def valid_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

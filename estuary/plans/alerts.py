@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estuary.plans.events import format_task_alerts
-from estuary.runtime import job_dir
+from estuary.runtime import job_dir, outbox_url
 from estuary.sinks.files import exists
 from estuary.sinks.webhook import RECEIPT_SCHEMA, post_messages
-from estuary.streaming.jobs import _outbox_url
 
 
 def deliver_alert_webhooks(
@@ -27,7 +26,7 @@ def deliver_alert_webhooks(
     bounds the number of concurrent senders. Returns this run's and earlier runs' receipts
     joined to their alerts."""
     out_dir = out_dir or job_dir(spark, "deliver_alert_webhooks")
-    url = url or _outbox_url(out_dir)
+    url = url or outbox_url(out_dir)
     path = f"{out_dir}/receipts"
     alerts = format_task_alerts(spark, tables_dir).withColumnRenamed("event_id", "alert_id")
     todo = alerts

@@ -23,10 +23,11 @@ from estuary.sinks.files import data_files, exists
 from estuary.sinks.jsonl import land_records, write_jsonl
 from estuary.sinks.xml import read_xml, write_xml
 from estuary.sources.csv import CONTACT_COLUMNS, read_text_csv, text_schema
+from estuary.sources.http import fetch_pages
 from estuary.sources.jsonl import read_landed_records, read_jsonl
 from estuary.plans.records import COMPLETE_RECORDS_SQL
 from estuary.plans.users import USER_RECORDS_SQL, VALID_RECORDS_SQL
-from estuary.sources.tables import read_table
+from estuary.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -40,28 +41,34 @@ def _show(label: str, df: DataFrame, n: int = 5) -> None:
 
 # Clean: Parquet -> drop incomplete rows -> count and profile -> CSV.
 
-def clean_records_to_csv(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str | None = None,
-    single_file: bool = False,
-) -> DataFrame:
-    """Read the records, show five, drop incomplete rows, write the complete ones as CSV with a
-    header (replacing earlier output) and report their count and per-column profile.
+def clean_parquet_to_csv(spark: SparkSession, src: str, dst: str, single_file: bool = False) -> DataFrame:
+    """Read Parquet at ``src``, show five rows, drop incomplete rows, write the complete ones as
+    CSV with a header to ``dst`` (replacing earlier output) and report their count and
+    per-column profile.
 
     One scan feeds the write; the count and profile are observed on that same pass. Returns
     the complete rows read back from the CSV (lossless, so values are unchanged)."""
-    out_dir = out_dir or job_dir(spark, "clean_records_to_csv")
-    records = read_table(spark, tables_dir, "transform_records")
+    records = spark.read.parquet(src)
     _show("input records", records)
     complete = cleaning.drop_incomplete(records)
     aggs, _ = profiling.profile_aggregates(complete)
     obs = Observation("clean_profile")
-    rows = write_csv(complete.observe(obs, *aggs), out_dir, lossless=True, single_file=single_file)
+    rows = write_csv(complete.observe(obs, *aggs), dst, lossless=True, single_file=single_file)
     profile = profiling.describe_from_metrics(spark, complete, obs.get)
     log.info("complete rows: %d", rows)
     _show("profile of complete rows", profile, n=len(complete.columns))
-    return read_csv(spark, out_dir, records.schema)
+    return read_csv(spark, dst, records.schema)
+
+
+def clean_records_to_csv(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """The cleaning job over the ``transform_records`` table of a tables folder."""
+    out_dir = out_dir or job_dir(spark, "clean_records_to_csv")
+    return clean_parquet_to_csv(spark, table_path(tables_dir, "transform_records"), out_dir, single_file)
 
 
 # Extract: contact CSV -> strip county -> case-insensitive filter -> dedupe -> XML.
@@ -121,9 +128,13 @@ def write_contacts_xml(spark: SparkSession, tables_dir: str, county: str = "dall
 # Ingest: API responses -> landed raw records -> validated, flattened records -> CSV.
 
 def land_user_records(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Land the raw side of the ingest of the ``api_responses`` table under ``out_dir``."""
+    return land_responses(read_table(spark, tables_dir, "api_responses"), out_dir)
+
+
+def land_responses(responses: DataFrame, out_dir: str) -> dict:
     """Land the raw side of the ingest under ``out_dir``: ``responses`` (status and error of
     every request) and ``raw`` (every record of every usable response, as JSON Lines)."""
-    responses = read_table(spark, tables_dir, "api_responses")
     users.usable(responses).select(
         "response_id", "request_url", "requested_at", "status_code", "error", "usable"
     ).write.mode("overwrite").parquet(f"{out_dir}/responses")
@@ -160,12 +171,12 @@ def _cleaned(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_jsonl(spark, path, USER_FIELDS_SCHEMA)
 
 
-def ingest_user_api_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Responses -> raw records landed as JSON Lines -> records missing a required path
-    rejected and counted -> five-field records landed as JSON Lines -> CSV with header,
-    columns country, email, first_name, gender, last_name. Returns the CSV read back."""
-    out_dir = out_dir or job_dir(spark, "ingest_user_api_to_csv")
-    land_user_records(spark, tables_dir, out_dir)
+def ingest_responses_to_csv(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
+    """Responses (response_id, requested_at, status_code, error, body, request_url) -> raw
+    records landed as JSON Lines -> records missing a required path rejected and counted ->
+    five-field records landed as JSON Lines -> CSV with header, columns country, email,
+    first_name, gender, last_name. Returns the CSV read back."""
+    land_responses(responses, out_dir)
     validate_landed(spark, out_dir)
     cleaned = _cleaned(spark, out_dir).select(*users.CSV_FIELDS)
     _show("cleaned records", cleaned)
@@ -174,6 +185,25 @@ def ingest_user_api_to_csv(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_csv(spark, f"{out_dir}/csv", schema)
 
 
+def ingest_user_api_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ingest over the recorded responses of the ``api_responses`` table."""
+    out_dir = out_dir or job_dir(spark, "ingest_user_api_to_csv")
+    return ingest_responses_to_csv(spark, read_table(spark, tables_dir, "api_responses"), out_dir)
+
+
+def ingest_pages_to_csv(
+    spark: SparkSession, requests: DataFrame, out_dir: str, partitions: int | None = None
+) -> DataFrame:
+    """Fetch a table of page URLs (request_id, request_url) on the executors, land the
+    responses once as Parquet (a rerun would fetch other data), then ingest them to CSV."""
+    fetched = fetch_pages(requests, partitions=partitions).select(
+        F.col("request_id").alias("response_id"), "request_url",
+        F.col("fetched_at").alias("requested_at"), "status_code", "error", "body",
+    )
+    fetched.write.mode("overwrite").parquet(f"{out_dir}/fetched")
+    return ingest_responses_to_csv(spark, spark.read.parquet(f"{out_dir}/fetched"), out_dir)
+
+
 def read_user_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw records and read them back, telling an absent email from a null one."""
     out_dir = out_dir or job_dir(spark, "read_user_jsonl")

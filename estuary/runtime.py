@@ -48,3 +48,13 @@ def one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
 
 def no_rows_like(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
+
+
+def outbox_url(folder: str) -> str:
+    """A ``file://`` webhook endpoint in ``folder`` (see :mod:`estuary.transport`): posts are
+    appended as lines to files there. Only for folders on a mounted file system."""
+    if folder.startswith("file:"):
+        return "file:///" + folder[len("file:"):].lstrip("/") + "/outbox"
+    if folder.startswith("/"):
+        return f"file://{folder}/outbox"
+    raise ValueError("give the webhook url: the job folder is not on a mounted file system")

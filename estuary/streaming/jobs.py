@@ -24,7 +24,7 @@ from estuary.plans.events import (
 )
 from estuary.plans.relay import RELAY_MESSAGES_SQL as RELAY_STREAM_SQL
 from estuary.plans.users import VALID_RECORDS_SQL as _VALID_RECORDS_SQL
-from estuary.runtime import job_dir
+from estuary.runtime import job_dir, outbox_url
 from estuary.sinks.files import exists
 from estuary.sinks.webhook import post_messages
 from estuary.sources.tables import read_table
@@ -178,39 +178,29 @@ def ingest_user_api_stream(
     return records.read(spark)
 
 
-def _outbox_url(state_dir: str) -> str:
-    if state_dir.startswith("file:"):
-        return "file:///" + state_dir[len("file:"):].lstrip("/") + "/outbox"
-    if state_dir.startswith("/"):
-        return f"file://{state_dir}/outbox"
-    raise ValueError("give the webhook url: the job folder is not on a mounted file system")
-
-
-def alert_task_events_stream(
-    spark: SparkSession,
-    tables_dir: str,
+def alert_stream(
+    events: DataFrame,
+    rules: DataFrame,
+    state_dir: str,
     url: str | None = None,
-    state_dir: str | None = None,
     watermark: str = DEFAULT_WATERMARK,
     timeout: float = 10.0,
-    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Alerts from the event stream, delivered to a webhook once per event.
+    """Alerts from a stream of task status events, delivered to a webhook once per event.
 
     Events matching a rule (status equal; dag_id and task_id NULL or equal) are deduplicated by
     event_id within the watermark and formatted. Each micro-batch writes its alerts, then posts
     them (``{"text": message}``, ``timeout`` seconds) and writes one receipt per alert with its
     HTTP status. A failed post is recorded, not raised. A batch replayed after a restart finds
     its receipts and sends nothing again; a crash between posting and writing the receipts
-    resends that batch (at-least-once). ``url`` defaults to an outbox folder in the job folder.
+    resends that batch (at-least-once). ``url`` defaults to an outbox folder in ``state_dir``.
+    Returns the alerts table.
     """
-    state_dir = state_dir or job_dir(spark, "alert_task_events_stream")
-    url = url or _outbox_url(state_dir)
+    url = url or outbox_url(state_dir)
+    spark = events.sparkSession
     alerts_table = KeyedTable(f"{state_dir}/alerts", ["event_id"], [], ALERTS_SCHEMA)
-    rules = read_table(spark, tables_dir, "alert_rules")
-    events = _events(spark, tables_dir, max_files_per_trigger).withWatermark("event_ts", watermark)
     alerts = (
-        ev.match_rules(events, rules)
+        ev.match_rules(events.withWatermark("event_ts", watermark), rules)
         .dropDuplicatesWithinWatermark(["event_id"])
         .select(
             "event_id", "dag_id", "task_id", "run_id", "status", "logical_date",
@@ -235,6 +225,23 @@ def alert_task_events_stream(
     return alerts_table.read(spark)
 
 
+def alert_task_events_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str | None = None,
+    state_dir: str | None = None,
+    watermark: str = DEFAULT_WATERMARK,
+    timeout: float = 10.0,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """:func:`alert_stream` over the ``task_events`` files of a tables folder and its
+    ``alert_rules`` table."""
+    state_dir = state_dir or job_dir(spark, "alert_task_events_stream")
+    rules = read_table(spark, tables_dir, "alert_rules")
+    events = _events(spark, tables_dir, max_files_per_trigger)
+    return alert_stream(events, rules, state_dir, url=url, watermark=watermark, timeout=timeout)
+
+
 def receipts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Delivery receipts written by :func:`alert_task_events_stream`."""
     return spark.read.parquet(f"{state_dir}/receipts")

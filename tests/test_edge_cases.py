@@ -321,3 +321,63 @@ def test_schedule_gap_buckets_do_not_change_result(spark):
     by_hour = sorted(tuple(r) for r in runs.schedule_gaps(df, bucket="hour").collect())
     by_year = sorted(tuple(r) for r in runs.schedule_gaps(df, bucket="year").collect())
     assert by_hour == by_year and len(by_hour) == 12 and all(r[3] == 2 for r in by_hour)
+
+
+def test_require_fields_fail_mode_raises(spark):
+    bodies = [json.dumps({"results": [{"a": 1, "b": {"c": None}}, {"a": 2}]})]
+    recs = users.explode_records(_records(spark, bodies))
+    from estuary.operators import nested
+
+    ok = nested.require_fields(recs, "record", ["a", "b.c"], on_error="split").collect()
+    assert [r.missing for r in sorted(ok, key=lambda r: r.position)] == [[], ["b.c"]]
+    with pytest.raises(Exception, match="missing required path: b.c"):
+        nested.require_fields(recs, "record", ["a", "b.c"], on_error="fail").collect()
+    only_first = recs.where("position = 0")
+    assert nested.require_fields(only_first, "record", ["a", "b.c"], on_error="fail").count() == 1
+
+
+def test_zoned_window_by_local_date_matches_fixed_offset(spark):
+    from estuary.operators.windows import daily_window, zoned_daily_window
+
+    rows = [(i, ts(2025, 11, 1) + dt.timedelta(minutes=37 * i), "s") for i in range(400)]
+    rows += [(1000, ts(2025, 11, 6, 9, 9, 59, 999999), "s"), (1001, ts(2025, 11, 6, 9, 10), "s")]
+    df = spark.createDataFrame(rows, "event_id bigint, event_ts timestamp, status string")
+    n = F.count_distinct("event_id").alias("events")
+    a = sorted(tuple(r) for r in zoned_daily_window(df, "event_ts", n, by=["status"]).collect())
+    b = sorted(tuple(r) for r in daily_window(df, "event_ts", n, by=["status"], start_offset="550 minutes").collect())
+    assert a == b
+
+
+def test_zoned_window_across_daylight_saving(spark):
+    from estuary.operators.windows import zoned_daily_window
+
+    # New York leaves daylight saving on 2025-11-02: that local day is 25 hours long.
+    rows = [(1, ts(2025, 11, 2, 12, 0)), (2, ts(2025, 11, 3, 12, 0))]
+    df = spark.createDataFrame(rows, "event_id bigint, event_ts timestamp")
+    got = sorted(tuple(r) for r in zoned_daily_window(
+        df, "event_ts", F.count("*").alias("n"), at="00:00", zone="America/New_York").collect())
+    (s1, e1, _), (s2, e2, _) = got
+    assert e1 - s1 == dt.timedelta(hours=25) and e2 - s2 == dt.timedelta(hours=24)
+    assert s1.hour == 4 and s2.hour == 5
+
+
+def test_fetch_then_ingest_over_file_urls(spark, tmp_path):
+    from estuary.plans.exports import ingest_pages_to_csv
+
+    # Made-up API pages for the test, served as files.
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    (pages / "1.json").write_text(json.dumps({"results": [
+        {"name": {"first": "Zoë", "last": "X"}, "gender": "f", "location": {"country": "NZ"}, "email": None},
+        {"name": {"first": "A"}, "gender": "m", "location": {"country": "NZ"}, "email": "a@x"},
+    ]}), encoding="utf-8")
+    (pages / "2.json").write_text("<html>busy</html>", encoding="utf-8")
+    urls = [(1, f"file://{pages}/1.json"), (2, f"file://{pages}/2.json"), (3, f"file://{pages}/3.json")]
+    requests = spark.createDataFrame(urls, "request_id bigint, request_url string")
+    out = str(tmp_path / "ingest")
+    rows = ingest_pages_to_csv(spark, requests, out, partitions=2).collect()
+    assert [tuple(r) for r in rows] == [("NZ", None, "Zoë", "f", "X")]
+    logged = {r.response_id: (r.status_code, r.usable) for r in spark.read.parquet(f"{out}/responses").collect()}
+    assert logged == {1: (200, True), 2: (200, False), 3: (404, False)}
+    rejected = spark.read.text(f"{out}/records/outcome=rejected").collect()
+    assert len(rejected) == 1 and json.loads(rejected[0].value)["missing"] == ["name.last"]
