@@ -134,10 +134,12 @@ def land_user_records(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
 
 def land_responses(responses: DataFrame, out_dir: str) -> dict:
     """Land the raw side of the ingest under ``out_dir``: ``responses`` (status and error of
-    every request) and ``raw`` (every record of every usable response, as JSON Lines)."""
-    users.usable(responses).select(
-        "response_id", "request_url", "requested_at", "status_code", "error", "usable"
-    ).write.mode("overwrite").parquet(f"{out_dir}/responses")
+    every request; a narrow projection that never reads the bodies) and ``raw`` (every record
+    of every status-200 response whose body holds a results array, as JSON Lines; the only
+    pass that parses bodies)."""
+    responses.select("response_id", "request_url", "requested_at", "status_code", "error").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/responses")
     landed = land_records(users.explode_records(responses), f"{out_dir}/raw")
     return {"raw_records": landed}
 

@@ -377,7 +377,7 @@ def test_fetch_then_ingest_over_file_urls(spark, tmp_path):
     out = str(tmp_path / "ingest")
     rows = ingest_pages_to_csv(spark, requests, out, partitions=2).collect()
     assert [tuple(r) for r in rows] == [("NZ", None, "Zoë", "f", "X")]
-    logged = {r.response_id: (r.status_code, r.usable) for r in spark.read.parquet(f"{out}/responses").collect()}
-    assert logged == {1: (200, True), 2: (200, False), 3: (404, False)}
+    logged = {r.response_id: r.status_code for r in spark.read.parquet(f"{out}/responses").collect()}
+    assert logged == {1: 200, 2: 200, 3: 404}
     rejected = spark.read.text(f"{out}/records/outcome=rejected").collect()
     assert len(rejected) == 1 and json.loads(rejected[0].value)["missing"] == ["name.last"]
