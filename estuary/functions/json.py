@@ -58,3 +58,12 @@ def int_at(v: Column, path: str) -> Column:
 def to_json_keep_nulls(*cols: Column) -> Column:
     """JSON object text of the named columns, writing NULL as JSON null rather than omitting it."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+
+
+def json_parse(text: Column, schema: str | None = None) -> Column:
+    """Decode JSON text: to a struct/array of ``schema`` when given (absent keys and JSON
+    nulls both become NULL), else to Variant (NULL when the text is not valid JSON), which
+    keeps absent keys and nulls apart."""
+    if schema is not None:
+        return F.from_json(text, schema)
+    return F.try_parse_json(text)

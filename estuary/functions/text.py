@@ -53,3 +53,8 @@ def tidy(c: Column, tokens: Iterable[str] = CSV_MISSING_TOKENS) -> Column:
 def fold_key(c: Column, tokens: Iterable[str] = COUNTY_MISSING_TOKENS) -> Column:
     """A grouping key that ignores padding, case and missing-value spellings."""
     return F.lower(tidy(c, tokens))
+
+
+def lower_text(c: Column) -> Column:
+    """Lower-case text for comparison; the stored value is left as it is."""
+    return F.lower(c)

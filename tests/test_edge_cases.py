@@ -381,3 +381,26 @@ def test_fetch_then_ingest_over_file_urls(spark, tmp_path):
     assert logged == {1: 200, 2: 200, 3: 404}
     rejected = spark.read.text(f"{out}/records/outcome=rejected").collect()
     assert len(rejected) == 1 and json.loads(rejected[0].value)["missing"] == ["name.last"]
+
+
+def test_write_overwrite_single_file_and_rows_written(spark, tmp_path):
+    from estuary.sinks.output import write_overwrite
+
+    path = str(tmp_path / "x" / "y")
+    assert write_overwrite(spark.range(50).repartition(5), path) == 50
+    assert write_overwrite(spark.range(10).repartition(5), path, single_file=True) == 10
+    assert len(data_files(spark, path)) == 1
+    assert spark.read.parquet(path).count() == 10
+    assert write_overwrite(spark.range(3), path, fmt="json") == 3
+    assert spark.read.json(path).count() == 3
+
+
+def test_json_parse_with_and_without_schema(spark):
+    from estuary.functions.json import json_parse
+
+    df = spark.createDataFrame([('{"a": null}',), ('{"b": 1}',), ("{bad",)], "t string")
+    typed = [r[0] for r in df.select(json_parse(F.col("t"), "a int").a).collect()]
+    assert typed == [None, None, None]
+    v = df.select(json_parse(F.col("t")).alias("v"))
+    got = [(r.v is None, r.absent) for r in v.select("v", F.try_variant_get("v", "$.a", "variant").isNull().alias("absent")).collect()]
+    assert got == [(False, False), (False, True), (True, True)]
