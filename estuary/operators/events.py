@@ -226,3 +226,27 @@ def distinct_instances_per_day(events: DataFrame, rsd: float = 0.01) -> DataFram
     return events.groupBy(utc_date(F.col("event_ts")).alias("day")).agg(
         F.approx_count_distinct(key, rsd).alias("instances")
     )
+
+
+def recovery_rates(events: DataFrame) -> DataFrame:
+    """Per (dag_id, task_id): instances that were retried, how many of them finally succeeded,
+    and that share."""
+    return retried_instances(events).groupBy("dag_id", "task_id").agg(
+        F.count(F.lit(1)).alias("retried_instances"),
+        F.count_if(F.col("final_status") == "success").alias("recovered"),
+    ).withColumn("recovery_rate", F.col("recovered") / F.col("retried_instances"))
+
+
+def durations_by_host(events: DataFrame) -> DataFrame:
+    """Per worker hostname and UTC day of event_ts: terminal attempts with a duration, their
+    mean and longest duration in seconds."""
+    term = dedupe_events(
+        events.where(
+            F.col("status").isin(TERMINAL_ATTEMPT) & F.col("duration_s").isNotNull() & ~F.isnan("duration_s")
+        ).select("event_id", "hostname", "event_ts", "duration_s")
+    )
+    return term.groupBy("hostname", utc_date(F.col("event_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.avg("duration_s").alias("mean_duration_s"),
+        F.max("duration_s").alias("max_duration_s"),
+    )

@@ -96,3 +96,17 @@ def queue_delay(runs: DataFrame) -> DataFrame:
         F.avg(start_s).alias("mean_start_lag_s"),
         F.max(start_s).alias("max_start_lag_s"),
     )
+
+
+def sla_misses(runs: DataFrame, allowance_s: float = 3600.0) -> DataFrame:
+    """Per workflow and UTC day of logical_date: scheduled runs with an interval end, how many
+    ended more than ``allowance_s`` seconds after their interval ended, and the largest such
+    lateness in seconds (NULL when none was late)."""
+    sched = runs.where((F.col("run_type") == "scheduled") & F.col("data_interval_end").isNotNull())
+    lateness = seconds_between(F.col("data_interval_end"), F.col("end_date"))
+    late = lateness > F.lit(allowance_s)
+    return sched.groupBy("dag_id", utc_date(F.col("logical_date")).alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(late).alias("late_runs"),
+        F.max(F.when(late, lateness)).alias("max_lateness_s"),
+    )

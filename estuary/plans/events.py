@@ -92,6 +92,16 @@ def distinct_task_instances_per_day(spark: SparkSession, tables_dir: str) -> Dat
 
 
 
+def retry_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of retried task instances that finally succeed, per workflow task."""
+    return ev.recovery_rates(_events(spark, tables_dir))
+
+
+def task_duration_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempt durations per worker and UTC day, to spot slow workers."""
+    return ev.durations_by_host(_events(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what each job above returns; tests compare the jobs with it.
 
 
@@ -206,3 +216,20 @@ SELECT DISTINCT event_id, dag_id, task_id, run_id, status, event_ts
 FROM task_events
 WHERE event_ts >= TIMESTAMPTZ '2025-12-14 00:00:00+00' AND event_ts < TIMESTAMPTZ '2025-12-15 00:00:00+00'
 """
+
+RECOVERY_RATES_SQL = f"""
+WITH r AS ({RETRIED_INSTANCES_SQL})
+SELECT dag_id, task_id, count(*) AS retried_instances,
+       count(*) FILTER (WHERE final_status = 'success') AS recovered,
+       count(*) FILTER (WHERE final_status = 'success') / count(*) AS recovery_rate
+FROM r GROUP BY dag_id, task_id
+"""
+
+DURATIONS_BY_HOST_SQL = """
+WITH d AS (SELECT DISTINCT event_id, hostname, event_ts, duration_s FROM task_events
+           WHERE status IN ('success', 'failed', 'up_for_retry') AND duration_s IS NOT NULL
+             AND NOT isnan(duration_s))
+SELECT hostname, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS attempts,
+       avg(duration_s) AS mean_duration_s, max(duration_s) AS max_duration_s
+FROM d GROUP BY ALL
+"""

@@ -37,6 +37,12 @@ def run_queue_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.queue_delay(_runs(spark, tables_dir))
 
 
+def run_sla_misses(spark: SparkSession, tables_dir: str, allowance_s: float = 3600.0) -> DataFrame:
+    """Scheduled runs that ended more than ``allowance_s`` after their interval, per workflow
+    and day."""
+    return ops.sla_misses(_runs(spark, tables_dir), allowance_s)
+
+
 # Reference SQL (DuckDB) stating what the exact jobs above return.
 
 RUNS_PER_DAY_SQL = """
@@ -71,3 +77,12 @@ SELECT dag_id, count(*) AS runs,
 FROM dag_runs WHERE run_type = 'scheduled' AND data_interval_end IS NOT NULL
 GROUP BY dag_id
 """
+
+SLA_MISSES_SQL = """
+WITH s AS (SELECT dag_id, CAST(logical_date AT TIME ZONE 'UTC' AS DATE) AS day,
+                  (epoch_us(end_date) - epoch_us(data_interval_end)) / 1e6 AS lateness
+           FROM dag_runs WHERE run_type = 'scheduled' AND data_interval_end IS NOT NULL)
+SELECT dag_id, day, count(*) AS runs, count(*) FILTER (WHERE lateness > 3600) AS late_runs,
+       max(lateness) FILTER (WHERE lateness > 3600) AS max_lateness_s
+FROM s GROUP BY ALL
+"""

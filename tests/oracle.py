@@ -48,7 +48,7 @@ def norm(v, json_text: bool = False):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, int):
         return v
     if isinstance(v, (list, tuple)):
@@ -88,12 +88,28 @@ def assert_same(df: DataFrame, con, sql: str, json_cols=()) -> int:
     names, expected = duck_rows(con, sql, json_cols)
     got = spark_rows(df, json_cols)
     assert list(df.columns) == list(names), (df.columns, names)
-    key = repr
-    exp_sorted, got_sorted = sorted(expected, key=key), sorted(got, key=key)
-    if exp_sorted != got_sorted:
-        missing = [r for r in exp_sorted if r not in set(got_sorted)][:5]
-        extra = [r for r in got_sorted if r not in set(exp_sorted)][:5]
+    exp_sorted, got_sorted = sorted(expected, key=_sort_key), sorted(got, key=_sort_key)
+    bad = [(e, g) for e, g in zip(exp_sorted, got_sorted) if not _same_row(e, g)]
+    if len(exp_sorted) != len(got_sorted) or bad:
         raise AssertionError(
-            f"{len(got)} rows vs {len(expected)} expected\nmissing: {missing}\nextra: {extra}"
+            f"{len(got)} rows vs {len(expected)} expected\nfirst differences (expected, got): {bad[:5]}"
         )
     return len(got)
+
+
+def _sort_key(row):
+    return tuple(("f", round(v, 4)) if isinstance(v, float) else ("o", repr(v)) for v in row)
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _same_row(a, b) -> bool:
+    return len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b))

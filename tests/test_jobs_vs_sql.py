@@ -25,6 +25,9 @@ CASES = [
     (events.daily_task_outcomes, events.DAILY_OUTCOMES_SQL, ()),
     (events.zoned_daily_task_outcomes, events.ZONED_DAILY_OUTCOMES_SQL, ()),
     (events.latest_closed_day_events, events.LATEST_CLOSED_DAY_SQL, ()),
+    (events.retry_recovery_rate, events.RECOVERY_RATES_SQL, ()),
+    (events.task_duration_by_host, events.DURATIONS_BY_HOST_SQL, ()),
+    (runs.run_sla_misses, runs.SLA_MISSES_SQL, ()),
     (runs.daily_run_states, runs.RUNS_PER_DAY_SQL, ()),
     (runs.run_duration_stats, runs.DURATION_STATS_SQL, ()),
     (runs.schedule_gaps, runs.SCHEDULE_GAPS_SQL, ()),
