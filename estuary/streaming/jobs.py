@@ -210,16 +210,15 @@ def alert_stream(
     )
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        # Record the batch's alerts, then post exactly the recorded rows, read back from the
+        # written files: the post does not re-run the stateful batch plan.
         receipts = f"{state_dir}/receipts/batch_id={batch_id}"
-        batch = batch.persist()
-        try:
-            alerts_table.write_batch(batch, batch_id)
-            if not exists(spark, receipts):
-                post_messages(batch.withColumnRenamed("event_id", "alert_id"), url, timeout=timeout).write.mode(
-                    "overwrite"
-                ).parquet(receipts)
-        finally:
-            batch.unpersist()
+        alerts_table.write_batch(batch, batch_id)
+        if not exists(spark, receipts):
+            recorded = spark.read.schema(ALERTS_SCHEMA).parquet(f"{alerts_table.path}/batch_id={batch_id}")
+            post_messages(recorded.withColumnRenamed("event_id", "alert_id"), url, timeout=timeout).write.mode(
+                "overwrite"
+            ).parquet(receipts)
 
     run_available(alerts.writeStream.foreachBatch(deliver), f"{state_dir}/checkpoint")
     return alerts_table.read(spark)
