@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join may broadcast. Rule and lookup tables are far below it;
 # anything larger goes through a shuffle join instead.
@@ -34,22 +33,11 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and read it back: cuts lineage so that later actions
-    start from the written files instead of recomputing the plan."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
     """A one-row DataFrame for a job's summary figures."""
     return spark.createDataFrame([values], schema)
 
 
-def no_rows_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
-
-
 def outbox_url(folder: str) -> str:
     """A ``file://`` webhook endpoint in ``folder`` (see :mod:`estuary.transport`): posts are
     appended as lines to files there. Only for folders on a mounted file system."""
