@@ -194,6 +194,7 @@ def _records(spark, bodies):
 
 
 def test_absent_versus_null_paths(spark):
+    # Made-up user records and response bodies for the test, including deliberately broken JSON.
     recs = [
         {"name": {"first": "A", "last": "B"}, "gender": "f", "location": {"country": "X"}, "email": None},
         {"name": None, "gender": "m", "location": {"country": "X"}, "email": "e"},
@@ -324,6 +325,7 @@ def test_schedule_gap_buckets_do_not_change_result(spark):
 
 
 def test_require_fields_fail_mode_raises(spark):
+    # Made-up records for the test.
     bodies = [json.dumps({"results": [{"a": 1, "b": {"c": None}}, {"a": 2}]})]
     recs = users.explode_records(_records(spark, bodies))
     from estuary.operators import nested
