@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join may broadcast. Rule and lookup tables are far below it;
 # anything larger goes through a shuffle join instead.
@@ -29,8 +30,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    ``take`` scans partitions incrementally (one first, more only if needed) and stops after
+    max_rows + 1 rows; only a constant column is fetched, so at most that many tiny rows
+    reach the driver, however large ``df`` is."""
+    return len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
 
 
 def one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
