@@ -31,6 +31,9 @@ from estuary.sources.tables import read_table
 from estuary.streaming.keyed_table import KeyedTable
 from estuary.streaming.sources import API_RESPONSES_SCHEMA, TASK_EVENTS_SCHEMA, XCOM_SCHEMA, stream_table
 
+# Batches between snapshots of each keyed result table.
+SNAPSHOT_EVERY = 50
+
 # Events arrive up to two days late; the watermark keeps dedupe and window state a little
 # longer than that, then lets it go.
 DEFAULT_WATERMARK = "3 days"
@@ -88,7 +91,13 @@ def outcome_counts_stream(
     counts = deduped.groupBy(w.alias("w"), "status").agg(F.count(F.lit(1)).alias("events")).select(
         F.col("w.start").alias("window_start"), "status", F.col("w.end").alias("window_end"), "events"
     )
-    table = KeyedTable(f"{state_dir}/table", ["window_start", "status"], ["batch_id"], COUNTS_SCHEMA)
+    table = KeyedTable(
+        f"{state_dir}/table",
+        ["window_start", "status"],
+        ["batch_id"],
+        COUNTS_SCHEMA,
+        snapshot_every=SNAPSHOT_EVERY,
+    )
     run_available(
         counts.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{state_dir}/checkpoint"
     )
@@ -114,7 +123,13 @@ def task_state_upsert(
     read the latest event per instance over all batches wins (greatest event_ts, then
     event_id), so late events never replace newer ones and replayed batches change nothing."""
     state_dir = state_dir or job_dir(spark, "task_state_upsert")
-    table = KeyedTable(f"{state_dir}/table", ev.INSTANCE_KEYS, ["event_ts", "event_id"], STATE_SCHEMA)
+    table = KeyedTable(
+        f"{state_dir}/table",
+        ev.INSTANCE_KEYS,
+        ["event_ts", "event_id"],
+        STATE_SCHEMA,
+        snapshot_every=SNAPSHOT_EVERY,
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy(*ev.INSTANCE_KEYS).agg(
@@ -135,7 +150,13 @@ def relay_messages_stream(
     """The two-step relay kept per run as source pushes arrive: the latest push (pushed_at,
     then xcom_id) of each run wins, and older retried pushes never replace it."""
     state_dir = state_dir or job_dir(spark, "relay_messages_stream")
-    table = KeyedTable(f"{state_dir}/table", ["dag_id", "run_id"], ["pushed_at", "xcom_id"], RELAY_SCHEMA)
+    table = KeyedTable(
+        f"{state_dir}/table",
+        ["dag_id", "run_id"],
+        ["pushed_at", "xcom_id"],
+        RELAY_SCHEMA,
+        snapshot_every=SNAPSHOT_EVERY,
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = (
@@ -158,7 +179,13 @@ def ingest_user_api_stream(
     ``quarantine`` with their response_id and absent paths. Keyed by (response_id, position),
     so a replayed batch cannot add a record twice."""
     state_dir = state_dir or job_dir(spark, "ingest_user_api_stream")
-    records = KeyedTable(f"{state_dir}/records", ["response_id", "position"], [], USER_RECORDS_SCHEMA)
+    records = KeyedTable(
+        f"{state_dir}/records",
+        ["response_id", "position"],
+        [],
+        USER_RECORDS_SCHEMA,
+        snapshot_every=SNAPSHOT_EVERY,
+    )
     quarantine = f"{state_dir}/quarantine"
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -198,7 +225,13 @@ def alert_stream(
     """
     url = url or outbox_url(state_dir)
     spark = events.sparkSession
-    alerts_table = KeyedTable(f"{state_dir}/alerts", ["event_id"], [], ALERTS_SCHEMA)
+    alerts_table = KeyedTable(
+        f"{state_dir}/alerts",
+        ["event_id"],
+        [],
+        ALERTS_SCHEMA,
+        snapshot_every=SNAPSHOT_EVERY,
+    )
     alerts = (
         ev.match_rules(events.withWatermark("event_ts", watermark), rules)
         .dropDuplicatesWithinWatermark(["event_id"])

@@ -4,6 +4,12 @@ Each batch is written to its own folder ``batch_id=<n>`` in overwrite mode, so a
 is replayed after a restart replaces its earlier attempt instead of adding to it. Reading
 takes, per key, the row with the greatest ``order`` values (merge on read), so the content
 does not depend on how the stream was cut into batches or how often it was restarted.
+
+Every ``snapshot_every`` batches the resolved table is written as a snapshot
+``<path>__snapshots/upto=<n>``; a read then starts from the latest snapshot and merges only
+the batches after it (a partition filter on batch_id), so reads stay proportional to the live
+keys rather than to the whole history. Snapshots are rewritten, never appended, when a batch
+is replayed.
 """
 
 from __future__ import annotations
@@ -14,36 +20,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estuary.sinks.files import exists
+from estuary.sinks.files import exists, subfolders
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str], schema: str | T.StructType):
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        schema: str | T.StructType,
+        snapshot_every: int = 50,
+    ):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}__snapshots"
         self.keys = list(keys)
         self.order = list(order)
         self.schema = schema
+        self.snapshot_every = snapshot_every
 
     def _struct(self, spark: SparkSession) -> T.StructType:
         if isinstance(self.schema, T.StructType):
             return self.schema
         return spark.createDataFrame([], self.schema).schema
 
+    def _with_batch_id(self, spark: SparkSession) -> T.StructType:
+        return T.StructType(self._struct(spark).fields + [T.StructField("batch_id", T.LongType())])
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(df.sparkSession, batch_id)
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        marks = [int(name.split("=", 1)[1]) for name in subfolders(spark, self.snapshots) if name.startswith("upto=")]
+        marks = [m for m in marks if upto is None or m < upto]
+        return max(marks) if marks else None
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """Every written row with its batch_id, before resolution."""
-        schema = T.StructType(self._struct(spark).fields + [T.StructField("batch_id", T.LongType())])
-        if not exists(spark, self.path):
+    def rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The rows to resolve: the latest snapshot before ``upto`` (if any) and the batches
+        after it, up to and including ``upto``, each with its batch_id."""
+        schema = self._with_batch_id(spark)
+        base = self._latest_snapshot(spark, upto)
+        parts = []
+        if base is not None:
+            parts.append(
+                spark.read.schema(self._struct(spark)).parquet(f"{self.snapshots}/upto={base}")
+                .withColumn("batch_id", F.lit(base).cast("bigint"))
+            )
+        if exists(spark, self.path):
+            batches = spark.read.schema(schema).parquet(self.path)
+            if base is not None:
+                batches = batches.where(F.col("batch_id") > base)
+            if upto is not None:
+                batches = batches.where(F.col("batch_id") <= upto)
+            parts.append(batches)
+        if not parts:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per key: the one with greatest ``order`` values (which may include
-        batch_id). One aggregation, pre-aggregated map-side, no sort."""
-        rows = self.rows(spark)
+    def _resolve(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
         cols = [f.name for f in self._struct(spark).fields]
         values = [c for c in cols if c not in self.keys and c not in self.order]
         latest = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.order, *values)).alias("r"))
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"r.{c}") for c in cols])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key: the one with greatest ``order`` values (which may include
+        batch_id). One aggregation, pre-aggregated map-side, no window."""
+        return self._resolve(spark, self.rows(spark))
+
+    def snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the table as of ``batch_id`` (inclusive) as a snapshot."""
+        resolved = self._resolve(spark, self.rows(spark, upto=batch_id))
+        resolved.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")

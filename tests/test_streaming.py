@@ -85,3 +85,16 @@ def test_alerts_resume_send_each_alert_once(spark, tmp_path, full_dir):
     receipts = streams.receipts(spark, state)
     assert receipts.count() == len(expected)
     assert receipts.where("http_status = 200").count() == len(expected)
+
+
+def test_snapshots_do_not_change_results(spark, tmp_path, full_dir, monkeypatch):
+    monkeypatch.setattr(streams, "SNAPSHOT_EVERY", 2)
+    out, state = _resumed(spark, tmp_path, full_dir, streams.task_state_upsert, max_files_per_trigger=1)
+    assert os.listdir(os.path.join(state, "table__snapshots"))
+    assert_same(out, duck(full_dir), streams.TASK_STATE_SQL)
+
+
+def test_snapshots_keep_window_counts(spark, tmp_path, full_dir, monkeypatch):
+    monkeypatch.setattr(streams, "SNAPSHOT_EVERY", 1)
+    out, _ = _resumed(spark, tmp_path, full_dir, streams.outcome_counts_stream, max_files_per_trigger=1)
+    assert_same(out, duck(full_dir), streams.DAILY_OUTCOMES_STREAM_SQL)
