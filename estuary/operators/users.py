@@ -33,6 +33,8 @@ FIELD_OF_PATH = {
 }
 
 FLAT_FIELDS = ["first_name", "last_name", "gender", "country", "email"]
+# Output name -> required path, the default field mapping of the ingest.
+DEFAULT_MAPPING = {FIELD_OF_PATH[p]: p for p in REQUIRED_PATHS}
 # Field order of the CSV export: JSON inference sorts keys, and the export keeps that order.
 CSV_FIELDS = sorted(FLAT_FIELDS)
 

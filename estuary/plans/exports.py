@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from estuary.functions.json import text_at, to_json_keep_nulls
 from estuary.functions.text import CSV_MISSING_TOKENS, WHITESPACE_SQL
-from estuary.operators import cleaning, contacts, profiling, users
+from estuary.operators import cleaning, contacts, nested, profiling, users
 from estuary.runtime import job_dir, one_row
 from estuary.sinks.csv import read_csv, write_csv
 from estuary.sinks.files import data_files, exists
@@ -144,12 +144,14 @@ def land_responses(responses: DataFrame, out_dir: str) -> dict:
     return {"raw_records": landed}
 
 
-def validate_landed(spark: SparkSession, out_dir: str) -> dict:
+def validate_landed(spark: SparkSession, out_dir: str, mapping: dict[str, str] | None = None) -> dict:
     """Read the landed raw records once and write, in one pass, ``records/outcome=valid`` (the
-    five fields as JSON with nulls kept) and ``records/outcome=rejected`` (response_id,
-    position, the absent paths and the raw record)."""
-    recs = users.with_validation(read_landed_records(spark, f"{out_dir}/raw"))
-    flat = [text_at(F.col("record"), f"$.{p}").alias(users.FIELD_OF_PATH[p]) for p in users.REQUIRED_PATHS]
+    mapped fields as JSON with nulls kept) and ``records/outcome=rejected`` (response_id,
+    position, the absent paths and the raw record). ``mapping`` is output name -> required
+    path; by default the five user fields."""
+    mapping = mapping or users.DEFAULT_MAPPING
+    recs = nested.require_fields(read_landed_records(spark, f"{out_dir}/raw"), "record", list(mapping.values()))
+    flat = [text_at(F.col("record"), f"$.{path}").alias(name) for name, path in mapping.items()]
     line = F.when(F.col("valid"), to_json_keep_nulls(*flat)).otherwise(
         F.to_json(F.struct("response_id", "position", "missing", "record"))
     )
@@ -166,23 +168,30 @@ def validate_landed(spark: SparkSession, out_dir: str) -> dict:
     return counts
 
 
-def _cleaned(spark: SparkSession, out_dir: str) -> DataFrame:
+def _cleaned(spark: SparkSession, out_dir: str, names) -> DataFrame:
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
     path = f"{out_dir}/records/outcome=valid"
     if not exists(spark, path):
-        return spark.createDataFrame([], USER_FIELDS_SCHEMA)
-    return read_jsonl(spark, path, USER_FIELDS_SCHEMA)
+        return spark.createDataFrame([], schema)
+    return read_jsonl(spark, path, schema)
 
 
-def ingest_responses_to_csv(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
+def ingest_responses_to_csv(
+    spark: SparkSession, responses: DataFrame, out_dir: str, mapping: dict[str, str] | None = None
+) -> DataFrame:
     """Responses (response_id, requested_at, status_code, error, body, request_url) -> raw
     records landed as JSON Lines -> records missing a required path rejected and counted ->
-    five-field records landed as JSON Lines -> CSV with header, columns country, email,
-    first_name, gender, last_name. Returns the CSV read back."""
+    flat records landed as JSON Lines -> CSV with header. ``mapping`` is output name ->
+    required path (default: first_name, last_name, gender, country, email); CSV columns come
+    in name order, as a JSON reader that infers the schema would order them. Returns the CSV
+    read back."""
+    mapping = mapping or users.DEFAULT_MAPPING
+    names = sorted(mapping)
     land_responses(responses, out_dir)
-    validate_landed(spark, out_dir)
-    cleaned = _cleaned(spark, out_dir).select(*users.CSV_FIELDS)
+    validate_landed(spark, out_dir, mapping)
+    cleaned = _cleaned(spark, out_dir, names).select(*names)
     _show("cleaned records", cleaned)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in users.CSV_FIELDS])
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
     write_csv(cleaned, f"{out_dir}/csv", lossless=True)
     return read_csv(spark, f"{out_dir}/csv", schema)
 
@@ -194,7 +203,11 @@ def ingest_user_api_to_csv(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def ingest_pages_to_csv(
-    spark: SparkSession, requests: DataFrame, out_dir: str, partitions: int | None = None
+    spark: SparkSession,
+    requests: DataFrame,
+    out_dir: str,
+    mapping: dict[str, str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fetch a table of page URLs (request_id, request_url) on the executors, land the
     responses once as Parquet (a rerun would fetch other data), then ingest them to CSV."""
@@ -203,7 +216,7 @@ def ingest_pages_to_csv(
         F.col("fetched_at").alias("requested_at"), "status_code", "error", "body",
     )
     fetched.write.mode("overwrite").parquet(f"{out_dir}/fetched")
-    return ingest_responses_to_csv(spark, spark.read.parquet(f"{out_dir}/fetched"), out_dir)
+    return ingest_responses_to_csv(spark, spark.read.parquet(f"{out_dir}/fetched"), out_dir, mapping)
 
 
 def read_user_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -64,3 +64,18 @@ def map_missing_tokens(df: DataFrame, na_tokens: Iterable[str] = CSV_MISSING_TOK
             for f in df.schema.fields
         ]
     )
+
+
+def read_typed_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    na_tokens: Iterable[str] = CSV_MISSING_TOKENS,
+    multiline: bool = True,
+) -> DataFrame:
+    """Read a headed CSV into ``schema``: fields are read as text, missing tokens become NULL,
+    then each column is converted with ``try_cast`` (a value that does not convert becomes
+    NULL instead of failing the job or turning the column into text)."""
+    struct = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+    text = read_text_csv(spark, path, [f.name for f in struct.fields], na_tokens, multiline)
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in struct.fields])

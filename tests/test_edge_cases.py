@@ -406,3 +406,18 @@ def test_json_parse_with_and_without_schema(spark):
     v = df.select(json_parse(F.col("t")).alias("v"))
     got = [(r.v is None, r.absent) for r in v.select("v", F.try_variant_get("v", "$.a", "variant").isNull().alias("absent")).collect()]
     assert got == [(False, False), (False, True), (True, True)]
+
+
+def test_ingest_with_a_custom_field_mapping(spark, tmp_path):
+    from estuary.plans.exports import ingest_responses_to_csv
+
+    # Made-up responses for the test.
+    body = json.dumps({"results": [{"login": {"uuid": "u1"}, "location": {"city": "Ålesund"}},
+                                   {"login": {"uuid": "u2"}}]})
+    responses = spark.createDataFrame(
+        [(1, "file:///p1", ts(2025, 1, 1), 200, None, body)],
+        "response_id bigint, request_url string, requested_at timestamp, status_code int, error string, body string",
+    )
+    rows = ingest_responses_to_csv(spark, responses, str(tmp_path / "out"),
+                                   mapping={"uid": "login.uuid", "city": "location.city"}).collect()
+    assert [tuple(r) for r in rows] == [("Ålesund", "u1")]

@@ -55,3 +55,12 @@ def test_strip_equals_python_strip(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(strip_ws(F.col("v"))).collect()]
     assert got == [v.strip() for v in values]
+
+
+def test_typed_csv_reader_keeps_leading_zeros_and_nulls_tokens(spark, tmp_path):
+    from estuary.sources.csv import read_typed_csv
+
+    # A made-up file for the test.
+    (tmp_path / "t.csv").write_text("id,zip,balance\n1,07030,12.5\n2,NA,n/a\n3,00501,oops\n", encoding="utf-8")
+    rows = read_typed_csv(spark, str(tmp_path / "t.csv"), "id bigint, zip string, balance double").collect()
+    assert [tuple(r) for r in rows] == [(1, "07030", 12.5), (2, None, None), (3, "00501", None)]
