@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from estuary.functions.json import text_at, to_json_keep_nulls
 from estuary.functions.text import CSV_MISSING_TOKENS, WHITESPACE_SQL
 from estuary.operators import cleaning, contacts, nested, profiling, users
+from estuary.plans.records import COMPLETE_RECORDS_SQL
+from estuary.plans.users import USER_RECORDS_SQL, VALID_RECORDS_SQL
 from estuary.runtime import job_dir, one_row
 from estuary.sinks.csv import read_csv, write_csv
 from estuary.sinks.files import data_files, exists
@@ -24,9 +26,7 @@ from estuary.sinks.jsonl import land_records, write_jsonl
 from estuary.sinks.xml import read_xml, write_xml
 from estuary.sources.csv import CONTACT_COLUMNS, read_text_csv, text_schema
 from estuary.sources.http import fetch_pages
-from estuary.sources.jsonl import read_landed_records, read_jsonl
-from estuary.plans.records import COMPLETE_RECORDS_SQL
-from estuary.plans.users import USER_RECORDS_SQL, VALID_RECORDS_SQL
+from estuary.sources.jsonl import read_jsonl, read_landed_records
 from estuary.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
