@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from estuary.plans.events import format_task_alerts
+from estuary.plans.events import ALERT_MESSAGES_SQL, format_task_alerts
 from estuary.runtime import job_dir, outbox_url
 from estuary.sinks.files import exists
 from estuary.sinks.webhook import RECEIPT_SCHEMA, post_messages
@@ -23,8 +22,9 @@ def deliver_alert_webhooks(
     (alert_id = event_id, HTTP status, error, time sent) under ``out_dir/receipts``.
 
     Alerts that already hold a receipt from an earlier run are not sent again. ``partitions``
-    bounds the number of concurrent senders. Returns this run's and earlier runs' receipts
-    joined to their alerts."""
+    bounds the number of concurrent senders. Returns every receipt so far (this run's and
+    earlier runs') joined to its alert: alert_id, message, http_status, error. The receipts
+    table also records when each alert was sent."""
     out_dir = out_dir or job_dir(spark, "deliver_alert_webhooks")
     url = url or outbox_url(out_dir)
     path = f"{out_dir}/receipts"
@@ -34,6 +34,11 @@ def deliver_alert_webhooks(
         todo = alerts.join(spark.read.schema(RECEIPT_SCHEMA).parquet(path).select("alert_id"), "alert_id", "left_anti")
     post_messages(todo, url, timeout=timeout, partitions=partitions).write.mode("append").parquet(path)
     sent = spark.read.schema(RECEIPT_SCHEMA).parquet(path)
-    return sent.join(alerts, "alert_id").select(
-        "alert_id", "message", "http_status", "error", F.col("sent_at")
-    )
+    return sent.join(alerts, "alert_id").select("alert_id", "message", "http_status", "error")
+
+
+# What a first delivery returns when every post succeeds: each alert with status 200.
+DELIVERED_ALERTS_SQL = f"""
+SELECT event_id AS alert_id, message, 200 AS http_status, CAST(NULL AS VARCHAR) AS error
+FROM ({ALERT_MESSAGES_SQL})
+"""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from estuary.plans import contacts, events, exports, records, relay, runs, users
+from estuary.plans import alerts, contacts, events, exports, records, relay, runs, users
 from estuary.streaming import jobs as streams
 
 from .conftest import data_root
@@ -67,6 +67,7 @@ CASES = [
     (exports.write_records_csv_roundtrip, records.COMPLETE_RECORDS_SQL, ()),
     (exports.write_single_file_csv, exports.SINGLE_FILE_SQL, ()),
     (exports.overwrite_output_rerun, exports.RERUN_COUNTS_SQL, ()),
+    (alerts.deliver_alert_webhooks, alerts.DELIVERED_ALERTS_SQL, ()),
     (streams.daily_outcomes_stream, streams.DAILY_OUTCOMES_STREAM_SQL, ()),
     (streams.zoned_daily_outcomes_stream, streams.ZONED_OUTCOMES_STREAM_SQL, ()),
     (streams.task_state_upsert, streams.TASK_STATE_SQL, ()),
