@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estuary.sinks.files import is_dir
+
 TASK_EVENTS_SCHEMA = (
     "event_id bigint, dag_id string, task_id string, run_id string, map_index int, "
     "try_number int, status string, logical_date timestamp, event_ts timestamp, "
@@ -40,5 +42,9 @@ def stream_parquet(
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str, **kw) -> DataFrame:
-    """The table ``name`` of a tables folder (``<name>.parquet`` files) as a stream."""
+    """The table ``name`` of a tables folder as a stream: either a folder ``<name>.parquet``
+    receiving part files, or ``<name>*.parquet`` files side by side in the tables folder."""
+    folder = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_dir(spark, folder):
+        return stream_parquet(spark, folder, schema, file_glob="*.parquet", **kw)
     return stream_parquet(spark, tables_dir, schema, file_glob=f"{name}*.parquet", **kw)

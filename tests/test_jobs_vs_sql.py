@@ -2,7 +2,9 @@
 small tables with NULLs, repeated rows and repeated keys."""
 
 import os
+import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from estuary.plans import alerts, contacts, events, exports, records, relay, runs, users
@@ -76,13 +78,40 @@ CASES = [
     (streams.alert_task_events_stream, streams.STREAMED_ALERTS_SQL, ()),
 ]
 
-DATASETS = ["sf0.01", "odd"]
+DATASETS = ["sf0.01", "odd", "odd-in-parts"]
+TABLES = ("contact_rows", "api_responses", "transform_records", "dag_runs", "task_events", "xcom_entries",
+          "alert_rules")
+
+
+@pytest.fixture(scope="module")
+def parted_tables(tmp_path_factory):
+    """The odd tables with every table a folder of seven Parquet files, rows shuffled across
+    them, so redelivered copies, repeated keys and one workflow's runs sit in different files
+    and tasks: partial aggregates, dedupe and window stitching must merge across tasks."""
+    out = tmp_path_factory.mktemp("parted")
+    src = os.path.join(data_root(), "odd")
+    for t in TABLES:
+        table = pq.read_table(os.path.join(src, f"{t}.parquet"))
+        order = list(range(table.num_rows))
+        random.Random(7).shuffle(order)
+        shuffled = table.take(order)
+        folder = out / f"{t}.parquet"
+        folder.mkdir()
+        step = max(1, -(-shuffled.num_rows // 7))
+        for i in range(7):
+            part = shuffled.slice(i * step, step)
+            if part.num_rows or i == 0:
+                pq.write_table(part, str(folder / f"part-{i:02d}.parquet"))
+    return str(out)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, dataset, job, sql, json_cols):
-    tables_dir = os.path.join(data_root(), dataset)
+def test_job_matches_sql(spark, dataset, job, sql, json_cols, request):
+    if dataset == "odd-in-parts":
+        tables_dir = request.getfixturevalue("parted_tables")
+    else:
+        tables_dir = os.path.join(data_root(), dataset)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {dataset} tables")
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, json_cols)
