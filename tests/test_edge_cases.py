@@ -421,3 +421,14 @@ def test_ingest_with_a_custom_field_mapping(spark, tmp_path):
     rows = ingest_responses_to_csv(spark, responses, str(tmp_path / "out"),
                                    mapping={"uid": "login.uuid", "city": "location.city"}).collect()
     assert [tuple(r) for r in rows] == [("Ålesund", "u1")]
+
+
+def test_xml_keeps_whitespace_only_values(spark, tmp_path):
+    rows = [("   ", "\t", "x"), (" ", None, "\n")]
+    df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string")
+    path = str(tmp_path / "ws")
+    write_xml(df, path, single_file=True)
+    parsed = sorted(_parse_records(spark, path), key=lambda r: r["c1"])
+    assert parsed == [{"c1": " ", "c2": "", "c3": "\n"}, {"c1": "   ", "c2": "\t", "c3": "x"}]
+    back = sorted(tuple(r) for r in read_xml(spark, path, "c1 string, c2 string, c3 string").collect())
+    assert back == [(" ", None, "\n"), ("   ", "\t", "x")]
