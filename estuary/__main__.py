@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m estuary JOB TABLES_DIR [--out DIR] [--show N]
-    spark-submit --py-files estuary.zip -m estuary JOB TABLES_DIR --out DIR
+    spark-submit --py-files estuary.zip estuary/__main__.py JOB TABLES_DIR --out DIR
 
 Without ``--out`` the first ``--show`` rows of the result are printed; with it the result is
 written there as Parquet (replacing earlier output). ``python -m estuary --list`` names the
