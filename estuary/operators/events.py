@@ -261,3 +261,25 @@ def durations_by_host(events: DataFrame) -> DataFrame:
         F.avg("duration_s").alias("mean_duration_s"),
         F.max("duration_s").alias("max_duration_s"),
     )
+
+
+def host_failure_shares(events: DataFrame) -> DataFrame:
+    """Per worker hostname and UTC day: terminal attempts, those that failed or were retried,
+    their share, and the same share over all workers that day (the baseline a host is held
+    against). One pass over the deduplicated terminal events; the day totals come from the
+    per-host rows (a few per day), not from a second scan."""
+    term = dedupe_events(
+        events.where(F.col("status").isin(TERMINAL_ATTEMPT) & F.col("hostname").isNotNull())
+        .select("event_id", "hostname", "event_ts", "status")
+    )
+    per_host = term.groupBy("hostname", utc_date(F.col("event_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") != "success").alias("bad"),
+    )
+    per_day = per_host.groupBy("day").agg(
+        (F.sum("bad") / F.sum("attempts")).alias("day_failure_share")
+    )
+    return per_host.join(per_day, "day").select(
+        "hostname", "day", "attempts", F.col("bad").alias("failed_or_retried"),
+        (F.col("bad") / F.col("attempts")).alias("failure_share"), "day_failure_share",
+    )

@@ -101,6 +101,11 @@ def task_duration_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.durations_by_host(_events(spark, tables_dir))
 
 
+def host_failure_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure share of each worker per UTC day next to that day's share over all workers."""
+    return ev.host_failure_shares(_events(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what each job above returns; tests compare the jobs with it.
 
 
@@ -232,3 +237,15 @@ SELECT hostname, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS a
        avg(duration_s) AS mean_duration_s, max(duration_s) AS max_duration_s
 FROM d GROUP BY ALL
 """
+
+HOST_FAILURE_SHARES_SQL = """
+WITH d AS (SELECT DISTINCT event_id, hostname, event_ts, status FROM task_events
+           WHERE status IN ('success', 'failed', 'up_for_retry') AND hostname IS NOT NULL),
+h AS (SELECT hostname, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS attempts,
+             count(*) FILTER (WHERE status <> 'success') AS bad
+      FROM d GROUP BY ALL),
+t AS (SELECT day, sum(bad) / sum(attempts) AS day_failure_share FROM h GROUP BY day)
+SELECT h.hostname, h.day, h.attempts, h.bad AS failed_or_retried, h.bad / h.attempts AS failure_share,
+       t.day_failure_share
+FROM h JOIN t ON h.day = t.day
+"""
