@@ -5,6 +5,9 @@ is replayed after a restart replaces its earlier attempt instead of adding to it
 takes, per key, the row with the greatest ``order`` values (merge on read), so the content
 does not depend on how the stream was cut into batches or how often it was restarted.
 
+Every batch holds at most one row per key (writers reduce per key first), so a read that
+covers a single folder (only a snapshot, or only one batch) returns it without merging.
+
 Every ``snapshot_every`` batches the resolved table is written as a snapshot
 ``<path>__snapshots/upto=<n>``; a read then starts from the latest snapshot and merges only
 the batches after it (a partition filter on batch_id), so reads stay proportional to the live
@@ -90,7 +93,18 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per key: the one with greatest ``order`` values (which may include
-        batch_id). One aggregation, pre-aggregated map-side, no window."""
+        batch_id). One aggregation, pre-aggregated map-side, no window; none at all when the
+        rows come from a single folder."""
+        base = self._latest_snapshot(spark)
+        batches = [
+            int(name.split("=", 1)[1]) for name in subfolders(spark, self.path) if name.startswith("batch_id=")
+        ]
+        newer = [b for b in batches if base is None or b > base]
+        cols = [f.name for f in self._struct(spark).fields]
+        if base is not None and not newer:
+            return spark.read.schema(self._struct(spark)).parquet(f"{self.snapshots}/upto={base}").select(*cols)
+        if base is None and len(newer) == 1:
+            return spark.read.schema(self._struct(spark)).parquet(f"{self.path}/batch_id={newer[0]}").select(*cols)
         return self._resolve(spark, self.rows(spark))
 
     def snapshot(self, spark: SparkSession, batch_id: int) -> None:
