@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estuary.functions.time import KOLKATA, format_utc, local_wall_clock, seconds_between, utc_date
+from estuary.functions.time import KOLKATA, as_utc, format_utc, local_wall_clock, seconds_between, utc_date
 from estuary.runtime import BROADCAST_MAX_ROWS, fits_broadcast
 
 INSTANCE_KEYS = ["dag_id", "task_id", "run_id", "map_index"]
@@ -283,3 +283,19 @@ def host_failure_shares(events: DataFrame) -> DataFrame:
         "hostname", "day", "attempts", F.col("bad").alias("failed_or_retried"),
         (F.col("bad") / F.col("attempts")).alias("failure_share"), "day_failure_share",
     )
+
+
+OPEN_STATES = ["queued", "running"]
+
+
+def stuck_instances(events: DataFrame, as_of, min_age_s: float = 3600.0) -> DataFrame:
+    """Task instances whose latest event as of ``as_of`` is 'queued' or 'running' and
+    happened more than ``min_age_s`` seconds before it: work that never finished. Events after
+    ``as_of`` are ignored (the bound is a literal, pushed to the scan); the clock is never read."""
+    t = as_utc(as_of)
+    seen = events.where(F.col("event_ts") <= F.lit(t)).select(*INSTANCE_KEYS, "event_ts", "event_id", "status")
+    last = seen.groupBy(*INSTANCE_KEYS).agg(latest_event("status").alias("r"))
+    age = (F.lit(int(t.timestamp() * 1_000_000)) - F.unix_micros(F.col("r.event_ts"))) / F.lit(1_000_000)
+    return last.where(F.col("r.status").isin(OPEN_STATES) & (age > F.lit(min_age_s))).select(
+        *INSTANCE_KEYS, F.col("r.status").alias("status"), F.col("r.event_ts").alias("since"), age.alias("age_s")
+    )

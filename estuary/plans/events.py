@@ -106,6 +106,13 @@ def host_failure_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.host_failure_shares(_events(spark, tables_dir))
 
 
+def stuck_task_instances(
+    spark: SparkSession, tables_dir: str, as_of: str | dt.datetime = DEFAULT_AS_OF, min_age_s: float = 3600.0
+) -> DataFrame:
+    """Task instances still queued or running more than ``min_age_s`` seconds as of ``as_of``."""
+    return ev.stuck_instances(_events(spark, tables_dir), as_of, min_age_s)
+
+
 # Reference SQL (DuckDB) stating what each job above returns; tests compare the jobs with it.
 
 
@@ -249,3 +256,13 @@ SELECT h.hostname, h.day, h.attempts, h.bad AS failed_or_retried, h.bad / h.atte
        t.day_failure_share
 FROM h JOIN t ON h.day = t.day
 """
+
+STUCK_INSTANCES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY dag_id, task_id, run_id, map_index
+                                        ORDER BY event_ts DESC, event_id DESC) AS rn
+           FROM task_events WHERE event_ts <= TIMESTAMPTZ '2025-12-15 12:00:00+00')
+SELECT dag_id, task_id, run_id, map_index, status, event_ts AS since,
+       (epoch_us(TIMESTAMPTZ '2025-12-15 12:00:00+00') - epoch_us(event_ts)) / 1e6 AS age_s
+FROM r WHERE rn = 1 AND status IN ('queued', 'running')
+  AND (epoch_us(TIMESTAMPTZ '2025-12-15 12:00:00+00') - epoch_us(event_ts)) / 1e6 > 3600
+"""

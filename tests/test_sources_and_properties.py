@@ -64,3 +64,12 @@ def test_typed_csv_reader_keeps_leading_zeros_and_nulls_tokens(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id,zip,balance\n1,07030,12.5\n2,NA,n/a\n3,00501,oops\n", encoding="utf-8")
     rows = read_typed_csv(spark, str(tmp_path / "t.csv"), "id bigint, zip string, balance double").collect()
     assert [tuple(r) for r in rows] == [(1, "07030", 12.5), (2, None, None), (3, "00501", None)]
+
+
+def test_command_line_lists_jobs(capsys):
+    from estuary.__main__ import main
+
+    assert main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "route_task_alerts" in names and "extract_county_contacts_to_xml" in names
+    assert "land_user_records" not in names
