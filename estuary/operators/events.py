@@ -73,8 +73,11 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
     copies or when it matches under several rule shapes, so callers dedupe by event_id.
 
     A rule table of bounded size is broadcast and the match is a map-side semi join. A larger
-    rule table is matched through equi-joins instead: each event looks itself up under the four
-    (dag, task) shapes a rule can have, so no join key is as coarse as the status alone.
+    rule table is matched through equi-joins instead: rules that name neither workflow nor task
+    match on status alone, and there are at most as many of them as statuses, so they are
+    broadcast (after their own size check); every other rule is looked up under the three
+    (dag, task) shapes that name a workflow or a task, so no join key is as coarse as the
+    status alone.
     """
     ev = events.select(*ROUTED_COLUMNS)
     if fits_broadcast(rules, max_broadcast_rows):
@@ -84,32 +87,37 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
             & (r["r_dag"].isNull() | (r["r_dag"] == ev["dag_id"]))
             & (r["r_task"].isNull() | (r["r_task"] == ev["task_id"]))
         )
-        matched = ev.join(r, cond, "left_semi")
-    else:
-        shapes = F.array(
-            *[
-                F.struct(
-                    F.lit(any_dag).alias("any_dag"),
-                    (F.lit("") if any_dag else F.col("dag_id")).alias("k_dag"),
-                    F.lit(any_task).alias("any_task"),
-                    (F.lit("") if any_task else F.col("task_id")).alias("k_task"),
-                )
-                for any_dag in (False, True)
-                for any_task in (False, True)
-            ]
-        )
-        keyed = ev.withColumn("k", F.explode(shapes)).select("*", "k.*").drop("k")
-        rk = rules.select(
-            F.col("dag_id").isNull().alias("any_dag"),
-            F.coalesce(F.col("dag_id"), F.lit("")).alias("k_dag"),
-            F.col("task_id").isNull().alias("any_task"),
-            F.coalesce(F.col("task_id"), F.lit("")).alias("k_task"),
-            F.col("status"),
-        ).distinct()
-        matched = keyed.join(rk, ["any_dag", "k_dag", "any_task", "k_task", "status"], "left_semi").select(
-            *ROUTED_COLUMNS
-        )
-    return matched
+        return ev.join(r, cond, "left_semi")
+
+    any_any = F.col("dag_id").isNull() & F.col("task_id").isNull()
+    status_only = rules.where(any_any).select("status").distinct()
+    if fits_broadcast(status_only, max_broadcast_rows):
+        status_only = F.broadcast(status_only)
+    by_status = ev.join(status_only, "status", "left_semi")
+
+    shapes = F.array(
+        *[
+            F.struct(
+                F.lit(any_dag).alias("any_dag"),
+                (F.lit("") if any_dag else F.col("dag_id")).alias("k_dag"),
+                F.lit(any_task).alias("any_task"),
+                (F.lit("") if any_task else F.col("task_id")).alias("k_task"),
+            )
+            for any_dag, any_task in ((False, False), (False, True), (True, False))
+        ]
+    )
+    keyed = ev.withColumn("k", F.explode(shapes)).select("*", "k.*").drop("k")
+    rk = rules.where(~any_any).select(
+        F.col("dag_id").isNull().alias("any_dag"),
+        F.coalesce(F.col("dag_id"), F.lit("")).alias("k_dag"),
+        F.col("task_id").isNull().alias("any_task"),
+        F.coalesce(F.col("task_id"), F.lit("")).alias("k_task"),
+        F.col("status"),
+    ).distinct()
+    by_shape = keyed.join(rk, ["any_dag", "k_dag", "any_task", "k_task", "status"], "left_semi").select(
+        *ROUTED_COLUMNS
+    )
+    return by_status.select(*ROUTED_COLUMNS).unionByName(by_shape)
 
 
 def alert_message(

@@ -85,3 +85,15 @@ def test_failed_post_is_recorded_not_raised(spark):
     receipts = post_messages(msgs, "http://127.0.0.1:9/unreachable", timeout=1).collect()
     assert len(receipts) == 2
     assert all(r.http_status is None and r.error for r in receipts)
+
+
+def test_shuffle_routing_matches_sql_on_full_tables(spark, sf):
+    from estuary.operators.events import route_alerts
+
+    from .oracle import assert_same, duck
+
+    ev = spark.read.parquet(os.path.join(sf, "task_events.parquet"))
+    rules = spark.read.parquet(os.path.join(sf, "alert_rules.parquet"))
+    routed = route_alerts(ev, rules, max_broadcast_rows=0)
+    assert "BroadcastExchange" not in plan(routed)
+    assert_same(routed, duck(sf), events.ROUTED_ALERTS_SQL)
