@@ -208,10 +208,12 @@ def ingest_pages_to_csv(
     out_dir: str,
     mapping: dict[str, str] | None = None,
     partitions: int | None = None,
+    retries: int = 0,
 ) -> DataFrame:
     """Fetch a table of page URLs (request_id, request_url) on the executors, land the
-    responses once as Parquet (a rerun would fetch other data), then ingest them to CSV."""
-    fetched = fetch_pages(requests, partitions=partitions).select(
+    responses once as Parquet (a rerun would fetch other data), then ingest them to CSV.
+    Transport failures, 429 and 5xx answers are tried again up to ``retries`` times."""
+    fetched = fetch_pages(requests, partitions=partitions, retries=retries).select(
         F.col("request_id").alias("response_id"), "request_url",
         F.col("fetched_at").alias("requested_at"), "status_code", "error", "body",
     )

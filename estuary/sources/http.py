@@ -9,6 +9,7 @@ written once before anything else reads it (a rerun would fetch again and may ge
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,9 +26,16 @@ register_pickle_by_value(transport)
 
 FETCH_SCHEMA = (
     "request_id bigint, request_url string, status_code int, elapsed_ms int, "
-    "error string, body string, fetched_at timestamp"
+    "error string, body string, fetched_at timestamp, attempts int"
 )
 
+# Answers worth asking again: rate limiting and server errors; NULL is a transport failure.
+RETRYABLE = {429, 500, 502, 503, 504}
+
+
+def _retryable(status: int | None) -> bool:
+    return status is None or status in RETRYABLE
+
 
 def fetch_pages(
     requests: DataFrame,
@@ -35,8 +43,14 @@ def fetch_pages(
     id_col: str = "request_id",
     partitions: int | None = None,
     timeout: float = 30.0,
+    retries: int = 0,
+    backoff_s: float = 1.0,
 ) -> DataFrame:
-    """GET every URL of ``requests`` (columns ``id_col`` and ``url_col``) on the executors."""
+    """GET every URL of ``requests`` (columns ``id_col`` and ``url_col``) on the executors.
+
+    A transport failure, 429 or 5xx answer is tried again up to ``retries`` times, waiting
+    ``backoff_s``, then twice that, and so on; the row keeps the last answer and the number of
+    attempts."""
     src = requests.select(
         F.col(id_col).cast("bigint").alias("request_id"), F.col(url_col).alias("request_url")
     )
@@ -48,15 +62,21 @@ def fetch_pages(
         for pdf in batches:
             rows = []
             for rid, url in zip(pdf["request_id"], pdf["request_url"]):
-                at = dt.datetime.now(dt.timezone.utc)
-                r = transport.get(url)
-                rows.append((rid, url, r.status, r.elapsed_ms, r.error, r.body, at))
+                attempt = 0
+                while True:
+                    attempt += 1
+                    at = dt.datetime.now(dt.timezone.utc)
+                    r = transport.get(url)
+                    if attempt > retries or not _retryable(r.status):
+                        break
+                    time.sleep(backoff_s * 2 ** (attempt - 1))
+                rows.append((rid, url, r.status, r.elapsed_ms, r.error, r.body, at, attempt))
             yield pd.DataFrame(
                 rows,
                 columns=[
                     "request_id", "request_url", "status_code", "elapsed_ms",
-                    "error", "body", "fetched_at",
+                    "error", "body", "fetched_at", "attempts",
                 ],
-            ).astype({"status_code": "Int32", "elapsed_ms": "Int32"})
+            ).astype({"status_code": "Int32", "elapsed_ms": "Int32", "attempts": "int32"})
 
     return src.mapInPandas(fetch, FETCH_SCHEMA)

@@ -432,3 +432,14 @@ def test_xml_keeps_whitespace_only_values(spark, tmp_path):
     assert parsed == [{"c1": " ", "c2": "", "c3": "\n"}, {"c1": "   ", "c2": "\t", "c3": "x"}]
     back = sorted(tuple(r) for r in read_xml(spark, path, "c1 string, c2 string, c3 string").collect())
     assert back == [(" ", None, "\n"), ("   ", "\t", "x")]
+
+
+def test_fetch_retries_transport_failures_only(spark, tmp_path):
+    from estuary.sources.http import fetch_pages
+
+    (tmp_path / "ok.json").write_text("{}", encoding="utf-8")
+    urls = [(1, "http://127.0.0.1:9/down"), (2, f"file://{tmp_path}/ok.json"), (3, f"file://{tmp_path}/none.json")]
+    requests = spark.createDataFrame(urls, "request_id bigint, request_url string")
+    got = {r.request_id: (r.status_code, r.attempts, r.error is not None)
+           for r in fetch_pages(requests, retries=2, backoff_s=0.01, timeout=1).collect()}
+    assert got == {1: (None, 3, True), 2: (200, 1, False), 3: (404, 1, False)}
