@@ -29,12 +29,6 @@ FETCH_SCHEMA = (
     "error string, body string, fetched_at timestamp, attempts int"
 )
 
-# Answers worth asking again: rate limiting and server errors; NULL is a transport failure.
-RETRYABLE = {429, 500, 502, 503, 504}
-
-
-def _retryable(status: int | None) -> bool:
-    return status is None or status in RETRYABLE
 
 
 def fetch_pages(
@@ -58,7 +52,7 @@ def fetch_pages(
         src = src.repartition(partitions)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = Transport(timeout=timeout)
+        client = Transport(timeout=timeout)
         for pdf in batches:
             rows = []
             for rid, url in zip(pdf["request_id"], pdf["request_url"]):
@@ -66,8 +60,8 @@ def fetch_pages(
                 while True:
                     attempt += 1
                     at = dt.datetime.now(dt.timezone.utc)
-                    r = transport.get(url)
-                    if attempt > retries or not _retryable(r.status):
+                    r = client.get(url)
+                    if attempt > retries or not transport.retryable(r.status):
                         break
                     time.sleep(backoff_s * 2 ** (attempt - 1))
                 rows.append((rid, url, r.status, r.elapsed_ms, r.error, r.body, at, attempt))

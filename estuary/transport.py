@@ -18,6 +18,14 @@ import uuid
 from dataclasses import dataclass
 
 
+# Answers worth asking again: rate limiting and server errors; NULL is a transport failure.
+RETRYABLE = {429, 500, 502, 503, 504}
+
+
+def retryable(status: int | None) -> bool:
+    return status is None or status in RETRYABLE
+
+
 @dataclass
 class Response:
     status: int | None
