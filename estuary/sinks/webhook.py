@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,6 +45,7 @@ def post_messages(
         src = src.repartition(partitions)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        log = logging.getLogger("estuary.webhook")
         transport = Transport(timeout=timeout)
         try:
             for pdf in batches:
@@ -51,7 +53,7 @@ def post_messages(
                 for aid, text in zip(pdf["alert_id"], pdf["text"]):
                     r = transport.post(url, json.dumps({"text": text}, ensure_ascii=False))
                     if r.error is not None:
-                        print(f"alert {aid} not delivered: {r.error}")
+                        log.warning("alert %s not delivered: %s", aid, r.error)
                     out.append((aid, r.status, r.error, dt.datetime.now(dt.timezone.utc)))
                 yield pd.DataFrame(
                     out, columns=["alert_id", "http_status", "error", "sent_at"]
