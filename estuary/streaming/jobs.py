@@ -8,6 +8,8 @@ result does not depend on batch sizes or restarts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,6 +33,8 @@ from estuary.sources.tables import read_table
 from estuary.streaming.keyed_table import KeyedTable
 from estuary.streaming.sources import API_RESPONSES_SCHEMA, TASK_EVENTS_SCHEMA, XCOM_SCHEMA, stream_table
 
+log = logging.getLogger(__name__)
+
 # Batches between snapshots of each keyed result table.
 SNAPSHOT_EVERY = 50
 
@@ -54,12 +58,23 @@ ALERTS_SCHEMA = (
 )
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream over everything available now, then stop; raise if it failed."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Run a stream over everything available now, then stop; raise if it failed.
+
+    Returns the number of rows its stateful operators dropped for arriving later than the
+    watermark (from the query's progress reports), and logs a warning when there were any."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    dropped = sum(
+        int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        for progress in q.recentProgress
+        for op in progress.get("stateOperators", [])
+    )
+    if dropped:
+        log.warning("%d rows arrived after the watermark and were not counted (%s)", dropped, checkpoint)
+    return dropped
 
 
 def _events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:

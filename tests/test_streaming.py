@@ -98,3 +98,35 @@ def test_snapshots_keep_window_counts(spark, tmp_path, full_dir, monkeypatch):
     monkeypatch.setattr(streams, "SNAPSHOT_EVERY", 1)
     out, _ = _resumed(spark, tmp_path, full_dir, streams.outcome_counts_stream, max_files_per_trigger=1)
     assert_same(out, duck(full_dir), streams.DAILY_OUTCOMES_STREAM_SQL)
+
+
+def test_rows_later_than_the_watermark_are_reported(spark, tmp_path, caplog):
+    import datetime as dt
+    import logging
+
+    from estuary.streaming.jobs import outcome_counts_stream
+
+    # Made-up events in three files: two on time, then one five days older than the others.
+    # Chained stateful operators judge lateness by the previous batch's watermark, so the late
+    # event has to come after two batches.
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    schema = spark.read.parquet(os.path.join(data_root(), "sf0.001", "task_events.parquet")).schema
+    base = dt.datetime(2025, 11, 10, tzinfo=dt.timezone.utc)
+
+    def event(i, ts):
+        return (i, "d", "t", "r", -1, 1, "success", ts, ts, ts, "h", 1.0, "u", None)
+
+    files = [[event(1, base)], [event(2, base + dt.timedelta(minutes=1))], [event(3, base - dt.timedelta(days=5))]]
+    for n, rows in enumerate(files):
+        staging = tmp_path / f"staging{n}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(staging))
+        part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        target = tables / f"task_events-{n}.parquet"
+        os.rename(staging / part, target)
+        os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
+    with caplog.at_level(logging.WARNING, logger="estuary.streaming.jobs"):
+        out = outcome_counts_stream(spark, str(tables), state_dir=str(tmp_path / "state"), max_files_per_trigger=1)
+        rows = [(r.window_start.day, r.events) for r in out.collect()]
+    assert rows == [(10, 2)]
+    assert "1 rows arrived after the watermark" in caplog.text
