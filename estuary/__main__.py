@@ -4,8 +4,9 @@
     spark-submit --py-files estuary.zip estuary/__main__.py JOB TABLES_DIR --out DIR
 
 Without ``--out`` the first ``--show`` rows of the result are printed; with it the result is
-written there as Parquet (replacing earlier output). ``python -m estuary --list`` names the
-jobs.
+written there as Parquet (replacing earlier output). ``--explain`` prints the physical plan
+of the result (jobs that write files have done their writes first). ``python -m estuary
+--list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the physical plan of the job's result instead of running it")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -52,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing tables folder; jobs: {', '.join(sorted(available))}")
     spark = SparkSession.builder.appName(f"estuary-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
