@@ -107,7 +107,7 @@ def test_rows_later_than_the_watermark_are_reported(spark, tmp_path, caplog):
     from estuary.streaming.jobs import outcome_counts_stream
 
     # Made-up events in three files: two on time, then one five days older than the others.
-    # Chained stateful operators judge lateness by the previous batch's watermark, so the late
+    # Chained stateful operators decide lateness by the previous batch's watermark, so the late
     # event has to come after two batches.
     tables = tmp_path / "tables"
     tables.mkdir()
