@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estuary.functions.time import utc_date
 from estuary.operators import events as ev
 from estuary.operators import windows as win
+from estuary.runtime import job_dir
 from estuary.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-12-15T12:00:00+00:00"
@@ -113,6 +116,20 @@ def stuck_task_instances(
     return ev.stuck_instances(_events(spark, tables_dir), as_of, min_age_s)
 
 
+def curate_task_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The event feed without redelivered copies, written once as Parquet partitioned by the
+    UTC day of event_ts (``day=YYYY-MM-DD`` folders), and read back.
+
+    Later jobs can read this copy instead of the raw feed: no dedupe pass is needed, and a
+    filter on ``day`` prunes whole folders before any file is opened. Rows are range-partitioned
+    by (day, event_id) before the write, so each task writes one or two days' files and a day
+    that holds a large share of all events is still split across many tasks."""
+    out_dir = out_dir or job_dir(spark, "curate_task_events")
+    curated = ev.dedupe_events(_events(spark, tables_dir)).withColumn("day", utc_date(F.col("event_ts")))
+    curated.repartitionByRange("day", "event_id").write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    return spark.read.schema(curated.schema).parquet(out_dir)
+
+
 # Reference SQL (DuckDB) stating what each job above returns; tests compare the jobs with it.
 
 
@@ -266,3 +283,7 @@ SELECT dag_id, task_id, run_id, map_index, status, event_ts AS since,
 FROM r WHERE rn = 1 AND status IN ('queued', 'running')
   AND (epoch_us(TIMESTAMPTZ '2025-12-15 12:00:00+00') - epoch_us(event_ts)) / 1e6 > 3600
 """
+
+CURATED_EVENTS_SQL = """
+SELECT DISTINCT *, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM task_events
+"""

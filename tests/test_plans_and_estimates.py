@@ -97,3 +97,15 @@ def test_shuffle_routing_matches_sql_on_full_tables(spark, sf):
     routed = route_alerts(ev, rules, max_broadcast_rows=0)
     assert "BroadcastNestedLoopJoin" not in plan(routed)
     assert_same(routed, duck(sf), events.ROUTED_ALERTS_SQL)
+
+
+def test_curated_events_prune_days(spark, sf, tmp_path):
+    from pyspark.sql import functions as F
+
+    curated = events.curate_task_events(spark, sf, out_dir=str(tmp_path / "curated"))
+    one_day = curated.where(F.col("day") == F.lit("2025-11-20").cast("date"))
+    p = plan(one_day)
+    assert "PartitionFilters: [isnotnull(day" in p and "(day#" in p
+    raw = spark.read.parquet(os.path.join(sf, "task_events.parquet")).where(
+        "to_date(event_ts) = date'2025-11-20'").select("event_id").distinct().count()
+    assert one_day.count() == raw
