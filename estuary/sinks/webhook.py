@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
@@ -34,8 +34,11 @@ def post_messages(
     text_col: str = "message",
     timeout: float = 10.0,
     partitions: int | None = None,
+    transport_factory: Callable[..., Transport] = Transport,
 ) -> DataFrame:
     """POST ``{"text": message}`` for every row; returns one receipt row per message.
+    ``transport_factory(timeout=...)`` builds the client in each task (a ``post(url, payload)``
+    returning a :class:`estuary.transport.Response`; ``close()`` is called at the end).
 
     Lazy like any DataFrame: the posts happen when the receipts are written or counted, once
     per action, so write the receipts exactly once.
@@ -46,7 +49,7 @@ def post_messages(
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         log = logging.getLogger("estuary.webhook")
-        transport = Transport(timeout=timeout)
+        transport = transport_factory(timeout=timeout)
         try:
             for pdf in batches:
                 out = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
@@ -39,12 +39,15 @@ def fetch_pages(
     timeout: float = 30.0,
     retries: int = 0,
     backoff_s: float = 1.0,
+    transport_factory: Callable[..., Transport] = Transport,
 ) -> DataFrame:
     """GET every URL of ``requests`` (columns ``id_col`` and ``url_col``) on the executors.
 
     A transport failure, 429 or 5xx answer is tried again up to ``retries`` times, waiting
     ``backoff_s``, then twice that, and so on; the row keeps the last answer and the number of
-    attempts."""
+    attempts. ``transport_factory(timeout=...)`` builds the client in each task; pass your own
+    (with a ``get(url)`` returning a :class:`estuary.transport.Response`) for authentication
+    headers, proxies or tests."""
     src = requests.select(
         F.col(id_col).cast("bigint").alias("request_id"), F.col(url_col).alias("request_url")
     )
@@ -52,7 +55,7 @@ def fetch_pages(
         src = src.repartition(partitions)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = Transport(timeout=timeout)
+        client = transport_factory(timeout=timeout)
         for pdf in batches:
             rows = []
             for rid, url in zip(pdf["request_id"], pdf["request_url"]):

@@ -443,3 +443,28 @@ def test_fetch_retries_transport_failures_only(spark, tmp_path):
     got = {r.request_id: (r.status_code, r.attempts, r.error is not None)
            for r in fetch_pages(requests, retries=2, backoff_s=0.01, timeout=1).collect()}
     assert got == {1: (None, 3, True), 2: (200, 1, False), 3: (404, 1, False)}
+
+
+class RecordingTransport:
+    """A made-up webhook client for the test: answers 503 to messages that mention 'down'."""
+
+    def __init__(self, timeout):
+        self.timeout = timeout
+
+    def post(self, url, payload):
+        from estuary.transport import Response
+
+        text = json.loads(payload)["text"]
+        return Response(503 if "down" in text else 204, None, None, 1)
+
+    def close(self):
+        pass
+
+
+def test_webhook_with_an_injected_transport(spark):
+    from estuary.sinks.webhook import post_messages
+
+    msgs = spark.createDataFrame([(1, "all good"), (2, "service down")], "alert_id bigint, message string")
+    got = {r.alert_id: r.http_status for r in
+           post_messages(msgs, "https://hooks.invalid/x", transport_factory=RecordingTransport).collect()}
+    assert got == {1: 204, 2: 503}
