@@ -73,3 +73,11 @@ def test_command_line_lists_jobs(capsys):
     names = capsys.readouterr().out.split()
     assert "route_task_alerts" in names and "extract_county_contacts_to_xml" in names
     assert "land_user_records" not in names
+
+
+def test_command_line_explains_a_job(spark, capsys):
+    from estuary.__main__ import main
+
+    assert main(["task_failure_rates", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters: [In(status" in out
