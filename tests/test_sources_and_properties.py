@@ -81,3 +81,45 @@ def test_command_line_explains_a_job(spark, capsys):
     assert main(["task_failure_rates", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--explain"]) == 0
     out = capsys.readouterr().out
     assert "Physical Plan" in out and "PushedFilters: [In(status" in out
+
+
+EVENT_DDL = "dag_id string, task_id string, run_id string, map_index int, event_ts timestamp, event_id bigint, " \
+            "status string, try_number int, hostname string"
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 50), st.sampled_from(["queued", "running", "success"])),
+             min_size=1, max_size=25),
+    st.lists(st.integers(1, 6), min_size=1, max_size=6),
+    st.integers(1, 3),
+)
+def test_task_state_does_not_depend_on_batches(spark, tmp_path_factory, events, cuts, snapshot_every):
+    import datetime as dt
+
+    from estuary.operators.events import INSTANCE_KEYS, latest_event
+    from estuary.streaming.keyed_table import KeyedTable
+
+    # Made-up events: (instance, minute, status); event ids follow arrival order, and every
+    # third event is delivered twice.
+    base = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, (inst, minute, status) in enumerate(events):
+        row = ("d", f"t{inst}", "r", -1, base + dt.timedelta(minutes=minute), i, status, 1, "h")
+        rows += [row, row] if i % 3 == 0 else [row]
+    table = KeyedTable(str(tmp_path_factory.mktemp("state")), INSTANCE_KEYS, ["event_ts", "event_id"], EVENT_DDL,
+                       snapshot_every=snapshot_every)
+    start, batch_id = 0, 0
+    while start < len(rows):
+        size = cuts[batch_id % len(cuts)]
+        batch = spark.createDataFrame(rows[start:start + size], EVENT_DDL)
+        latest = batch.groupBy(*INSTANCE_KEYS).agg(latest_event("status", "try_number", "hostname").alias("r"))
+        table.write_batch(latest.select(*INSTANCE_KEYS, "r.*"), batch_id)
+        start, batch_id = start + size, batch_id + 1
+    got = {r.task_id: (r.event_id, r.status) for r in table.read(spark).collect()}
+    expected = {}
+    for row in rows:
+        key = row[1]
+        if key not in expected or (row[4], row[5]) > expected[key][0]:
+            expected[key] = ((row[4], row[5]), row[6])
+    assert got == {k: (v[0][1], v[1]) for k, v in expected.items()}
