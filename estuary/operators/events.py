@@ -307,3 +307,44 @@ def stuck_instances(events: DataFrame, as_of, min_age_s: float = 3600.0) -> Data
     return last.where(F.col("r.status").isin(OPEN_STATES) & (age > F.lit(min_age_s))).select(
         *INSTANCE_KEYS, F.col("r.status").alias("status"), F.col("r.event_ts").alias("since"), age.alias("age_s")
     )
+
+
+def worker_concurrency(events: DataFrame) -> DataFrame:
+    """Per worker hostname and UTC hour: the largest number of task attempts running at once.
+
+    An attempt (instance, try_number) runs from its first 'running' event, on that event's
+    host, to its last terminal event; attempts without both, or whose first 'running' event
+    names no host, are left out. Starts (+1) and ends
+    (-1) are swept in time order, ends before starts at the same instant. The sweep runs within
+    (host, day) groups, offset by the sum of the host's earlier days (one summary row per day),
+    so no host's whole history is sorted in one task. An hour's figure is the highest level
+    reached at its points, counting the level just before each point, which carries the level
+    at which the hour began."""
+    running = F.col("status") == "running"
+    attempts = (
+        events.where(F.col("status").isin(["running", *TERMINAL_ATTEMPT]))
+        .groupBy(*INSTANCE_KEYS, "try_number")
+        .agg(
+            F.min(F.when(running, F.struct("event_ts", "hostname"))).alias("first_run"),
+            F.max(F.when(~running, F.col("event_ts"))).alias("end"),
+        )
+        .where(F.col("first_run.hostname").isNotNull() & F.col("end").isNotNull())
+        .where(F.col("end") >= F.col("first_run.event_ts"))
+        .select(F.col("first_run.hostname").alias("hostname"), F.col("first_run.event_ts").alias("start"), "end")
+    )
+    points = attempts.select("hostname", F.col("start").alias("ts"), F.lit(1).alias("d")).unionByName(
+        attempts.select("hostname", F.col("end").alias("ts"), F.lit(-1).alias("d"))
+    ).withColumn("day", utc_date(F.col("ts")))
+    per_day = points.groupBy("hostname", "day").agg(F.sum("d").alias("net"))
+    earlier = Window.partitionBy("hostname").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(
+        "hostname", "day", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carry")
+    )
+    within = Window.partitionBy("hostname", "day").orderBy("ts", "d").rowsBetween(Window.unboundedPreceding, 0)
+    levels = points.join(carry, ["hostname", "day"]).select(
+        "hostname", "ts", "d", (F.col("carry") + F.sum("d").over(within)).alias("level")
+    )
+    hour = F.window("ts", "1 hour").start
+    return levels.groupBy("hostname", hour.alias("hour_start")).agg(
+        F.max(F.greatest(F.col("level"), F.col("level") - F.col("d"))).cast("bigint").alias("max_running")
+    )

@@ -130,6 +130,11 @@ def curate_task_events(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.schema(curated.schema).parquet(out_dir)
 
 
+def worker_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest number of attempts running at once on each worker, per UTC hour."""
+    return ev.worker_concurrency(_events(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what each job above returns; tests compare the jobs with it.
 
 
@@ -287,3 +292,21 @@ FROM r WHERE rn = 1 AND status IN ('queued', 'running')
 CURATED_EVENTS_SQL = """
 SELECT DISTINCT *, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM task_events
 """
+
+WORKER_CONCURRENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM task_events WHERE status IN ('running', 'success', 'failed', 'up_for_retry')),
+a AS (SELECT min(event_ts) FILTER (WHERE status = 'running') AS s,
+             arg_min(hostname, event_ts) FILTER (WHERE status = 'running') AS host,
+             max(event_ts) FILTER (WHERE status <> 'running') AS e
+      FROM d GROUP BY dag_id, task_id, run_id, map_index, try_number),
+ok AS (SELECT * FROM a WHERE s IS NOT NULL AND host IS NOT NULL AND e IS NOT NULL AND e >= s),
+p AS (SELECT host, s AS ts, 1 AS dlt FROM ok UNION ALL SELECT host, e AS ts, -1 AS dlt FROM ok),
+l AS (SELECT host, ts, dlt,
+             sum(dlt) OVER (PARTITION BY host ORDER BY ts, dlt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS lvl
+      FROM p)
+SELECT host AS hostname,
+       make_timestamptz(CAST(floor(epoch_us(ts) / 3600000000) * 3600000000 AS BIGINT)) AS hour_start,
+       max(greatest(lvl, lvl - dlt)) AS max_running
+FROM l GROUP BY ALL
+"""

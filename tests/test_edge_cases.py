@@ -468,3 +468,23 @@ def test_webhook_with_an_injected_transport(spark):
     got = {r.alert_id: r.http_status for r in
            post_messages(msgs, "https://hooks.invalid/x", transport_factory=RecordingTransport).collect()}
     assert got == {1: 204, 2: 503}
+
+
+def test_worker_concurrency_across_midnight(spark):
+    from estuary.operators.events import worker_concurrency
+
+    # Made-up attempts on one worker: A runs 23:30-01:30 across midnight, B 00:10-00:20,
+    # C starts exactly when B ends (ends count first, so they never overlap).
+    def ev(i, task, status, h, m, day=2):
+        return (i, "d", task, "r", -1, 1, status, ts(2025, 11, day), ts(2025, 11, day, h, m), ts(2025, 11, day, h, m),
+                "w1", None, None, None)
+
+    rows = [ev(1, "A", "running", 23, 30, 1), ev(2, "A", "success", 1, 30),
+            ev(3, "B", "running", 0, 10), ev(4, "B", "success", 0, 20),
+            ev(5, "C", "running", 0, 20), ev(6, "C", "failed", 0, 40)]
+    schema = ("event_id bigint, dag_id string, task_id string, run_id string, map_index int, try_number int, "
+              "status string, logical_date timestamp, event_ts timestamp, received_at timestamp, hostname string, "
+              "duration_s double, log_url string, error string")
+    got = {r.hour_start: r.max_running for r in worker_concurrency(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {dt.datetime(2025, 11, 1, 23, 0): 1, dt.datetime(2025, 11, 2, 0, 0): 2,
+                   dt.datetime(2025, 11, 2, 1, 0): 1}

@@ -32,6 +32,7 @@ CASES = [
     (events.host_failure_hotspots, events.HOST_FAILURE_SHARES_SQL, ()),
     (events.stuck_task_instances, events.STUCK_INSTANCES_SQL, ()),
     (events.curate_task_events, events.CURATED_EVENTS_SQL, ()),
+    (events.worker_concurrency, events.WORKER_CONCURRENCY_SQL, ()),
     (runs.run_sla_misses, runs.SLA_MISSES_SQL, ()),
     (runs.daily_run_states, runs.RUNS_PER_DAY_SQL, ()),
     (runs.run_duration_stats, runs.DURATION_STATS_SQL, ()),

@@ -18,6 +18,7 @@ from estuary.streaming import jobs as streams
 from .conftest import data_root
 
 SCHEMAS = [
+    (events.worker_concurrency, "hostname string, hour_start timestamp, max_running bigint"),
     (events.curate_task_events, "event_id bigint, dag_id string, task_id string, run_id string, map_index int, try_number int, status string, logical_date timestamp, event_ts timestamp, received_at timestamp, hostname string, duration_s double, log_url string, error string, day date"),
     (events.alert_counts_per_day, "day date, status string, alerts bigint"),
     (streams.alert_task_events_stream, "event_id bigint, dag_id string, task_id string, run_id string, status string, logical_date timestamp, message string"),
