@@ -13,8 +13,16 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of ``text`` when it parses completely as one JSON object, else NULL."""
-    return F.when(F.regexp_like(text, F.lit(_OBJECT_START)), F.try_parse_json(text))
+    """Variant of ``text`` when it parses completely as one JSON object, else NULL.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed as
+    the first element of an array with a mark behind it: anything left over after the object
+    keeps the mark from being the second element."""
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    whole = F.try_variant_get(marked, "$[1]", "string") == "end"
+    return F.when(
+        F.regexp_like(text, F.lit(_OBJECT_START)) & whole, F.try_variant_get(marked, "$[0]", "variant")
+    )
 
 
 def array_at(v: Column, path: str) -> Column:

@@ -55,12 +55,6 @@ def final_states(events: DataFrame) -> DataFrame:
     return events.groupBy(*INSTANCE_KEYS).agg(latest_event("status").status.alias("final_status"))
 
 
-def _rule_keys(rules: DataFrame) -> DataFrame:
-    return rules.select(
-        F.col("dag_id").alias("r_dag"), F.col("task_id").alias("r_task"), F.col("status").alias("r_status")
-    ).distinct()
-
-
 def route_alerts(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Events that some rule selects, one row per event_id however many rules match. The rule
     match runs before the dedupe shuffle, so only alerting events travel."""
@@ -72,23 +66,12 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
     Stateless (usable on streams): an event may come out more than once, for its redelivered
     copies or when it matches under several rule shapes, so callers dedupe by event_id.
 
-    A rule table of bounded size is broadcast and the match is a map-side semi join. A larger
-    rule table is matched through equi-joins instead: rules that name neither workflow nor task
-    match on status alone, and there are at most as many of them as statuses, so they are
-    broadcast (after their own size check); every other rule is looked up under the three
-    (dag, task) shapes that name a workflow or a task, so no join key is as coarse as the
-    status alone.
+    Every rule is matched by equality on all that it names. Rules that name neither workflow nor
+    task match on status alone, and there are at most as many of them as statuses; the others
+    are looked up under the three (dag, task) shapes that name a workflow or a task. The size of
+    the rule table decides only whether it is broadcast.
     """
     ev = events.select(*ROUTED_COLUMNS)
-    if fits_broadcast(rules, max_broadcast_rows):
-        r = F.broadcast(_rule_keys(rules))
-        cond = (
-            (ev["status"] == r["r_status"])
-            & (r["r_dag"].isNull() | (r["r_dag"] == ev["dag_id"]))
-            & (r["r_task"].isNull() | (r["r_task"] == ev["task_id"]))
-        )
-        return ev.join(r, cond, "left_semi")
-
     any_any = F.col("dag_id").isNull() & F.col("task_id").isNull()
     status_only = rules.where(any_any).select("status").distinct()
     if fits_broadcast(status_only, max_broadcast_rows):
@@ -114,6 +97,8 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
         F.coalesce(F.col("task_id"), F.lit("")).alias("k_task"),
         F.col("status"),
     ).distinct()
+    if fits_broadcast(rules, max_broadcast_rows):
+        rk = F.broadcast(rk)
     by_shape = keyed.join(rk, ["any_dag", "k_dag", "any_task", "k_task", "status"], "left_semi").select(
         *ROUTED_COLUMNS
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estuary.plans.events import ALERT_MESSAGES_SQL, format_task_alerts
 from estuary.runtime import job_dir, outbox_url
-from estuary.sinks.files import exists
-from estuary.sinks.webhook import RECEIPT_SCHEMA, post_messages
+from estuary.sinks.webhook import RECEIPT_SCHEMA, deliver, receipts_per_message
 
 
 def deliver_alert_webhooks(
@@ -21,19 +20,16 @@ def deliver_alert_webhooks(
     """Post every formatted alert as ``{"text": message}`` and append one receipt per alert
     (alert_id = event_id, HTTP status, error, time sent) under ``out_dir/receipts``.
 
-    Alerts that already hold a receipt from an earlier run are not sent again. ``partitions``
-    bounds the number of concurrent senders. Returns every receipt so far (this run's and
-    earlier runs') joined to its alert: alert_id, message, http_status, error. The receipts
-    table also records when each alert was sent."""
+    Alerts that an earlier run delivered are not sent again; those whose post failed are.
+    ``partitions`` bounds the number of concurrent senders. Returns each alert's last receipt,
+    from this run or an earlier one: alert_id, message, http_status, error. The receipts table
+    also records when each alert was sent."""
     out_dir = out_dir or job_dir(spark, "deliver_alert_webhooks")
     url = url or outbox_url(out_dir)
     path = f"{out_dir}/receipts"
     alerts = format_task_alerts(spark, tables_dir).withColumnRenamed("event_id", "alert_id")
-    todo = alerts
-    if exists(spark, path):
-        todo = alerts.join(spark.read.schema(RECEIPT_SCHEMA).parquet(path).select("alert_id"), "alert_id", "left_anti")
-    post_messages(todo, url, timeout=timeout, partitions=partitions).write.mode("append").parquet(path)
-    sent = spark.read.schema(RECEIPT_SCHEMA).parquet(path)
+    deliver(alerts, url, path, timeout=timeout, partitions=partitions)
+    sent = receipts_per_message(spark.read.schema(RECEIPT_SCHEMA).parquet(path))
     return sent.join(alerts, "alert_id").select("alert_id", "message", "http_status", "error")
 
 

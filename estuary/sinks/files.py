@@ -33,6 +33,12 @@ def remove_file(spark: SparkSession, file_path: str) -> None:
     fs.delete(hpath, False)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all in it; only for folders that the caller wrote in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

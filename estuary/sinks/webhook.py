@@ -1,8 +1,8 @@
 """Post messages to a webhook and keep a receipt per message.
 
-Delivery is at least once: Spark may rerun a task, so callers give each message a stable id,
-write the receipts, and skip ids that already hold a receipt on the next run. A failed post is
-recorded in the receipt (status NULL or >= 400, with the error) and never fails the job.
+Delivery is at least once: Spark may rerun a task, so each message has a stable id, and those
+whose receipts show a success are not sent again. A failed post is recorded in a receipt (status
+NULL or >= 400, with the error), never fails the job, and is repeated by the next delivery.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estuary import transport
+from estuary.sinks.files import exists
 from estuary.transport import Transport
 
 # The executor-side code depends only on this module and the standard library; shipping
@@ -57,6 +58,8 @@ def post_messages(
                     r = transport.post(url, json.dumps({"text": text}, ensure_ascii=False))
                     if r.error is not None:
                         log.warning("alert %s not delivered: %s", aid, r.error)
+                    elif r.status is None or r.status >= 400:
+                        log.warning("alert %s not delivered: HTTP status %s", aid, r.status)
                     out.append((aid, r.status, r.error, dt.datetime.now(dt.timezone.utc)))
                 yield pd.DataFrame(
                     out, columns=["alert_id", "http_status", "error", "sent_at"]
@@ -65,3 +68,20 @@ def post_messages(
             transport.close()
 
     return src.mapInPandas(post, RECEIPT_SCHEMA)
+
+
+def receipts_per_message(receipts: DataFrame) -> DataFrame:
+    """The receipt that counts for each message: of its successful posts, else of all, the last."""
+    delivered = F.coalesce(F.col("http_status").between(200, 299), F.lit(False)).alias("delivered")
+    last = F.max(F.struct(delivered, "sent_at", "http_status", "error")).alias("r")
+    return receipts.groupBy("alert_id").agg(last).select("alert_id", "r.*")
+
+
+def deliver(messages: DataFrame, url: str, receipts_path: str, **options) -> None:
+    """Post the messages that no receipt under ``receipts_path`` shows as delivered, and add a
+    receipt for each. ``options`` are those of :func:`post_messages`."""
+    spark = messages.sparkSession
+    if exists(spark, receipts_path):
+        known = receipts_per_message(spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path))
+        messages = messages.join(known.where("delivered").select("alert_id"), "alert_id", "left_anti")
+    post_messages(messages, url, **options).write.mode("append").parquet(receipts_path)

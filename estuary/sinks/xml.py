@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from estuary.sinks.files import data_files, remove_file
 
+# Characters that XML 1.0 can't carry; U+FFFD stands in for them.
+_NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
+# No element name begins with this, so every column is an element and none an attribute.
+_ATTRIBUTE_PREFIX = "@"
+
 _XML_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9._-]*$")
 
 
@@ -33,12 +39,14 @@ def write_xml(
 ) -> int:
     """Write ``df`` as XML documents under ``path``, replacing earlier output; returns rows.
 
-    NULL is written as an empty element. Every file left in ``path`` is a well-formed document.
+    NULL is written as an empty element. Control characters that XML can't carry are replaced
+    with U+FFFD. Every file left in ``path`` is a well-formed document.
     """
     check_element_names([root, row, *df.columns])
     spark = df.sparkSession
     obs = Observation("xml_rows")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    texts = {name: F.regexp_replace(name, _NOT_XML, "\ufffd") for name, kind in df.dtypes if kind == "string"}
+    out = df.withColumns(texts).observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.repartition(1)
     (
@@ -46,6 +54,7 @@ def write_xml(
         .option("rootTag", root)
         .option("rowTag", row)
         .option("nullValue", "")
+        .option("attributePrefix", _ATTRIBUTE_PREFIX)
         .xml(path)
     )
     rows = int(obs.get["rows"])
@@ -71,6 +80,7 @@ def read_xml(spark, path: str, schema, row: str = "record", null_as_empty: bool
         .option("rowTag", row)
         .option("ignoreSurroundingSpaces", "false")
         .option("nullValue", "")
+        .option("attributePrefix", _ATTRIBUTE_PREFIX)
         .option("mode", "FAILFAST")
         .xml(path)
     )

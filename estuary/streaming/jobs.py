@@ -8,8 +8,6 @@ result does not depend on batch sizes or restarts.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,21 +25,22 @@ from estuary.plans.events import (
 from estuary.plans.relay import RELAY_MESSAGES_SQL as RELAY_STREAM_SQL
 from estuary.plans.users import VALID_RECORDS_SQL as _VALID_RECORDS_SQL
 from estuary.runtime import job_dir, outbox_url
-from estuary.sinks.files import exists
-from estuary.sinks.webhook import post_messages
+from estuary.sinks.files import exists, subfolders
+from estuary.sinks.webhook import RECEIPT_SCHEMA, deliver, receipts_per_message
 from estuary.sources.tables import read_table
 from estuary.streaming.keyed_table import KeyedTable
 from estuary.streaming.sources import API_RESPONSES_SCHEMA, TASK_EVENTS_SCHEMA, XCOM_SCHEMA, stream_table
 
-log = logging.getLogger(__name__)
-
 # Batches between snapshots of each keyed result table.
 SNAPSHOT_EVERY = 50
 
-# Events arrive up to two days late; the watermark keeps dedupe and window state a little
-# longer than that, then lets it go.
-DEFAULT_WATERMARK = "3 days"
+# Files in a batch at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 200
 
+WINDOW_EVENTS_SCHEMA = (
+    "event_id bigint, status string, window_start timestamp, window_end timestamp, batch_id bigint, "
+    "window_at bigint"
+)
 COUNTS_SCHEMA = "window_start timestamp, status string, window_end timestamp, events bigint"
 STATE_SCHEMA = (
     "dag_id string, task_id string, run_id string, map_index int, event_ts timestamp, "
@@ -58,26 +57,15 @@ ALERTS_SCHEMA = (
 )
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> int:
-    """Run a stream over everything available now, then stop; raise if it failed.
-
-    Returns the number of rows its stateful operators dropped for arriving later than the
-    watermark (from the query's progress reports), and logs a warning when there were any."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over everything available now, then stop; raise if it failed."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    dropped = sum(
-        int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        for progress in q.recentProgress
-        for op in progress.get("stateOperators", [])
-    )
-    if dropped:
-        log.warning("%d rows arrived after the watermark and were not counted (%s)", dropped, checkpoint)
-    return dropped
 
 
-def _events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def _events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int) -> DataFrame:
     return stream_table(spark, tables_dir, "task_events", TASK_EVENTS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -86,26 +74,15 @@ def outcome_counts_stream(
     tables_dir: str,
     state_dir: str | None = None,
     start_offset: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Distinct events per one-day event-time window and status, from the event stream.
 
-    Redelivered copies are dropped within the watermark; window counts are kept in state and
-    emitted in update mode, so every window appears as soon as it has events, including the
-    last one, and late rows update their own window. Each batch's updated counts go to a keyed
-    table; the newest count per (window, status) wins."""
+    Each batch stores its event ids by window, then counts the windows that it touched anew over
+    all batches. So an event is counted in its own window however late it comes, and once
+    however often it is delivered. The newest count per (window, status) wins."""
     state_dir = state_dir or job_dir(spark, "outcome_counts_stream")
-    deduped = (
-        _events(spark, tables_dir, max_files_per_trigger)
-        .select("event_id", "event_ts", "status")
-        .withWatermark("event_ts", watermark)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    w = F.window("event_ts", "1 day", "1 day", start_offset) if start_offset else F.window("event_ts", "1 day")
-    counts = deduped.groupBy(w.alias("w"), "status").agg(F.count(F.lit(1)).alias("events")).select(
-        F.col("w.start").alias("window_start"), "status", F.col("w.end").alias("window_end"), "events"
-    )
+    seen = f"{state_dir}/window_events"
     table = KeyedTable(
         f"{state_dir}/table",
         ["window_start", "status"],
@@ -113,9 +90,32 @@ def outcome_counts_stream(
         COUNTS_SCHEMA,
         snapshot_every=SNAPSHOT_EVERY,
     )
-    run_available(
-        counts.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{state_dir}/checkpoint"
-    )
+    window = F.window("event_ts", "1 day", "1 day", start_offset) if start_offset else F.window("event_ts", "1 day")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.where(F.col("event_ts").isNotNull())
+            .select("event_id", "status", window.alias("w"))
+            .select("event_id", "status", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+            .distinct()
+            .withColumn("window_at", F.unix_seconds("window_start"))
+            .write.mode("overwrite").partitionBy("window_at").parquet(f"{seen}/batch_id={batch_id}")
+        )
+        touched = [
+            int(name.removeprefix("window_at="))
+            for name in subfolders(spark, f"{seen}/batch_id={batch_id}")
+            if name.startswith("window_at=")
+        ]
+        events = spark.read.schema(WINDOW_EVENTS_SCHEMA).parquet(seen)
+        counts = (
+            events.where(F.col("window_at").isin(touched) & (F.col("batch_id") <= batch_id))
+            .groupBy("window_start", "window_end", "status")
+            .agg(F.count_distinct("event_id").alias("events"))
+        )
+        table.write_batch(counts.select("window_start", "status", "window_end", "events"), batch_id)
+
+    run_available(_events(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(count),
+                  f"{state_dir}/checkpoint")
     return table.read(spark).select("window_start", "window_end", "status", "events")
 
 
@@ -130,7 +130,7 @@ def zoned_daily_outcomes_stream(spark: SparkSession, tables_dir: str, state_dir:
 
 
 def task_state_upsert(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Current state of every task instance, merged batch by batch from the event stream.
 
@@ -160,7 +160,7 @@ def task_state_upsert(
 
 
 def relay_messages_stream(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The two-step relay kept per run as source pushes arrive: the latest push (pushed_at,
     then xcom_id) of each run wins, and older retried pushes never replace it."""
@@ -188,7 +188,7 @@ def relay_messages_stream(
 
 
 def ingest_user_api_stream(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Validated, flattened user records appended as API responses land; rejected records go to
     ``quarantine`` with their response_id and absent paths. Keyed by (response_id, position),
@@ -221,55 +221,39 @@ def ingest_user_api_stream(
 
 
 def alert_stream(
-    events: DataFrame,
-    rules: DataFrame,
-    state_dir: str,
-    url: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
-    timeout: float = 10.0,
+    events: DataFrame, rules: DataFrame, state_dir: str, url: str | None = None, timeout: float = 10.0
 ) -> DataFrame:
     """Alerts from a stream of task status events, delivered to a webhook once per event.
 
-    Events matching a rule (status equal; dag_id and task_id NULL or equal) are deduplicated by
-    event_id within the watermark and formatted. Each micro-batch writes its alerts, then posts
-    them (``{"text": message}``, ``timeout`` seconds) and writes one receipt per alert with its
-    HTTP status. A failed post is recorded, not raised. A batch replayed after a restart finds
-    its receipts and sends nothing again; a crash between posting and writing the receipts
-    resends that batch (at-least-once). ``url`` defaults to an outbox folder in ``state_dir``.
-    Returns the alerts table.
+    Each batch records the alerts (events matching a rule: status equal; dag_id and task_id NULL
+    or equal) that no earlier batch has, however late or often their events come, then posts them
+    (``{"text": message}``, ``timeout`` seconds) and keeps a receipt of each post with its HTTP
+    status. A run begins with the recorded alerts that have no successful receipt, so what failed
+    or was broken off is sent again; only a crash between a post and its receipt repeats one that
+    arrived. ``url`` defaults to an outbox folder in ``state_dir``. Returns the alerts table.
     """
     url = url or outbox_url(state_dir)
     spark = events.sparkSession
-    alerts_table = KeyedTable(
-        f"{state_dir}/alerts",
-        ["event_id"],
-        [],
-        ALERTS_SCHEMA,
-        snapshot_every=SNAPSHOT_EVERY,
-    )
-    alerts = (
-        ev.match_rules(events.withWatermark("event_ts", watermark), rules)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(
+    table = KeyedTable(f"{state_dir}/alerts", ["event_id"], [], ALERTS_SCHEMA, snapshot_every=SNAPSHOT_EVERY)
+
+    def send(alerts: DataFrame) -> None:
+        deliver(alerts.withColumnRenamed("event_id", "alert_id"), url, f"{state_dir}/receipts", timeout=timeout)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        alerts = ev.match_rules(batch, rules).dropDuplicates(["event_id"]).select(
             "event_id", "dag_id", "task_id", "run_id", "status", "logical_date",
             ev.alert_message(F.col("status"), F.col("dag_id"), F.col("task_id"), F.col("logical_date"),
                              F.col("log_url")).alias("message"),
         )
-    )
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        # Record the batch's alerts, then post exactly the recorded rows, read back from the
-        # written files: the post does not re-run the stateful batch plan.
-        receipts = f"{state_dir}/receipts/batch_id={batch_id}"
-        alerts_table.write_batch(batch, batch_id)
-        if not exists(spark, receipts):
-            recorded = spark.read.schema(ALERTS_SCHEMA).parquet(f"{alerts_table.path}/batch_id={batch_id}")
-            post_messages(recorded.withColumnRenamed("event_id", "alert_id"), url, timeout=timeout).write.mode(
-                "overwrite"
-            ).parquet(receipts)
+        earlier = table.rows(spark, upto=batch_id - 1).select("event_id")
+        table.write_batch(alerts.join(earlier, "event_id", "left_anti"), batch_id)
+        # Post exactly the rows recorded, not another run of the batch's plan.
+        send(spark.read.schema(ALERTS_SCHEMA).parquet(f"{table.path}/batch_id={batch_id}"))
 
-    run_available(alerts.writeStream.foreachBatch(deliver), f"{state_dir}/checkpoint")
-    return alerts_table.read(spark)
+    if exists(spark, table.path):
+        send(table.read(spark))
+    run_available(events.writeStream.foreachBatch(record), f"{state_dir}/checkpoint")
+    return table.read(spark)
 
 
 def alert_task_events_stream(
@@ -277,21 +261,20 @@ def alert_task_events_stream(
     tables_dir: str,
     url: str | None = None,
     state_dir: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
     timeout: float = 10.0,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """:func:`alert_stream` over the ``task_events`` files of a tables folder and its
     ``alert_rules`` table."""
     state_dir = state_dir or job_dir(spark, "alert_task_events_stream")
     rules = read_table(spark, tables_dir, "alert_rules")
     events = _events(spark, tables_dir, max_files_per_trigger)
-    return alert_stream(events, rules, state_dir, url=url, watermark=watermark, timeout=timeout)
+    return alert_stream(events, rules, state_dir, url=url, timeout=timeout)
 
 
 def receipts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Delivery receipts written by :func:`alert_task_events_stream`."""
-    return spark.read.parquet(f"{state_dir}/receipts")
+    """The last delivery receipt of each alert sent by :func:`alert_task_events_stream`."""
+    return receipts_per_message(spark.read.schema(RECEIPT_SCHEMA).parquet(f"{state_dir}/receipts"))
 
 
 # Reference SQL (DuckDB) for the final content of each streaming job's table: once every row

@@ -13,6 +13,11 @@ Every ``snapshot_every`` batches the resolved table is written as a snapshot
 the batches after it (a partition filter on batch_id), so reads stay proportional to the live
 keys rather than to the whole history. Snapshots are rewritten, never appended, when a batch
 is replayed.
+
+Only finished folders are read (Spark marks them with ``_SUCCESS``), so a reader beside the
+stream never sees half a snapshot. When a snapshot is done, the batches that the one before it
+covers, and older snapshots, are removed if this run wrote them: whoever began to read since
+that earlier snapshot needs none of them.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estuary.sinks.files import exists, subfolders
+from estuary.sinks.files import exists, remove_folder, subfolders
 
 
 class KeyedTable:
@@ -41,6 +46,7 @@ class KeyedTable:
         self.order = list(order)
         self.schema = schema
         self.snapshot_every = snapshot_every
+        self._written: set[tuple[str, int]] = set()
 
     def _struct(self, spark: SparkSession) -> T.StructType:
         if isinstance(self.schema, T.StructType):
@@ -52,37 +58,42 @@ class KeyedTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self._written.add((f"{self.path}/batch_id=", batch_id))
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             self.snapshot(df.sparkSession, batch_id)
 
-    def _latest_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
-        marks = [int(name.split("=", 1)[1]) for name in subfolders(spark, self.snapshots) if name.startswith("upto=")]
-        marks = [m for m in marks if upto is None or m < upto]
-        return max(marks) if marks else None
+    def _finished(self, spark: SparkSession, prefix: str) -> list[int]:
+        """The numbers of the finished folders whose path is ``prefix`` and a number."""
+        folder, _, name = prefix.rpartition("/")
+        return sorted(
+            int(found.removeprefix(name))
+            for found in subfolders(spark, folder)
+            if found.startswith(name) and exists(spark, f"{folder}/{found}/_SUCCESS")
+        )
+
+    def _parts(self, spark: SparkSession, upto: int | None = None) -> tuple[int | None, list[int]]:
+        """The latest snapshot before ``upto`` (if any), and the batches after it up to ``upto``."""
+        marks = [m for m in self._finished(spark, f"{self.snapshots}/upto=") if upto is None or m < upto]
+        base = marks[-1] if marks else None
+        batches = self._finished(spark, f"{self.path}/batch_id=")
+        return base, [b for b in batches if (base is None or b > base) and (upto is None or b <= upto)]
 
     def rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The rows to resolve: the latest snapshot before ``upto`` (if any) and the batches
         after it, up to and including ``upto``, each with its batch_id."""
         schema = self._with_batch_id(spark)
-        base = self._latest_snapshot(spark, upto)
-        parts = []
+        base, batches = self._parts(spark, upto)
+        out = spark.createDataFrame([], schema)
         if base is not None:
-            parts.append(
+            out = (
                 spark.read.schema(self._struct(spark)).parquet(f"{self.snapshots}/upto={base}")
                 .withColumn("batch_id", F.lit(base).cast("bigint"))
             )
-        if exists(spark, self.path):
-            batches = spark.read.schema(schema).parquet(self.path)
-            if base is not None:
-                batches = batches.where(F.col("batch_id") > base)
-            if upto is not None:
-                batches = batches.where(F.col("batch_id") <= upto)
-            parts.append(batches)
-        if not parts:
-            return spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        if batches:
+            newer = spark.read.schema(schema).option("basePath", self.path).parquet(
+                *[f"{self.path}/batch_id={b}" for b in batches]
+            )
+            out = newer if base is None else out.unionByName(newer)
         return out
 
     def _resolve(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -95,11 +106,7 @@ class KeyedTable:
         """One row per key: the one with greatest ``order`` values (which may include
         batch_id). One aggregation, pre-aggregated map-side, no window; none at all when the
         rows come from a single folder."""
-        base = self._latest_snapshot(spark)
-        batches = [
-            int(name.split("=", 1)[1]) for name in subfolders(spark, self.path) if name.startswith("batch_id=")
-        ]
-        newer = [b for b in batches if base is None or b > base]
+        base, newer = self._parts(spark)
         cols = [f.name for f in self._struct(spark).fields]
         if base is not None and not newer:
             return spark.read.schema(self._struct(spark)).parquet(f"{self.snapshots}/upto={base}").select(*cols)
@@ -111,3 +118,9 @@ class KeyedTable:
         """Write the table as of ``batch_id`` (inclusive) as a snapshot."""
         resolved = self._resolve(spark, self.rows(spark, upto=batch_id))
         resolved.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
+        before = max((n for prefix, n in self._written if prefix == f"{self.snapshots}/upto="), default=-1)
+        self._written.add((f"{self.snapshots}/upto=", batch_id))
+        for prefix, number in sorted(self._written):
+            if number < before or (number == before and prefix.startswith(f"{self.path}/")):
+                remove_folder(spark, f"{prefix}{number}")
+                self._written.discard((prefix, number))

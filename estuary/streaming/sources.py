@@ -43,8 +43,9 @@ def stream_parquet(
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str, **kw) -> DataFrame:
     """The table ``name`` of a tables folder as a stream: either a folder ``<name>.parquet``
-    receiving part files, or ``<name>*.parquet`` files side by side in the tables folder."""
+    receiving part files, or ``<name>.parquet`` and ``<name>-*.parquet`` files side by side in
+    the tables folder. Other tables whose names begin alike are left out."""
     folder = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if is_dir(spark, folder):
         return stream_parquet(spark, folder, schema, file_glob="*.parquet", **kw)
-    return stream_parquet(spark, tables_dir, schema, file_glob=f"{name}*.parquet", **kw)
+    return stream_parquet(spark, tables_dir, schema, file_glob=f"{name}{{,-*}}.parquet", **kw)

@@ -488,3 +488,22 @@ def test_worker_concurrency_across_midnight(spark):
     got = {r.hour_start: r.max_running for r in worker_concurrency(spark.createDataFrame(rows, schema)).collect()}
     assert got == {dt.datetime(2025, 11, 1, 23, 0): 1, dt.datetime(2025, 11, 2, 0, 0): 2,
                    dt.datetime(2025, 11, 2, 1, 0): 1}
+
+
+@pytest.mark.parametrize("rest", [" x", '{"a":1}', "] x", ',{"a":1}', ","])
+def test_text_after_a_json_object_makes_it_unparsed(spark, rest):
+    from estuary.functions.json import parse_object
+
+    body = '{"results":[]}'
+    texts = spark.createDataFrame([(body + rest,), (f" {body} \n",)], "body string")
+    assert [r[0] for r in texts.select(parse_object(F.col("body")).isNotNull()).collect()] == [False, True]
+
+
+def test_xml_keeps_underscored_columns_and_replaces_control_characters(spark, tmp_path):
+    from estuary.sinks.xml import read_xml, write_xml
+
+    # Deliberately odd text, made up for the test.
+    rows = spark.createDataFrame([("a\x0bb\x1c", 'say "x\ny"')], "_id string, note string")
+    assert write_xml(rows, str(tmp_path / "out")) == 1
+    back = read_xml(spark, str(tmp_path / "out"), "_id string, note string").collect()
+    assert [tuple(r) for r in back] == [("a\ufffdb\ufffd", 'say "x\ny"')]

@@ -7,8 +7,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from estuary import transport
 from estuary.plans import events, relay
+from estuary.sinks.webhook import deliver, receipts_per_message
 from estuary.streaming import jobs as streams
+from estuary.streaming.keyed_table import KeyedTable
 
 from .conftest import data_root
 from .oracle import assert_same, duck
@@ -100,33 +103,88 @@ def test_snapshots_keep_window_counts(spark, tmp_path, full_dir, monkeypatch):
     assert_same(out, duck(full_dir), streams.DAILY_OUTCOMES_STREAM_SQL)
 
 
-def test_rows_later_than_the_watermark_are_reported(spark, tmp_path, caplog):
-    import datetime as dt
-    import logging
-
-    from estuary.streaming.jobs import outcome_counts_stream
-
-    # Made-up events in three files: two on time, then one five days older than the others.
-    # Chained stateful operators decide lateness by the previous batch's watermark, so the late
-    # event has to come after two batches.
+@pytest.fixture()
+def newest_first(tmp_path, full_dir):
+    """The events in six files, the newest of them arriving first, and the alert rules."""
     tables = tmp_path / "tables"
     tables.mkdir()
-    schema = spark.read.parquet(os.path.join(data_root(), "sf0.001", "task_events.parquet")).schema
-    base = dt.datetime(2025, 11, 10, tzinfo=dt.timezone.utc)
-
-    def event(i, ts):
-        return (i, "d", "t", "r", -1, 1, "success", ts, ts, ts, "h", 1.0, "u", None)
-
-    files = [[event(1, base)], [event(2, base + dt.timedelta(minutes=1))], [event(3, base - dt.timedelta(days=5))]]
-    for n, rows in enumerate(files):
-        staging = tmp_path / f"staging{n}"
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(staging))
-        part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
-        target = tables / f"task_events-{n}.parquet"
-        os.rename(staging / part, target)
-        os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
-    with caplog.at_level(logging.WARNING, logger="estuary.streaming.jobs"):
-        out = outcome_counts_stream(spark, str(tables), state_dir=str(tmp_path / "state"), max_files_per_trigger=1)
-        rows = [(r.window_start.day, r.events) for r in out.collect()]
-    assert rows == [(10, 2)]
-    assert "1 rows arrived after the watermark" in caplog.text
+    table = pq.read_table(os.path.join(full_dir, "task_events.parquet")).sort_by([("event_ts", "descending")])
+    step = -(-table.num_rows // 6)
+    for i in range(6):
+        path = tables / f"task_events-{i}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    pq.write_table(table.slice(0, 9), tables / "task_events_old.parquet")  # another table
+    pq.write_table(pq.read_table(os.path.join(full_dir, "alert_rules.parquet")), tables / "alert_rules.parquet")
+    return str(tables)
+
+
+@pytest.mark.parametrize(
+    ("offset", "expected"),
+    [(None, streams.DAILY_OUTCOMES_STREAM_SQL), (streams.ALERT_DAY_OFFSET, streams.ZONED_OUTCOMES_STREAM_SQL)],
+)
+def test_counts_hold_when_the_newest_events_come_first(spark, newest_first, full_dir, offset, expected):
+    out = streams.outcome_counts_stream(spark, newest_first, start_offset=offset, max_files_per_trigger=1)
+    assert_same(out, duck(full_dir), expected)
+
+
+def test_alerts_hold_when_the_newest_events_come_first(spark, newest_first, full_dir):
+    out = streams.alert_task_events_stream(spark, newest_first, max_files_per_trigger=1)
+    assert_same(out, duck(full_dir), streams.STREAMED_ALERTS_SQL)
+
+
+def test_a_batch_that_broke_off_is_delivered_after_a_restart(spark, newest_first, full_dir, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    with monkeypatch.context() as broken:
+        broken.setattr(streams, "deliver", lambda *args, **options: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            streams.alert_task_events_stream(spark, newest_first, state_dir=state, max_files_per_trigger=3)
+    out = streams.alert_task_events_stream(spark, newest_first, state_dir=state, max_files_per_trigger=3)
+    assert_same(out, duck(full_dir), streams.STREAMED_ALERTS_SQL)
+    lines = [
+        line for name in os.listdir(f"{state}/outbox")
+        for line in open(f"{state}/outbox/{name}", encoding="utf-8") if line.strip()
+    ]
+    assert len(lines) == out.count() == streams.receipts(spark, state).where("delivered").count()
+
+
+def test_failed_posts_are_repeated_and_others_are_not(spark, tmp_path):
+    log, path = str(tmp_path / "posts"), str(tmp_path / "receipts")
+    messages = spark.createDataFrame([(1, "fine"), (2, "refused at first")], "alert_id bigint, message string")
+
+    def client(status):
+        """Answers ``status`` to messages that hold "refused"."""
+
+        class Client:
+            def __init__(self, timeout):
+                pass
+
+            def post(self, url, payload):
+                with open(log, "a") as file:
+                    file.write(payload + "\n")
+                return transport.Response(status if "refused" in payload else 200, "", None, 1)
+
+            def close(self):
+                pass
+
+        return Client
+
+    for status in (503, 200, 200):
+        deliver(messages, "http://test", path, transport_factory=client(status))
+    with open(log) as file:
+        sent = [json.loads(line)["text"] for line in file]
+    assert sorted(sent) == ["fine", "refused at first", "refused at first"]
+    receipts = receipts_per_message(spark.read.parquet(path)).collect()
+    assert {r["alert_id"]: r["http_status"] for r in receipts} == {1: 200, 2: 200}
+
+
+def test_keyed_table_reads_finished_folders_and_stays_bounded(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = KeyedTable(path, ["k"], ["v"], "k bigint, v bigint", snapshot_every=4)
+    for batch in range(30):
+        table.write_batch(spark.createDataFrame([(batch % 2, batch)], "k bigint, v bigint").coalesce(1), batch)
+    os.makedirs(f"{path}__snapshots/upto=99/_temporary")  # one that is being written
+    os.makedirs(f"{path}/batch_id=99/_temporary")
+    assert sorted(map(tuple, table.read(spark).collect())) == [(0, 28), (1, 29)]
+    assert len(os.listdir(path)) <= 12
+    assert len(os.listdir(f"{path}__snapshots")) <= 4
