@@ -303,8 +303,8 @@ def worker_concurrency(events: DataFrame) -> DataFrame:
     (-1) are swept in time order, ends before starts at the same instant. The sweep runs within
     (host, day) groups, offset by the sum of the host's earlier days (one summary row per day),
     so no host's whole history is sorted in one task. An hour's figure is the highest level
-    reached at its points, counting the level just before each point, which carries the level
-    at which the hour began."""
+    reached at its points, counting the level just before each point. An attempt also has a point
+    that changes nothing at each full hour it runs over, so hours without a start or end count."""
     running = F.col("status") == "running"
     attempts = (
         events.where(F.col("status").isin(["running", *TERMINAL_ATTEMPT]))
@@ -317,9 +317,21 @@ def worker_concurrency(events: DataFrame) -> DataFrame:
         .where(F.col("end") >= F.col("first_run.event_ts"))
         .select(F.col("first_run.hostname").alias("hostname"), F.col("first_run.event_ts").alias("start"), "end")
     )
-    points = attempts.select("hostname", F.col("start").alias("ts"), F.lit(1).alias("d")).unionByName(
-        attempts.select("hostname", F.col("end").alias("ts"), F.lit(-1).alias("d"))
-    ).withColumn("day", utc_date(F.col("ts")))
+    first_hour, last_hour = (F.floor(F.unix_seconds(c) / 3600) for c in ("start", "end"))
+
+    def point(ts: Column, d: int) -> Column:
+        return F.struct(ts.alias("ts"), F.lit(d).alias("d"))
+
+    full_hours = F.when(
+        last_hour > first_hour,
+        F.transform(F.sequence(first_hour + 1, last_hour), lambda h: point(F.timestamp_seconds(h * 3600), 0)),
+    ).otherwise(F.array().cast("array<struct<ts:timestamp,d:int>>"))
+    ends = F.array(point(F.col("start"), 1), point(F.col("end"), -1))
+    points = (
+        attempts.select("hostname", F.explode(F.concat(ends, full_hours)).alias("p"))
+        .select("hostname", "p.*")
+        .withColumn("day", utc_date(F.col("ts")))
+    )
     per_day = points.groupBy("hostname", "day").agg(F.sum("d").alias("net"))
     earlier = Window.partitionBy("hostname").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select(

@@ -300,7 +300,10 @@ a AS (SELECT min(event_ts) FILTER (WHERE status = 'running') AS s,
              max(event_ts) FILTER (WHERE status <> 'running') AS e
       FROM d GROUP BY dag_id, task_id, run_id, map_index, try_number),
 ok AS (SELECT * FROM a WHERE s IS NOT NULL AND host IS NOT NULL AND e IS NOT NULL AND e >= s),
-p AS (SELECT host, s AS ts, 1 AS dlt FROM ok UNION ALL SELECT host, e AS ts, -1 AS dlt FROM ok),
+p AS (SELECT host, s AS ts, 1 AS dlt FROM ok UNION ALL SELECT host, e AS ts, -1 AS dlt FROM ok
+      UNION ALL SELECT host, make_timestamptz(h * 3600000000) AS ts, 0 AS dlt
+      FROM (SELECT host, unnest(generate_series(CAST(floor(epoch_us(s) / 3600000000) AS BIGINT) + 1,
+                                                CAST(floor(epoch_us(e) / 3600000000) AS BIGINT))) AS h FROM ok)),
 l AS (SELECT host, ts, dlt,
              sum(dlt) OVER (PARTITION BY host ORDER BY ts, dlt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
                AS lvl

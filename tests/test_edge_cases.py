@@ -507,3 +507,17 @@ def test_xml_keeps_underscored_columns_and_replaces_control_characters(spark, tm
     assert write_xml(rows, str(tmp_path / "out")) == 1
     back = read_xml(spark, str(tmp_path / "out"), "_id string, note string").collect()
     assert [tuple(r) for r in back] == [("a\ufffdb\ufffd", 'say "x\ny"')]
+
+
+def test_worker_concurrency_counts_hours_without_a_start_or_end(spark):
+    def event(status, hour, minute):
+        at = dt.datetime(2025, 11, 3, hour, minute, tzinfo=dt.timezone.utc)
+        return ("d", "t", "r", -1, 1, status, at, "w1")
+
+    schema = (
+        "dag_id string, task_id string, run_id string, map_index int, try_number int, status string, "
+        "event_ts timestamp, hostname string"
+    )
+    rows = spark.createDataFrame([event("running", 10, 30), event("success", 14, 30)], schema)
+    found = events.worker_concurrency(rows).selectExpr("date_format(hour_start, 'HH')", "max_running").collect()
+    assert sorted(map(tuple, found)) == [("10", 1), ("11", 1), ("12", 1), ("13", 1), ("14", 1)]
