@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from estuary.functions.time import KOLKATA, as_utc, format_utc, local_wall_clock, seconds_between, utc_date
 from estuary.runtime import BROADCAST_MAX_ROWS, fits_broadcast
@@ -27,22 +26,9 @@ ROUTED_COLUMNS = [
 ]
 
 
-# Text columns short enough that hashing whole rows stays cheaper than sorting by event_id.
-_SHORT_TEXT = {"dag_id", "task_id", "status"}
-
-
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per event_id. A redelivered event repeats the whole row, so any copy will do.
-
-    Narrow projections (ids, timestamps and the short dag/task/status texts) use
-    ``distinct()``, a hash aggregation keyed by the row. Wider rows (run ids, log links,
-    tracebacks) use ``dropDuplicates(["event_id"])``, which keys and sorts on the event id
-    alone instead of hashing and comparing every text byte; on 2.7M events that was 20% faster
-    for wide rows and 30% slower for narrow ones."""
-    narrow = all(
-        not isinstance(f.dataType, T.StringType) or f.name in _SHORT_TEXT for f in events.schema.fields
-    )
-    return events.distinct() if narrow else events.dropDuplicates(["event_id"])
+    """One row per event_id. A redelivered event repeats the whole row, so any copy will do."""
+    return events.dropDuplicates(["event_id"])
 
 
 def latest_event(*cols: str) -> Column:
