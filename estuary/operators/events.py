@@ -331,3 +331,26 @@ def worker_concurrency(events: DataFrame) -> DataFrame:
     return levels.groupBy("hostname", hour.alias("hour_start")).agg(
         F.max(F.greatest(F.col("level"), F.col("level") - F.col("d"))).cast("bigint").alias("max_running")
     )
+
+
+def queue_waits(events: DataFrame) -> DataFrame:
+    """Per workflow task and UTC day of queueing: attempts that began to run, and how long they had
+    been queued, from the first 'queued' to the first 'running' event of the attempt. The 95th
+    percentile is exact for days of up to 10,000 attempts and within 0.01 % of the rank beyond."""
+
+    def first(status: str) -> Column:
+        return F.min(F.when(F.col("status") == status, F.col("event_ts")))
+
+    wait = (F.unix_micros("started") - F.unix_micros("queued")) / 1e6
+    return (
+        events.where(F.col("status").isin("queued", "running"))
+        .groupBy(*INSTANCE_KEYS, "try_number")
+        .agg(first("queued").alias("queued"), first("running").alias("started"))
+        .where(F.col("started") >= F.col("queued"))
+        .groupBy("dag_id", "task_id", utc_date(F.col("queued")).alias("day"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.avg(wait).alias("mean_wait_s"),
+            F.percentile_approx(wait, 0.95).alias("p95_wait_s"),
+        )
+    )

@@ -104,6 +104,11 @@ def task_duration_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.durations_by_host(_events(spark, tables_dir))
 
 
+def task_queue_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each task's attempts wait in the queue, per UTC day, to see scheduler pressure."""
+    return ev.queue_waits(_events(spark, tables_dir))
+
+
 def host_failure_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure share of each worker per UTC day next to that day's share over all workers."""
     return ev.host_failure_shares(_events(spark, tables_dir))

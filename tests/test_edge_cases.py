@@ -521,3 +521,17 @@ def test_worker_concurrency_counts_hours_without_a_start_or_end(spark):
     rows = spark.createDataFrame([event("running", 10, 30), event("success", 14, 30)], schema)
     found = events.worker_concurrency(rows).selectExpr("date_format(hour_start, 'HH')", "max_running").collect()
     assert sorted(map(tuple, found)) == [("10", 1), ("11", 1), ("12", 1), ("13", 1), ("14", 1)]
+
+
+def test_queue_waits_count_attempts_that_began_to_run(spark):
+    def event(task, attempt, status, day, second):
+        return ("d", task, "r", -1, attempt, status, dt.datetime(2025, 11, day, 0, 0, second, tzinfo=dt.timezone.utc))
+
+    schema = "dag_id string, task_id string, run_id string, map_index int, try_number int, status string, event_ts timestamp"
+    rows = [
+        event("a", 1, "queued", 3, 0), event("a", 1, "running", 3, 10), event("a", 1, "running", 3, 10),
+        event("a", 2, "queued", 3, 20), event("a", 2, "running", 3, 50),
+        event("a", 3, "queued", 4, 0), event("b", 1, "running", 4, 0),
+    ]
+    found = events.queue_waits(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in found] == [("d", "a", dt.date(2025, 11, 3), 2, 20.0, 30.0)]
