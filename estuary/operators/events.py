@@ -47,6 +47,31 @@ def route_alerts(events: DataFrame, rules: DataFrame, max_broadcast_rows: int =
     return dedupe_events(match_rules(events, rules, max_broadcast_rows))
 
 
+def rule_shape() -> Column:
+    """What a rule names, as one value to join on: its workflow and task, or that it takes any."""
+    return F.struct(
+        F.col("dag_id").isNull().alias("any_dag"),
+        F.coalesce("dag_id", F.lit("")).alias("dag"),
+        F.col("task_id").isNull().alias("any_task"),
+        F.coalesce("task_id", F.lit("")).alias("task"),
+    )
+
+
+def rule_shapes(*any_dag_any_task: tuple[bool, bool]) -> Column:
+    """The shapes under which rules for an event's workflow and task are looked up."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(any_dag).alias("any_dag"),
+                (F.lit("") if any_dag else F.col("dag_id")).alias("dag"),
+                F.lit(any_task).alias("any_task"),
+                (F.lit("") if any_task else F.col("task_id")).alias("task"),
+            )
+            for any_dag, any_task in any_dag_any_task
+        ]
+    )
+
+
 def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Events that some rule selects: same status, and dag_id / task_id NULL (any) or equal.
     Stateless (usable on streams): an event may come out more than once, for its redelivered
@@ -64,30 +89,11 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
         status_only = F.broadcast(status_only)
     by_status = ev.join(status_only, "status", "left_semi")
 
-    shapes = F.array(
-        *[
-            F.struct(
-                F.lit(any_dag).alias("any_dag"),
-                (F.lit("") if any_dag else F.col("dag_id")).alias("k_dag"),
-                F.lit(any_task).alias("any_task"),
-                (F.lit("") if any_task else F.col("task_id")).alias("k_task"),
-            )
-            for any_dag, any_task in ((False, False), (False, True), (True, False))
-        ]
-    )
-    keyed = ev.withColumn("k", F.explode(shapes)).select("*", "k.*").drop("k")
-    rk = rules.where(~any_any).select(
-        F.col("dag_id").isNull().alias("any_dag"),
-        F.coalesce(F.col("dag_id"), F.lit("")).alias("k_dag"),
-        F.col("task_id").isNull().alias("any_task"),
-        F.coalesce(F.col("task_id"), F.lit("")).alias("k_task"),
-        F.col("status"),
-    ).distinct()
+    keyed = ev.select("*", F.explode(rule_shapes((False, False), (False, True), (True, False))).alias("shape"))
+    named = rules.where(~any_any).select(rule_shape().alias("shape"), "status").distinct()
     if fits_broadcast(rules, max_broadcast_rows):
-        rk = F.broadcast(rk)
-    by_shape = keyed.join(rk, ["any_dag", "k_dag", "any_task", "k_task", "status"], "left_semi").select(
-        *ROUTED_COLUMNS
-    )
+        named = F.broadcast(named)
+    by_shape = keyed.join(named, ["shape", "status"], "left_semi").select(*ROUTED_COLUMNS)
     return by_status.select(*ROUTED_COLUMNS).unionByName(by_shape)
 
 
@@ -194,6 +200,39 @@ def alerts_per_day(routed: DataFrame) -> DataFrame:
     )
 
 
+def alert_noise(events: DataFrame, rules: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per rule and UTC day of event_ts: the alerts it raised, and how many recovered: a later try
+    of the same task instance succeeded, and so did the run. An event counts for every rule that
+    it matches. Events are counted by task, status and day before they meet the rules, so the
+    number of rules never multiplies events."""
+    last_success = F.max(F.when(F.col("status") == "success", F.col("try_number"))).over(
+        Window.partitionBy(*INSTANCE_KEYS)
+    )
+    per_run = (
+        dedupe_events(events.select("event_id", *INSTANCE_KEYS, "try_number", "status", "event_ts"))
+        .withColumn("retried_well", last_success > F.col("try_number"))
+        .groupBy("dag_id", "run_id", "task_id", "status", utc_date(F.col("event_ts")).alias("day"))
+        .agg(F.count("*").alias("alerts"), F.count_if("retried_well").alias("recovered"))
+    )
+    succeeded = runs.where(F.col("state") == "success").select("dag_id", "run_id", "state").distinct()
+    per_task = (
+        per_run.join(succeeded, ["dag_id", "run_id"], "left")
+        .groupBy("dag_id", "task_id", "status", "day")
+        .agg(
+            F.sum("alerts").alias("alerts"),
+            F.sum(F.when(F.col("state").isNotNull(), F.col("recovered")).otherwise(0)).alias("recovered"),
+        )
+    )
+    shapes = rule_shapes((False, False), (False, True), (True, False), (True, True))
+    return (
+        per_task.select("status", "day", "alerts", "recovered", F.explode(shapes).alias("shape"))
+        .groupBy("shape", "status", "day")
+        .agg(F.sum("alerts").alias("alerts"), F.sum("recovered").alias("recovered"))
+        .join(rules.select("rule_id", rule_shape().alias("shape"), "status"), ["shape", "status"])
+        .select("rule_id", "day", "alerts", "recovered")
+    )
+
+
 def run_state_mismatches(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Runs whose recorded state disagrees with their instances' final states: 'success' with
     a failed or upstream_failed instance, or 'failed' with none. Runs without events count as
@@ -335,8 +374,9 @@ def worker_concurrency(events: DataFrame) -> DataFrame:
 
 def queue_waits(events: DataFrame) -> DataFrame:
     """Per workflow task and UTC day of queueing: attempts that began to run, and how long they had
-    been queued, from the first 'queued' to the first 'running' event of the attempt. The 95th
-    percentile is exact for days of up to 10,000 attempts and within 0.01 % of the rank beyond."""
+    been queued, from the first 'queued' to the first 'running' event of the attempt. Where clocks
+    disagree a wait can be negative, and is kept. The 95th percentile is exact for days of up to
+    10,000 attempts and within 0.01 % of the rank beyond."""
 
     def first(status: str) -> Column:
         return F.min(F.when(F.col("status") == status, F.col("event_ts")))
@@ -346,7 +386,7 @@ def queue_waits(events: DataFrame) -> DataFrame:
         events.where(F.col("status").isin("queued", "running"))
         .groupBy(*INSTANCE_KEYS, "try_number")
         .agg(first("queued").alias("queued"), first("running").alias("started"))
-        .where(F.col("started") >= F.col("queued"))
+        .where(F.col("started").isNotNull() & F.col("queued").isNotNull())
         .groupBy("dag_id", "task_id", utc_date(F.col("queued")).alias("day"))
         .agg(
             F.count("*").alias("attempts"),

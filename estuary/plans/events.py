@@ -65,6 +65,15 @@ def alert_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.alerts_per_day(route_task_alerts(spark, tables_dir))
 
 
+def alert_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of each rule per UTC day and how many needed nobody, as a retry succeeded."""
+    return ev.alert_noise(
+        _events(spark, tables_dir),
+        read_table(spark, tables_dir, "alert_rules"),
+        read_table(spark, tables_dir, "dag_runs"),
+    )
+
+
 def run_state_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose recorded state disagrees with their task instances' final states."""
     return ev.run_state_mismatches(read_table(spark, tables_dir, "dag_runs"), _events(spark, tables_dir))
@@ -93,7 +102,6 @@ def distinct_task_instances_per_day(spark: SparkSession, tables_dir: str) -> Dat
     return ev.distinct_instances_per_day(_events(spark, tables_dir))
 
 
-
 def retry_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of retried task instances that finally succeed, per workflow task."""
     return ev.recovery_rates(_events(spark, tables_dir))
@@ -218,6 +226,21 @@ SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS ale
 FROM routed GROUP BY ALL
 """
 
+ALERT_NOISE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, dag_id, task_id, run_id, map_index, try_number, status, event_ts
+           FROM task_events)
+SELECT r.rule_id, CAST(e.event_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS alerts,
+       count(*) FILTER (
+         WHERE EXISTS (SELECT 1 FROM e s
+                       WHERE s.dag_id = e.dag_id AND s.task_id = e.task_id AND s.run_id = e.run_id
+                         AND s.map_index = e.map_index AND s.status = 'success' AND s.try_number > e.try_number)
+           AND EXISTS (SELECT 1 FROM dag_runs d
+                       WHERE d.dag_id = e.dag_id AND d.run_id = e.run_id AND d.state = 'success')) AS recovered
+FROM e JOIN alert_rules r ON r.status = e.status
+  AND (r.dag_id IS NULL OR r.dag_id = e.dag_id) AND (r.task_id IS NULL OR r.task_id = e.task_id)
+GROUP BY ALL
+"""
+
 RUN_STATE_MISMATCH_SQL = """
 WITH d AS (SELECT DISTINCT * FROM task_events),
 fin AS (SELECT dag_id, task_id, run_id, map_index,

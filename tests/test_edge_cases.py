@@ -532,6 +532,34 @@ def test_queue_waits_count_attempts_that_began_to_run(spark):
         event("a", 1, "queued", 3, 0), event("a", 1, "running", 3, 10), event("a", 1, "running", 3, 10),
         event("a", 2, "queued", 3, 20), event("a", 2, "running", 3, 50),
         event("a", 3, "queued", 4, 0), event("b", 1, "running", 4, 0),
+        event("c", 1, "queued", 5, 9), event("c", 1, "running", 5, 4),
     ]
     found = events.queue_waits(spark.createDataFrame(rows, schema)).collect()
-    assert [tuple(r) for r in found] == [("d", "a", dt.date(2025, 11, 3), 2, 20.0, 30.0)]
+    assert sorted(tuple(r) for r in found) == [
+        ("d", "a", dt.date(2025, 11, 3), 2, 20.0, 30.0),
+        ("d", "c", dt.date(2025, 11, 5), 1, -5.0, -5.0),
+    ]
+
+
+def test_alerts_recover_when_a_later_try_and_the_run_succeed(spark):
+    def event(event_id, run, attempt, status, day=3):
+        return (event_id, "d", "t", run, -1, attempt, status, ts(2025, 11, day))
+
+    rows = [
+        event(1, "good", 1, "failed"), event(1, "good", 1, "failed"), event(2, "good", 2, "failed", 4),
+        event(3, "good", 3, "success", 4), event(4, "bad", 1, "failed"), event(5, "bad", 2, "success"),
+        event(6, "alone", 1, "failed"), event(7, "good", 4, "failed", 4),
+    ]
+    noise = events.alert_noise(
+        spark.createDataFrame(rows, "event_id long, dag_id string, task_id string, run_id string, map_index int, "
+                                    "try_number int, status string, event_ts timestamp"),
+        spark.createDataFrame([(1, None, None, "failed"), (2, "d", "t", "failed"), (3, "x", None, "failed"),
+                               (4, None, "t", "success")],
+                              "rule_id int, dag_id string, task_id string, status string"),
+        spark.createDataFrame([("d", "good", "success"), ("d", "bad", "failed"), ("d", "alone", "success")],
+                              "dag_id string, run_id string, state string"),
+    )
+    third, fourth = dt.date(2025, 11, 3), dt.date(2025, 11, 4)
+    assert sorted(tuple(r) for r in noise.collect()) == [
+        (1, third, 3, 1), (1, fourth, 2, 1), (2, third, 3, 1), (2, fourth, 2, 1), (4, third, 1, 0), (4, fourth, 1, 0),
+    ]

@@ -23,6 +23,7 @@ CASES = [
     (events.top_failing_tasks, events.TOP_FAILING_SQL, ()),
     (events.late_arriving_events, events.LATE_EVENTS_SQL, ()),
     (events.alert_counts_per_day, events.ALERTS_PER_DAY_SQL, ()),
+    (events.alert_noise, events.ALERT_NOISE_SQL, ()),
     (events.run_state_consistency, events.RUN_STATE_MISMATCH_SQL, ()),
     (events.daily_task_outcomes, events.DAILY_OUTCOMES_SQL, ()),
     (events.zoned_daily_task_outcomes, events.ZONED_DAILY_OUTCOMES_SQL, ()),

@@ -21,6 +21,8 @@ SCHEMAS = [
     (events.worker_concurrency, "hostname string, hour_start timestamp, max_running bigint"),
     (events.curate_task_events, "event_id bigint, dag_id string, task_id string, run_id string, map_index int, try_number int, status string, logical_date timestamp, event_ts timestamp, received_at timestamp, hostname string, duration_s double, log_url string, error string, day date"),
     (events.alert_counts_per_day, "day date, status string, alerts bigint"),
+    (events.alert_noise, "rule_id int, day date, alerts bigint, recovered bigint"),
+    (events.task_queue_wait, "dag_id string, task_id string, day date, attempts bigint, mean_wait_s double, p95_wait_s double"),
     (streams.alert_task_events_stream, "event_id bigint, dag_id string, task_id string, run_id string, status string, logical_date timestamp, message string"),
     (users.api_status_summary, "status_code int, requests bigint, pages bigint, mean_elapsed_ms double"),
     (exports.clean_records_to_csv, "record_id bigint, customer_name string, segment string, country string, amount double, quantity int, unit_price double, discount double, is_active boolean, signup_date date, updated_at timestamp, notes string"),
