@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents, by hashing units of text.
 
 A unit is a line, cut up further where sentences end, so that a passage is found again wherever
-it was pasted. Units are normalised (case, and white space) and hashed. For each digest that
+it was pasted. Units are normalised (case, and white space) and hashed; one of a few words recurs
+by chance, so it is hashed together with as many before it as it takes. For each digest that
 occurs more than once the earliest place is kept, and every other one is cut out of its text.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from estuary.llm.common import broadcast_if_small, col, row_key
 from estuary.sources.tables import read_table
 
 UNIT = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
-MIN_WORDS = 5  # shorter units recur by chance
+MIN_WORDS = 5  # fewer words recur by chance
 
 CUTS_DDL = "array<struct<start:bigint,end:bigint,first_id:{0}>>"
 
@@ -32,13 +34,18 @@ def unit_digests(texts: DataFrame, id_type: str, min_words: int) -> DataFrame:
         for batch in batches:
             row, start, end, digest = [], [], [], []
             for i, text in enumerate(batch.column(2)):
+                units, n_words = deque(), 0
                 for unit in UNIT.finditer(text.as_py() or ""):
-                    words = unit[0].casefold().split()
-                    if len(words) >= min_words:
+                    units.append(unit[0].casefold().split())
+                    n_words += len(units[-1])
+                    while n_words - len(units[0]) >= min_words:
+                        n_words -= len(units.popleft())
+                    if n_words >= min_words:
+                        words = " ".join(word for own in units for word in own)
                         row.append(i)
                         start.append(unit.start())
                         end.append(unit.end())
-                        digest.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
+                        digest.append(hashlib.blake2b(words.encode(), digest_size=16).digest())
             at = pa.array(row, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), batch.column(1).take(at), pa.array(start, pa.int64()),
@@ -55,7 +62,8 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """One row per input row: the id, ``text`` without the units that an earlier place has, and
     ``removed``, the (start, end) of each in the original text, in code points, with the id of
-    the document that keeps it. Places are ranked by id (null first), then by position. Null
+    the document that keeps it. A unit of under ``min_words`` words goes if those before it are
+    repeated with it. Places are ranked by id (null first), then by position. Null
     texts stay null. Rows with the same id and text count as one document, treated alike."""
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(row_key(id_col, text_col).alias("key"), col(text_col).cast("string").alias("text"))
