@@ -1,7 +1,7 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup sketches.
 
-A text's paragraphs are hashed, and every digest is entered in three cells of a small table. A
-cell keeps how many digests it has and the exclusive or of them and of their checksums. Tables
+A text's paragraphs are cut where sentences end, so that an edit leaves most of a long one as it
+was, and hashed. Every digest is entered in three cells of a small table. A cell keeps how many digests it has and the exclusive or of them and of their checksums. Tables
 subtract cell by cell; what two texts share cancels out. A cell left with a single digest gives
 it away, taking that one out of its other cells uncovers more, and so on until the table is
 empty and all digests that only one text has are known.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from estuary.llm.common import broadcast_if_small, col, let, row_key
 from estuary.sources.tables import read_table
 
+PART_END = r"\n|(?<=[.!?])\s+"
 TABLES = 3
 TABLE_CELLS = 12
 ROUNDS = 10  # of uncovering; what takes longer is retried with more cells
@@ -28,9 +29,9 @@ RETRY_PARTS = 8
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's lines that aren't empty."""
-    lines = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
-    return F.array_distinct(F.transform(lines, lambda p: F.xxhash64(p)))
+    """The distinct digests of a text's paragraphs, cut where sentences end."""
+    parts = F.array_remove(F.split(F.coalesce(text, F.lit("")), PART_END), "")
+    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
 def _entry(digest: Column, count: Column) -> Column:
