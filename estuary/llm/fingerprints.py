@@ -1,7 +1,7 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup sketches.
 
-A text's paragraphs are cut where sentences end, so that an edit leaves most of a long one as it
-was, and hashed. Every digest is entered in three cells of a small table. A cell keeps how many digests it has and the exclusive or of them and of their checksums. Tables
+A text's paragraphs are hashed, long ones in pieces that end where a sentence does, so that an edit
+leaves most of them as they were. Every digest is entered in three cells of a small table. A cell keeps how many digests it has and the exclusive or of them and of their checksums. Tables
 subtract cell by cell; what two texts share cancels out. A cell left with a single digest gives
 it away, taking that one out of its other cells uncovers more, and so on until the table is
 empty and all digests that only one text has are known.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from estuary.llm.common import broadcast_if_small, col, let, row_key
 from estuary.sources.tables import read_table
 
-PART_END = r"\n|(?<=[.!?])\s+"
+# A paragraph, or a piece of it: a hundred characters, and on to the end of the sentence.
+PARAGRAPH = r"[^\n]{100,}?[.!?](?=\s)|[^\n]+"
 TABLES = 3
 TABLE_CELLS = 12
 ROUNDS = 10  # of uncovering; what takes longer is retried with more cells
@@ -29,18 +30,18 @@ RETRY_PARTS = 8
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs, cut where sentences end."""
-    parts = F.array_remove(F.split(F.coalesce(text, F.lit("")), PART_END), "")
+    """The distinct digests of a text's paragraphs, long ones in pieces."""
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
 def _entry(digest: Column, count: Column) -> Column:
-    """A digest with the three cells that it belongs in, one in each table."""
+    """A digest with the number of its cell in each table."""
     cells = [
-        (F.pmod(F.shiftrightunsigned(digest, 21 * t), F.lit(TABLE_CELLS)) + t * TABLE_CELLS).cast("int")
+        F.pmod(F.shiftrightunsigned(digest, 21 * t), F.lit(TABLE_CELLS)).cast("int").alias(f"cell_{t}")
         for t in range(TABLES)
     ]
-    return F.struct(digest.alias("digest"), count.alias("count"), F.array(*cells).alias("cells"))
+    return F.struct(digest.alias("digest"), count.alias("count"), *cells)
 
 
 def _cell(entries: Column) -> Column:
@@ -60,10 +61,13 @@ def _minus(a: Column, b: Column) -> Column:
 
 
 def _cells(entries: Column) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(TABLES * TABLE_CELLS - 1)),
-        lambda i: let(F.filter(entries, lambda e: F.array_contains(e["cells"], i)), _cell),
-    )
+    def of_table(t: int) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(TABLE_CELLS - 1)),
+            lambda i: let(F.filter(entries, lambda e: e[f"cell_{t}"] == i), _cell),
+        )
+
+    return F.concat(*[of_table(t) for t in range(TABLES)])
 
 
 def sketch(digests: Column) -> Column:
