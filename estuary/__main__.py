@@ -12,6 +12,7 @@ of the result (jobs that write files have done their writes first). ``python -m
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable
 
@@ -53,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job or missing tables folder; jobs: {', '.join(sorted(available))}")
+    # Jobs log their previews, row counts and profiles.
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("estuary").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"estuary-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
     if args.explain:

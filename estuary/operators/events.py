@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estuary.functions.text import strip_ws
 from estuary.functions.time import KOLKATA, as_utc, format_utc, local_wall_clock, seconds_between, utc_date
 from estuary.runtime import BROADCAST_MAX_ROWS, fits_broadcast
 
@@ -394,3 +395,105 @@ def queue_waits(events: DataFrame) -> DataFrame:
             F.percentile_approx(wait, 0.95).alias("p95_wait_s"),
         )
     )
+
+
+def failure_reason(error: Column) -> Column:
+    """The last line of an error text that isn't blank, which names the exception; NULL if none."""
+    return F.nullif(strip_ws(F.substring_index(strip_ws(error), "\n", -1)), F.lit(""))
+
+
+def failure_causes(events: DataFrame) -> DataFrame:
+    """Failed and retried attempts by cause, the reason with its numbers replaced by '#', so that
+    ids and line numbers don't split a cause. Counted per task first, so a cause that holds most
+    failures is added up on every task before its few rows meet."""
+    failed = dedupe_events(
+        events.where(F.col("status").isin("failed", "up_for_retry")).select(
+            "event_id", "dag_id", "task_id", "status", "event_ts",
+            F.regexp_replace(failure_reason(F.col("error")), "[0-9]+", "#").alias("cause"),
+        )
+    )
+    per_task = failed.groupBy("cause", "dag_id", "task_id").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("status") == "failed").alias("final_failures"),
+        F.min("event_ts").alias("first_seen"),
+        F.max("event_ts").alias("last_seen"),
+    )
+    return per_task.groupBy("cause").agg(
+        F.sum("events").alias("events"),
+        F.sum("final_failures").alias("final_failures"),
+        F.count("*").alias("tasks"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def failed_run_causes(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per failed run: its earliest 'failed' event (task, time and reason), and how many of its task
+    instances ended failed or blocked by others. A run without such an event has NULLs there."""
+    failed = runs.where(F.col("state") == "failed").select("dag_id", "run_id").distinct()
+    failure = F.struct(
+        "event_ts", "event_id", "task_id", "map_index", failure_reason(F.col("error")).alias("reason")
+    )
+    per_instance = (
+        events.join(failed, ["dag_id", "run_id"], "left_semi")
+        .groupBy(*INSTANCE_KEYS)
+        .agg(
+            latest_event("status").status.alias("final_status"),
+            F.min(F.when(F.col("status") == "failed", failure)).alias("failure"),
+        )
+    )
+    per_run = per_instance.groupBy("dag_id", "run_id").agg(
+        F.min("failure").alias("root"),
+        F.count_if(F.col("final_status") == "failed").alias("failed_instances"),
+        F.count_if(F.col("final_status") == "upstream_failed").alias("blocked_instances"),
+    )
+    return failed.join(per_run, ["dag_id", "run_id"], "left").select(
+        "dag_id", "run_id", "root.task_id", "root.map_index", F.col("root.event_ts").alias("failed_at"), "root.reason",
+        F.coalesce("failed_instances", F.lit(0)).alias("failed_instances"),
+        F.coalesce("blocked_instances", F.lit(0)).alias("blocked_instances"),
+    )
+
+
+def attempt_times(events: DataFrame) -> DataFrame:
+    """What some events say of each attempt: its earliest queued and running times, and its latest
+    terminal event as ``last``."""
+
+    def first(status: str) -> Column:
+        return F.min(F.when(F.col("status") == status, F.col("event_ts")))
+
+    ended = F.struct("event_ts", "event_id", "status", "hostname", "duration_s")
+    return (
+        events.where(F.col("status").isin("queued", "running", *TERMINAL_ATTEMPT))
+        .groupBy(*INSTANCE_KEYS, "try_number")
+        .agg(
+            first("queued").alias("queued_at"),
+            first("running").alias("started_at"),
+            F.max(F.when(F.col("status").isin(TERMINAL_ATTEMPT), ended)).alias("last"),
+        )
+    )
+
+
+def merge_attempt_times(parts: DataFrame) -> DataFrame:
+    """One row per attempt from several :func:`attempt_times`, however the events were split."""
+    merged = parts.groupBy(*INSTANCE_KEYS, "try_number").agg(
+        F.min("queued_at").alias("queued_at"), F.min("started_at").alias("started_at"), F.max("last").alias("last")
+    )
+    return merged.select(
+        *INSTANCE_KEYS, "try_number", "queued_at", "started_at", F.col("last.event_ts").alias("ended_at"),
+        F.col("last.status").alias("outcome"), "last.hostname", "last.duration_s",
+    )
+
+
+def incidents(alerts: DataFrame, gap_s: int = 7200) -> DataFrame:
+    """Alerts (one row per event) of each workflow grouped into incidents: an alert belongs to the one
+    before it if at most ``gap_s`` seconds lie between them."""
+    return (
+        alerts.groupBy("dag_id", F.session_window("event_ts", f"{gap_s} seconds"))
+        .agg(
+            F.min("event_ts").alias("started_at"),
+            F.max("event_ts").alias("last_alert_at"),
+            F.count("*").alias("alerts"),
+            F.size(F.collect_set("task_id")).cast("bigint").alias("tasks"),
+        )
+        .drop("session_window")
+    )

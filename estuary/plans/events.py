@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estuary.functions.text import WHITESPACE_SQL
 from estuary.functions.time import utc_date
 from estuary.operators import events as ev
 from estuary.operators import windows as win
@@ -148,6 +149,35 @@ def worker_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.worker_concurrency(_events(spark, tables_dir))
 
 
+def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of failed and retried attempts by cause, to see which fix would prevent the most."""
+    return ev.failure_causes(_events(spark, tables_dir))
+
+
+def explain_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every failed run, which task failed first and why, and how much of the run that blocked."""
+    return ev.failed_run_causes(read_table(spark, tables_dir, "dag_runs"), _events(spark, tables_dir))
+
+
+def load_task_attempts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The history of task attempts (queued, started, ended, outcome), loaded from the event feed one
+    month of delivery at a time.
+
+    Each load is reduced to a row per attempt and written to its own folder of the table, which a
+    repeated load replaces; reading merges what the loads say of an attempt. So late events complete
+    or correct it, and the result doesn't depend on how the feed was split."""
+    out_dir = out_dir or job_dir(spark, "load_task_attempts")
+    events = _events(spark, tables_dir).withColumn("month", F.trunc(utc_date(F.col("received_at")), "month"))
+    months = [r["month"] for r in events.select("month").distinct().collect()]
+    parts = ev.attempt_times(events)
+    for month in months:
+        load = ev.attempt_times(events.where(F.col("month").eqNullSafe(F.lit(month))))
+        load.write.mode("overwrite").parquet(f"{out_dir}/load={month}")
+    if not months:
+        return ev.merge_attempt_times(parts)
+    return ev.merge_attempt_times(spark.read.schema(parts.schema).parquet(out_dir))
+
+
 # Reference SQL (DuckDB) stating what each job above returns; tests compare the jobs with it.
 
 
@@ -341,3 +371,58 @@ SELECT host AS hostname,
        max(greatest(lvl, lvl - dlt)) AS max_running
 FROM l GROUP BY ALL
 """
+
+_REASON_SQL = (
+    f"[trim(x, {WHITESPACE_SQL}) FOR x IN string_split(error, chr(10)) IF trim(x, {WHITESPACE_SQL}) <> ''][-1]"
+)
+
+FAILURE_CAUSES_SQL = f"""
+WITH d AS (SELECT DISTINCT event_id, dag_id, task_id, status, event_ts, error FROM task_events
+           WHERE status IN ('failed', 'up_for_retry'))
+SELECT regexp_replace({_REASON_SQL}, '[0-9]+', '#', 'g') AS cause, count(*) AS events,
+       count(*) FILTER (WHERE status = 'failed') AS final_failures,
+       count(DISTINCT (dag_id, task_id)) AS tasks, min(event_ts) AS first_seen, max(event_ts) AS last_seen
+FROM d GROUP BY 1
+"""
+
+FAILED_RUN_CAUSES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM task_events),
+f AS (SELECT DISTINCT dag_id, run_id FROM dag_runs WHERE state = 'failed'),
+root AS (SELECT *, row_number() OVER (PARTITION BY dag_id, run_id ORDER BY event_ts, event_id) AS rn
+         FROM d WHERE status = 'failed'),
+fin AS (SELECT dag_id, run_id, task_id, map_index,
+               first(status ORDER BY event_ts DESC, event_id DESC) AS final_status
+        FROM d GROUP BY dag_id, run_id, task_id, map_index),
+n AS (SELECT dag_id, run_id, count(*) FILTER (WHERE final_status = 'failed') AS failed,
+             count(*) FILTER (WHERE final_status = 'upstream_failed') AS blocked
+      FROM fin GROUP BY dag_id, run_id)
+SELECT f.dag_id, f.run_id, root.task_id, root.map_index, root.event_ts AS failed_at, {_REASON_SQL} AS reason,
+       coalesce(n.failed, 0) AS failed_instances, coalesce(n.blocked, 0) AS blocked_instances
+FROM f LEFT JOIN root ON root.dag_id = f.dag_id AND root.run_id = f.run_id AND root.rn = 1
+LEFT JOIN n ON n.dag_id = f.dag_id AND n.run_id = f.run_id
+"""
+
+TASK_ATTEMPTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM task_events
+           WHERE status IN ('queued', 'running', 'success', 'failed', 'up_for_retry')),
+r AS (SELECT *, row_number() OVER (PARTITION BY dag_id, task_id, run_id, map_index, try_number
+                                   ORDER BY status IN ('queued', 'running'), event_ts DESC, event_id DESC) = 1
+                AND status NOT IN ('queued', 'running') AS is_end FROM d)
+SELECT dag_id, task_id, run_id, map_index, try_number,
+       min(event_ts) FILTER (WHERE status = 'queued') AS queued_at,
+       min(event_ts) FILTER (WHERE status = 'running') AS started_at,
+       max(event_ts) FILTER (WHERE is_end) AS ended_at, max(status) FILTER (WHERE is_end) AS outcome,
+       max(hostname) FILTER (WHERE is_end) AS hostname, max(duration_s) FILTER (WHERE is_end) AS duration_s
+FROM r GROUP BY dag_id, task_id, run_id, map_index, try_number
+"""
+
+INCIDENTS_SQL = f"""
+WITH a AS (SELECT * FROM ({ROUTED_ALERTS_SQL}) WHERE status <> 'success'),
+b AS (SELECT *, coalesce(epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > 7200000000, true) AS begins
+      FROM a WINDOW w AS (PARTITION BY dag_id ORDER BY event_ts, event_id)),
+c AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY dag_id ORDER BY event_ts, event_id) AS incident
+      FROM b)
+SELECT dag_id, min(event_ts) AS started_at, max(event_ts) AS last_alert_at, count(*) AS alerts,
+       count(DISTINCT task_id) AS tasks
+FROM c GROUP BY dag_id, incident
+"""

@@ -19,6 +19,7 @@ from estuary.operators import users
 from estuary.plans.events import (
     ALERT_MESSAGES_SQL as _ALERT_MESSAGES_SQL,
     DAILY_OUTCOMES_SQL as DAILY_OUTCOMES_STREAM_SQL,
+    INCIDENTS_SQL as INCIDENTS_STREAM_SQL,
     ROUTED_ALERTS_SQL as _ROUTED_ALERTS_SQL,
     ZONED_DAILY_OUTCOMES_SQL as ZONED_OUTCOMES_STREAM_SQL,
 )
@@ -51,6 +52,7 @@ USER_RECORDS_SCHEMA = (
     "response_id bigint, position int, country string, email string, first_name string, "
     "gender string, last_name string"
 )
+FAILURE_ALERTS_SCHEMA = "event_id bigint, dag_id string, task_id string, event_ts timestamp"
 ALERTS_SCHEMA = (
     "event_id bigint, dag_id string, task_id string, run_id string, status string, "
     "logical_date timestamp, message string"
@@ -272,6 +274,32 @@ def alert_task_events_stream(
     return alert_stream(events, rules, state_dir, url=url, timeout=timeout)
 
 
+def alert_incidents_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    gap_s: int = 7200,
+    state_dir: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Failure alerts of each workflow grouped into incidents, so that an outage is one entry.
+
+    Each batch records its alerts by event id. The incidents are then drawn up from all of them, as a
+    late alert may extend one or join two, and written as ``state_dir/incidents``, which each run
+    replaces."""
+    state_dir = state_dir or job_dir(spark, "alert_incidents_stream")
+    rules = read_table(spark, tables_dir, "alert_rules").where(F.col("status") != "success")
+    table = KeyedTable(f"{state_dir}/alerts", ["event_id"], [], FAILURE_ALERTS_SCHEMA, snapshot_every=SNAPSHOT_EVERY)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        alerts = ev.route_alerts(batch, rules)
+        table.write_batch(alerts.select("event_id", "dag_id", "task_id", "event_ts"), batch_id)
+
+    run_available(_events(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(record),
+                  f"{state_dir}/checkpoint")
+    ev.incidents(table.read(spark), gap_s).write.mode("overwrite").parquet(f"{state_dir}/incidents")
+    return spark.read.parquet(f"{state_dir}/incidents")
+
+
 def receipts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The last delivery receipt of each alert sent by :func:`alert_task_events_stream`."""
     return receipts_per_message(spark.read.schema(RECEIPT_SCHEMA).parquet(f"{state_dir}/receipts"))

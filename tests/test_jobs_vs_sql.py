@@ -34,6 +34,9 @@ CASES = [
     (events.stuck_task_instances, events.STUCK_INSTANCES_SQL, ()),
     (events.curate_task_events, events.CURATED_EVENTS_SQL, ()),
     (events.worker_concurrency, events.WORKER_CONCURRENCY_SQL, ()),
+    (events.failure_causes, events.FAILURE_CAUSES_SQL, ()),
+    (events.explain_failed_runs, events.FAILED_RUN_CAUSES_SQL, ()),
+    (events.load_task_attempts, events.TASK_ATTEMPTS_SQL, ()),
     (runs.run_sla_misses, runs.SLA_MISSES_SQL, ()),
     (runs.daily_run_states, runs.RUNS_PER_DAY_SQL, ()),
     (runs.run_duration_stats, runs.DURATION_STATS_SQL, ()),
@@ -81,6 +84,7 @@ CASES = [
     (streams.relay_messages_stream, streams.RELAY_STREAM_SQL, ()),
     (streams.ingest_user_api_stream, streams.INGESTED_RECORDS_SQL, ()),
     (streams.alert_task_events_stream, streams.STREAMED_ALERTS_SQL, ()),
+    (streams.alert_incidents_stream, streams.INCIDENTS_STREAM_SQL, ()),
 ]
 
 DATASETS = ["sf0.01", "odd", "odd-in-parts"]

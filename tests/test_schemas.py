@@ -18,6 +18,10 @@ from estuary.streaming import jobs as streams
 from .conftest import data_root
 
 SCHEMAS = [
+    (events.failure_causes, "cause string, events bigint, final_failures bigint, tasks bigint, first_seen timestamp, last_seen timestamp"),
+    (events.explain_failed_runs, "dag_id string, run_id string, task_id string, map_index int, failed_at timestamp, reason string, failed_instances bigint, blocked_instances bigint"),
+    (events.load_task_attempts, "dag_id string, task_id string, run_id string, map_index int, try_number int, queued_at timestamp, started_at timestamp, ended_at timestamp, outcome string, hostname string, duration_s double"),
+    (streams.alert_incidents_stream, "dag_id string, started_at timestamp, last_alert_at timestamp, alerts bigint, tasks bigint"),
     (events.worker_concurrency, "hostname string, hour_start timestamp, max_running bigint"),
     (events.curate_task_events, "event_id bigint, dag_id string, task_id string, run_id string, map_index int, try_number int, status string, logical_date timestamp, event_ts timestamp, received_at timestamp, hostname string, duration_s double, log_url string, error string, day date"),
     (events.alert_counts_per_day, "day date, status string, alerts bigint"),

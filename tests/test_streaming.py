@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from estuary import transport
+from estuary.operators.events import incidents
 from estuary.plans import events, relay
 from estuary.sinks.webhook import deliver, receipts_per_message
 from estuary.streaming import jobs as streams
@@ -188,3 +189,14 @@ def test_keyed_table_reads_finished_folders_and_stays_bounded(spark, tmp_path):
     assert sorted(map(tuple, table.read(spark).collect())) == [(0, 28), (1, 29)]
     assert len(os.listdir(path)) <= 12
     assert len(os.listdir(f"{path}__snapshots")) <= 4
+
+
+def test_alerts_up_to_the_gap_apart_are_one_incident(spark):
+    """Alerts made up for the test, at seconds 0, 7200 and just over 7200 after that."""
+    times = [0, 7_200_000_000, 14_400_000_001]
+    rows = [(i, "daily", f"task_{i % 2}", t) for i, t in enumerate(times)] + [(9, "hourly", None, 0)]
+    alerts = spark.createDataFrame(rows, "event_id long, dag_id string, task_id string, at long").selectExpr(
+        "event_id", "dag_id", "task_id", "timestamp_micros(at) AS event_ts"
+    )
+    found = incidents(alerts).selectExpr("dag_id", "unix_micros(started_at)", "alerts", "tasks").collect()
+    assert sorted(map(tuple, found)) == [("daily", 0, 2, 2), ("daily", times[2], 1, 1), ("hourly", 0, 1, 0)]
