@@ -22,7 +22,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier line repeats, exactly or but for a word. Copies of a document
+    """Drop lines that an earlier line repeats, exactly or but for a word in ten. Copies of a document
     end up empty here; the next step leaves one empty document of them all."""
     return lines.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 

@@ -1,13 +1,19 @@
-"""Removal of lines that repeat, exactly or but for one word, across all documents.
+"""Removal of lines that repeat, exactly or but for one word in ten, across all documents.
 
-Two lines are near if one word inserted, deleted or replaced turns one into the other. Such
-lines have a common deletion variant: leave out the right word of each, and the same words
-remain. So each line is entered under the hash of every variant with one word left out, and
-under its own; lines that meet under a hash are compared word by word, and the earliest stays.
+Two lines are near if inserting, deleting or replacing words turns one into the other, one word
+for every ten of the longer line at most.
 
-Few lines have a near one, and most needn't enter all variants: an edit touches one half of a
-line only, so the other half is found at the start or end of the other line too. Lines that
-share neither half with a different line are passed over.
+Where that is one word, both have a common deletion variant: leave out the right word of each,
+and the same words remain. So each line is entered under the hash of every variant with one word
+left out, and under its own; lines that meet under a hash are compared word by word. Few lines
+have a near one, and most needn't enter all variants: an edit touches one half of a line only, so
+the other half is found at the start or end of the other line too. Lines that share neither half
+with a different line are passed over.
+
+Longer lines may differ in more places, but these leave at least six words in a row as they were.
+Each line is entered under some of its runs of four words: of any three that follow each other,
+the one with the lowest hash. Six equal words hold three such runs, so two near lines have chosen
+the same one there. Pairs with enough runs in common are compared by their edit distance.
 
 All of it is DataFrame expressions; lines are hashed where they are read and only hashes move.
 """
@@ -20,8 +26,11 @@ from pyspark.sql import functions as F
 from estuary.llm.common import broadcast_if_small, col, let, row_key
 from estuary.sources.tables import read_table
 
-# Shorter lines are removed only when equal: a word in nine or less is too much of a change.
-NEAR_MIN_WORDS = 10
+# Lines may differ in one word for so many; shorter ones are removed only when equal.
+WORDS_PER_EDIT = 10
+# Of two lines that may differ in two words or more, the longer one has at least so many.
+LONG_WORDS = 2 * WORDS_PER_EDIT
+RUN_WORDS = 4
 
 
 def trimmed(line: Column) -> Column:
@@ -85,9 +94,48 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= longest - 1
 
 
+def chosen_runs(words: Column) -> Column:
+    """Hashes of the line's runs of four words that are the lowest of three in a row."""
+    runs = F.slice(
+        F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, RUN_WORDS)])),
+        1,
+        F.size(words) - RUN_WORDS + 1,
+    )
+
+    def lowest(all_runs: Column) -> Column:
+        def chosen(run: Column, i: Column) -> Column:
+            before, after = (run <= F.get(all_runs, i - 1)), (run <= F.get(all_runs, i + 1))
+            return F.when(before, after | (run <= F.get(all_runs, i - 2))).otherwise(
+                after & (run <= F.get(all_runs, i + 2))
+            )
+
+        return F.filter(all_runs, chosen)
+
+    return let(runs, lowest)
+
+
+def within_edits(a: Column, b: Column, most: Column) -> Column:
+    """Whether at most ``most`` words inserted, deleted or replaced turn ``a`` into ``b``. Each word
+    is written as one character, its number among the words of both, to compare them as strings."""
+
+    def written(words: Column, known: Column) -> Column:
+        def character(word: Column) -> Column:
+            number = F.pmod(F.array_position(known, word), F.lit(0x100000)) + 0x10000
+            return F.lpad(F.hex(number), 8, "0")
+
+        return F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-32")
+
+    distance = let(
+        F.array_distinct(F.concat(a, b)),
+        lambda known: F.call_function("levenshtein", written(a, known), written(b, known), most),
+    )
+    return distance >= 0
+
+
 def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(place, line, halves) of every line that isn't blank. ``place`` is its document's key and
-    its number, and orders lines from earliest to latest; ``halves`` is null for short lines."""
+    """(place, line, n_words, halves, runs) of every line that isn't blank. ``place`` is its
+    document's key and its number, and orders lines from earliest to latest; ``halves`` is null
+    unless the line may be near to one with a single edit, ``runs`` unless to one with more."""
     lines = docs.select(
         row_key(id_col, text_col).alias("key"),
         F.posexplode(F.split(col(text_col).cast("string"), "\n")).alias("at", "text"),
@@ -98,7 +146,9 @@ def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             hash_words(split_words(F.col("text"))),
             lambda w: F.struct(
                 F.xxhash64(w).alias("line"),
-                F.when(F.size(w) >= NEAR_MIN_WORDS, halves(w)).alias("halves"),
+                F.size(w).alias("n_words"),
+                F.when(F.size(w).between(WORDS_PER_EDIT, LONG_WORDS - 1), halves(w)).alias("halves"),
+                F.when(F.size(w) >= LONG_WORDS - 2, chosen_runs(w)).alias("runs"),
             ),
         ).alias("hashed"),
     ).select("place", "hashed.*")
@@ -114,14 +164,15 @@ def lines_at(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) ->
     return (
         docs.select(row_key(id_col, text_col).alias("key"), col(text_col).cast("string").alias("text"))
         .join(broadcast_if_small(wanted), "key")
-        .dropDuplicates(["key"])
         .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-        .select("w.place", "w.line", split_words(F.col("lines")[F.col("w.at")]).alias("words"))
+        .select("w.place", "w.line", F.col("lines")[F.col("w.at")].alias("text"))
+        .dropDuplicates(["line"])  # of rows with the same id and text
+        .select("place", "line", split_words(F.col("text")).alias("words"))
     )
 
 
-def near_repeats(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(line) of every distinct line that comes after one that it is near to."""
+def sharing_a_half(lines: DataFrame) -> DataFrame:
+    """(line) of the lines of ten to nineteen words that have a half in common with a different one."""
     ends = lines.where(F.col("halves").isNotNull()).select("line", F.explode("halves").alias("half"))
     common = (
         ends.groupBy("half")
@@ -130,10 +181,12 @@ def near_repeats(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: st
         .select("half")
         .checkpoint()
     )
-    candidates = ends.join(broadcast_if_small(common), "half").select("line").distinct()
-    texts = lines_at(docs, first.join(candidates, "line"), id_col, text_col).checkpoint()
+    return ends.join(broadcast_if_small(common), "half").select("line")
 
-    entered = texts.select(
+
+def after_one_edit(texts: DataFrame) -> DataFrame:
+    """(line) of the lines under twenty words that come after one within a single edit."""
+    entered = texts.where(F.size("words") < LONG_WORDS).select(
         "place",
         "line",
         F.explode(let(hash_words(F.col("words")), variants)).alias("v"),
@@ -178,12 +231,75 @@ def near_repeats(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: st
     )
 
 
+def long_pairs(lines: DataFrame) -> DataFrame:
+    """(a, b, most) of the long lines that have enough runs in common to be within ``most`` edits.
+
+    Of the longer line's n words, e edits leave n - e in e + 1 stretches at most, and a stretch of
+    s words has (s - 5) / 3 chosen runs or more."""
+    entered = lines.where(F.col("runs").isNotNull()).select("line", "n_words", F.posexplode("runs").alias("at", "run"))
+    common = (
+        entered.groupBy("run")
+        .agg(F.min("line").alias("low"), F.max("line").alias("high"))
+        .where(F.col("low") != F.col("high"))
+        .select("run")
+        .checkpoint()
+    )
+    shared = (
+        entered.join(broadcast_if_small(common), "run")
+        .groupBy("run", "line", "n_words")
+        .agg(F.size(F.collect_set("at")).alias("times"))
+        # Near lines are of one class, or the longer one is of the next.
+        .withColumn("size_class", F.floor(F.log(1.2, "n_words")).cast("int"))
+        .checkpoint()
+    )
+    a = shared.select("run", "size_class", F.struct("n_words", "line").alias("a"), F.col("times").alias("times_a"))
+    b = shared.select(
+        "run",
+        F.explode(F.array(F.col("size_class"), F.col("size_class") - 1)).alias("size_class"),
+        F.struct("n_words", "line").alias("b"),
+        F.col("times").alias("times_b"),
+    )
+    n = F.col("b.n_words")
+    most = F.floor(n / WORDS_PER_EDIT).cast("int")
+    return (
+        a.join(b, ["run", "size_class"])
+        .where((F.col("a") < F.col("b")) & (n - F.col("a.n_words") <= most))
+        .groupBy("a", "b")
+        .agg(F.sum(F.least("times_a", "times_b")).alias("common"))
+        .where(3 * F.col("common") >= n - 6 * most - 5)
+        .select(F.col("a.line").alias("a"), F.col("b.line").alias("b"), most.alias("most"))
+    )
+
+
+def after_several_edits(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(line) of the later one of each of the ``pairs`` that are near."""
+
+    def side(name: str) -> DataFrame:
+        return texts.select(F.col("line").alias(name), F.struct("place", "words").alias(f"of_{name}"))
+
+    return (
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
+        .where(within_edits(F.col("of_a.words"), F.col("of_b.words"), F.col("most")))
+        .select(F.when(F.col("of_a.place") < F.col("of_b.place"), F.col("b")).otherwise(F.col("a")).alias("line"))
+        .distinct()
+    )
+
+
+def near_repeats(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(line) of every distinct line that comes after one that it is near to."""
+    pairs = long_pairs(lines).checkpoint()
+    candidates = sharing_a_half(lines).union(pairs.select(F.explode(F.array("a", "b")))).distinct()
+    texts = lines_at(docs, first.join(candidates, "line"), id_col, text_col).checkpoint()
+    return after_one_edit(texts).union(after_several_edits(texts, pairs))
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, the texts without lines that an earlier line repeats.
 
     Lines are ranked by document id (null first), then by their number. A line goes if it has
-    the words of an earlier line, white space aside, or if both have at least ten words and are
-    within one word of each other. Blank lines stay, but a text that has lost every other line
+    the words of an earlier line, white space aside, or if it differs from one by no more than one
+    word for every ten of the longer of both; lines under ten words go only if equal. Blank lines stay, but a text that has lost every other line
     becomes empty. Null texts stay null. Rows with the same id and text count as one document
     and are treated alike."""
     lines = hashed_lines(docs, id_col, text_col).checkpoint()
