@@ -27,6 +27,7 @@ TABLES = 3
 TABLE_CELLS = 12
 ROUNDS = 10  # of uncovering; what takes longer is retried with more cells
 RETRY_PARTS = 8
+DIFFERENCES_DDL = "array<struct<digest:bigint,side:int>>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -75,8 +76,9 @@ def sketch(digests: Column) -> Column:
     return let(F.transform(digests, lambda d: _entry(d, F.lit(1))), _cells)
 
 
-def count_differences(a: Column, b: Column) -> Column:
-    """How many digests only one of two sketches has; null if they are too many to tell."""
+def differences(a: Column, b: Column) -> Column:
+    """The digests that only one of two sketches has, as (digest, side) with side 1 for ``a`` and -1
+    for ``b``; null if they are too many to tell."""
 
     def uncover(state: Column, _: Column) -> Column:
         lone = F.filter(
@@ -88,12 +90,15 @@ def count_differences(a: Column, b: Column) -> Column:
             lambda k: F.when(F.size(k) == 0, state).otherwise(
                 F.struct(
                     F.zip_with(state["cells"], _cells(k), _minus).alias("cells"),
-                    (state["found"] + F.size(k)).alias("found"),
+                    F.concat(
+                        state["found"],
+                        F.transform(k, lambda e: F.struct(e["digest"].alias("digest"), e["count"].alias("side"))),
+                    ).alias("found"),
                 )
             ),
         )
 
-    start = F.struct(F.zip_with(a, b, _minus).alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(F.zip_with(a, b, _minus).alias("cells"), F.array().cast(DIFFERENCES_DDL).alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, uncover)
     return let(
         end,
@@ -125,18 +130,19 @@ def _of_part(digests: str, level: int) -> Column:
 
 
 def retry_larger(pairs: DataFrame) -> DataFrame:
-    """(key, differing) of (key, a, b) digest arrays that one table couldn't tell apart. Each
-    round deals what is left of them out to eight times as many tables."""
+    """(key, differing) of (key, a, b) digest arrays that one table couldn't tell apart, with their
+    :func:`differences`. Each round deals what is left of them out to eight times as many tables."""
     done, level = [], 0
     while True:
         dealt = pairs.select(
             "key", "a", "b", F.explode(F.sequence(F.lit(0), F.lit(RETRY_PARTS - 1))).alias("part")
         ).select("key", *[_of_part(side, level).alias(side) for side in ("a", "b")])
-        tried = dealt.withColumn("differing", count_differences(sketch(F.col("a")), sketch(F.col("b")))).checkpoint()
+        tried = dealt.withColumn("differing", differences(sketch(F.col("a")), sketch(F.col("b")))).checkpoint()
         done.append(tried.where("differing is not null").select("key", "differing"))
         pairs, level = tried.where("differing is null").select("key", "a", "b"), level + 1
         if pairs.isEmpty():
-            return reduce(DataFrame.unionByName, done).groupBy("key").agg(F.sum("differing").alias("differing"))
+            found = reduce(DataFrame.unionByName, done).groupBy("key")
+            return found.agg(F.flatten(F.collect_list("differing")).alias("differing"))
 
 
 def successors(docs: DataFrame, id_col: str) -> DataFrame:
@@ -224,7 +230,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             lambda s: F.struct(
                 sketch_text(s[0]).alias("fingerprint"),
                 sketch_text(s[1]).alias("edited_fingerprint"),
-                F.array(count_differences(s[0], s[1]), count_differences(s[0], s[2])).alias("differing"),
+                F.array(*[F.array_size(differences(s[0], s[i])) for i in (1, 2)]).alias("differing"),
             ),
         ).alias("s"),
     ).select("key", "n_chars", "edited_sha256", "digests", "s.*").checkpoint()
@@ -240,7 +246,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).dropDuplicates(["key"])
     )
     by_document = larger.groupBy("key.key").agg(
-        *[F.max(F.when(F.col("key.against") == i, F.col("differing"))).alias(f"larger_{i}") for i in (0, 1)]
+        *[F.max(F.when(F.col("key.against") == i, F.array_size("differing"))).alias(f"larger_{i}") for i in (0, 1)]
     )
 
     def near(i: int) -> Column:
