@@ -1,7 +1,6 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup sketches.
 
-A text's paragraphs are hashed, long ones in pieces that end where a sentence does, so that an edit
-leaves most of them as they were. Every digest is entered in three cells of a small table. A cell keeps how many digests it has and the exclusive or of them and of their checksums. Tables
+A text's paragraphs are hashed sentence by sentence, so that an edit leaves most of them as they were. Every digest is entered in three cells of a small table. A cell keeps how many digests it has and the exclusive or of them and of their checksums. Tables
 subtract cell by cell; what two texts share cancels out. A cell left with a single digest gives
 it away, taking that one out of its other cells uncovers more, and so on until the table is
 empty and all digests that only one text has are known.
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 from estuary.llm.common import broadcast_if_small, col, let, row_key
 from estuary.sources.tables import read_table
 
-# A paragraph, or a piece of it: a hundred characters, and on to the end of the sentence.
-PARAGRAPH = r"[^\n]{100,}?[.!?](?=\s)|[^\n]+"
+# A sentence of a paragraph, or what is left of it.
+SENTENCE = r"[^\n]+?[.!?](?=\s)|[^\n]+"
 TABLES = 3
 TABLE_CELLS = 12
 ROUNDS = 10  # of uncovering; what takes longer is retried with more cells
@@ -31,8 +30,8 @@ DIFFERENCES_DDL = "array<struct<digest:bigint,side:int>>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs, long ones in pieces."""
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    """The distinct digests of the sentences in a text's paragraphs."""
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
