@@ -39,20 +39,29 @@ BASE_KINDS = ("assign", "access", "hex")
 
 
 class CharClass(NamedTuple):
-    """Windows of ``width`` characters of ``alphabet`` with at least ``bits`` of entropy."""
+    """Windows of ``width`` characters of ``alphabet`` with at least ``bits`` of entropy and
+    ``digits`` digits, in runs of ``longest`` characters at most if that is given."""
 
     kind: str
     alphabet: str
     width: int
     bits: float
+    digits: int = 0
+    longest: int | None = None
 
 
 # A random string of 24 characters has about 4.2 bits in the mixed alphabet, 4.0 in capitals
-# and digits, and 3.4 in hexadecimal digits; words run together stay under these limits.
+# and digits, and 3.4 in hexadecimal digits; words run together stay under these limits. In small
+# letters they don't, so there digits are asked for. Runs too short for these windows have their own.
 CLASSES = (
     CharClass("entropy_hex", r"[0-9A-Fa-f]", 24, 3.1),
     CharClass("entropy_upper", r"[A-Z0-9]", 24, 3.7),
+    CharClass("entropy_lower", r"[a-z0-9]", 24, 3.7, digits=3),
     CharClass("entropy_mixed", r"[A-Za-z0-9+/_=-]", 24, 4.05),
+    CharClass("entropy_hex", r"[0-9A-Fa-f]", 20, 3.0, longest=23),
+    CharClass("entropy_upper", r"[A-Z0-9]", 20, 3.5, digits=2, longest=23),
+    CharClass("entropy_lower", r"[a-z0-9]", 20, 3.5, digits=3, longest=23),
+    CharClass("entropy_mixed", r"[A-Za-z0-9+/_=-]", 20, 3.85, digits=1, longest=23),
 )
 
 ALLOWED = (
@@ -65,8 +74,9 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 SPANS_DDL = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
-def random_spans(run: str, width: int, bits: float) -> list[tuple[int, int]]:
-    """Spans of ``run`` covered by windows whose character entropy is at least ``bits``."""
+def random_spans(run: str, width: int, bits: float, digits: int = 0) -> list[tuple[int, int]]:
+    """Spans of ``run`` covered by windows whose character entropy is at least ``bits``,
+    and that have at least ``digits`` digits."""
     share = [0.0] + [c * math.log2(c) for c in range(1, width + 2)]
     counts: dict[str, int] = defaultdict(int)
     # Entropy of a window = log2(width) - sum(c * log2(c)) / width over its character counts.
@@ -81,7 +91,7 @@ def random_spans(run: str, width: int, bits: float) -> list[tuple[int, int]]:
             n = counts[out]
             total += share[n - 1] - share[n]
             counts[out] = n - 1
-        if i >= width - 1 and total <= most:
+        if i >= width - 1 and total <= most and (not digits or sum(counts[d] for d in "0123456789") >= digits):
             start = i - width + 1
             if spans and start <= spans[-1][1]:
                 spans[-1] = (spans[-1][0], i + 1)
@@ -102,10 +112,12 @@ def find_spans(text: str, classes: Sequence[CharClass], allowed: re.Pattern) ->
     for candidate in CANDIDATE.finditer(text):
         if allowed.fullmatch(candidate[0]):
             continue
-        for kind, alphabet, width, bits in classes:
+        for kind, alphabet, width, bits, digits, longest in classes:
             for run in re.finditer(f"{alphabet}{{{width},}}", candidate[0]):
+                if longest and len(run[0]) > longest:
+                    continue
                 at = candidate.start() + run.start()
-                for start, end in random_spans(run[0], width, bits):
+                for start, end in random_spans(run[0], width, bits, digits):
                     span = (at + start, at + end)
                     if not any(a < span[1] and span[0] < b for a, b in known):
                         known.append(span)
