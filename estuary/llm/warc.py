@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ BREAK = re.compile(
     r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|pre|blockquote|td|th)\b[^>]*>", re.I
 )
 TAG = re.compile(r"<[^>]*>")
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def page_text(page: str) -> str:
@@ -45,26 +47,75 @@ def block_digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def split_message(message: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, header fields (names in lower case) and body of an HTTP message. What
-    doesn't begin like one is all body."""
+def split_message(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, header fields (names in lower case, repeated ones each) and body of an HTTP
+    message. What doesn't begin like one is all body."""
     head, _, body = message.partition(b"\r\n\r\n")
     if not head.startswith(b"HTTP/"):
-        return "", {}, message
+        return "", [], message
     status, *lines = head.decode("latin-1").split("\r\n")
     fields = (line.partition(":") for line in lines)
-    return status, {name.strip().lower(): value.strip() for name, _, value in fields}, body
+    return status, [(name.strip().lower(), value.strip()) for name, _, value in fields], body
+
+
+def codings(fields: list[tuple[str, str]], name: str) -> list[str]:
+    """The codings that the fields of this name list, the last applied first."""
+    listed = ",".join(value for field, value in fields if field == name).lower().split(",")
+    return [coding.strip() for coding in reversed(listed) if coding.strip()]
+
+
+def join_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece, as far as it was received. Archives may have joined the chunks
+    and kept the header, so a body that doesn't begin with a chunk is returned as it is."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts or size else body
+
+
+def inflate(body: bytes) -> bytes:
+    """A gzip or deflate body unpacked, as far as it is sound; one that is neither as it is."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a gzip or zlib header, and without
+        parts, rest = [], body
+        try:
+            while rest:  # gzip members may follow each other
+                stream = zlib.decompressobj(window)
+                for at in range(0, len(rest), 1024):
+                    parts.append(stream.decompress(rest[at : at + 1024]))
+                    if stream.eof:
+                        break
+                rest = stream.unused_data + rest[at + 1024 :]
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def decode_body(body: bytes, encodings: list[str]) -> bytes:
+    for encoding in encodings:
+        if encoding == "chunked":
+            body = join_chunks(body)
+        elif encoding in ("gzip", "x-gzip", "deflate"):
+            body = inflate(body)
+    return body
 
 
 def derive(source: dict[str, str], message: bytes) -> list[tuple[dict[str, str], bytes]]:
     """The metadata record of a response and, if it is a page or plain text, the conversion."""
     status, fields, body = split_message(message)
-    kind, _, parameters = fields.get("content-type", "").partition(";")
+    body = decode_body(body, codings(fields, "transfer-encoding"))
+    content = decode_body(body, codings(fields, "content-encoding"))
+    kind, _, parameters = dict(fields).get("content-type", "").partition(";")
     charset = re.search(r"charset\s*=\s*[\"']?([\w.:-]+)", parameters)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:  # an unknown charset
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     is_page = kind.strip().lower() in ("text/html", "application/xhtml+xml", "")
     source_id = source.get("WARC-Record-ID", "")
 
@@ -86,7 +137,7 @@ def derive(source: dict[str, str], message: bytes) -> list[tuple[dict[str, str],
     has_text = is_page or kind.strip().lower() == "text/plain"
     described = [
         ("http-status", status),
-        *((f"http-{name}", value) for name, value in fields.items()),
+        *((f"http-{name}", value) for name, value in fields),
         ("source-block-digest", source.get("WARC-Block-Digest") or block_digest(message)),
         ("source-payload-digest", source.get("WARC-Payload-Digest") or block_digest(body)),
     ]
