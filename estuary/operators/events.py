@@ -486,14 +486,29 @@ def merge_attempt_times(parts: DataFrame) -> DataFrame:
 
 def incidents(alerts: DataFrame, gap_s: int = 7200) -> DataFrame:
     """Alerts (one row per event) of each workflow grouped into incidents: an alert belongs to the one
-    before it if at most ``gap_s`` seconds lie between them."""
+    before it if at most ``gap_s`` seconds lie between them.
+
+    A workflow may raise most alerts, so they are not sorted per workflow in one task. Sessions are
+    found within workflow and day; those that go on past midnight are joined from one row each."""
+    sessions = alerts.groupBy(
+        "dag_id", F.date_trunc("day", "event_ts").alias("day"), F.session_window("event_ts", f"{gap_s} seconds")
+    ).agg(
+        F.min("event_ts").alias("started_at"),
+        F.max("event_ts").alias("last_alert_at"),
+        F.count("*").alias("alerts"),
+        F.collect_set("task_id").alias("tasks"),
+    )
+    in_order = Window.partitionBy("dag_id").orderBy("started_at")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("last_alert_at").over(in_order))
     return (
-        alerts.groupBy("dag_id", F.session_window("event_ts", f"{gap_s} seconds"))
+        sessions.withColumn("begins", F.coalesce(pause > gap_s * 1_000_000, F.lit(True)))
+        .withColumn("incident", F.count_if("begins").over(in_order))
+        .groupBy("dag_id", "incident")
         .agg(
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("last_alert_at"),
-            F.count("*").alias("alerts"),
-            F.size(F.collect_set("task_id")).cast("bigint").alias("tasks"),
+            F.min("started_at").alias("started_at"),
+            F.max("last_alert_at").alias("last_alert_at"),
+            F.sum("alerts").alias("alerts"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("tasks")))).cast("bigint").alias("tasks"),
         )
-        .drop("session_window")
+        .drop("incident")
     )

@@ -3,6 +3,7 @@ files and batches, and a restart from the checkpoint neither loses nor repeats r
 
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -200,3 +201,14 @@ def test_alerts_up_to_the_gap_apart_are_one_incident(spark):
     )
     found = incidents(alerts).selectExpr("dag_id", "unix_micros(started_at)", "alerts", "tasks").collect()
     assert sorted(map(tuple, found)) == [("daily", 0, 2, 2), ("daily", times[2], 1, 1), ("hourly", 0, 1, 0)]
+
+
+def test_incidents_go_on_past_midnight_and_are_found_by_day(spark):
+    """Alerts made up for the test, every hour for three days, then one a day later."""
+    hours = [*range(72), 96]
+    alerts = spark.createDataFrame([("daily", f"task_{h % 5}", h * 3600) for h in hours], "dag_id string, task_id string, at long")
+    found = incidents(alerts.selectExpr("dag_id", "task_id", "timestamp_seconds(at) AS event_ts"))
+    rows = found.selectExpr("unix_seconds(started_at)", "unix_seconds(last_alert_at)", "alerts", "tasks").collect()
+    assert sorted(map(tuple, rows)) == [(0, 71 * 3600, 72, 5), (96 * 3600, 96 * 3600, 1, 1)]
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)", found._jdf.queryExecution().executedPlan().toString())
+    assert len(shuffles[-1].split(", ")) == 3  # alerts are dealt out by workflow and day, to so many tasks
