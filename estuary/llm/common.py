@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 # some tens of MB. A larger side is joined by shuffling.
 LOOKUP_MAX_ROWS = 2_000_000
 
+# Text that a task works on at once, in bytes; a longer text is taken on its own.
+PORTION_BYTES = 16 << 20
+
 
 def col(name: str) -> Column:
     """The column of exactly this name, dots and blanks included."""
@@ -32,17 +37,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def packed(df: DataFrame, name: str = "row") -> Column:
-    """All columns as one struct, so that working columns beside it can't clash with them."""
-    return F.struct(*[col(c) for c in df.columns]).alias(name)
-
-
-def unpacked(columns: Sequence[str], name: str = "row", **new: Column) -> list[Column]:
-    """The packed columns again, in their order; ``new`` replaces those of the same name."""
-    return [
-        (new[c] if c in new else F.col(name)[c]).alias(c)
-        for c in columns
-    ]
+def told_apart(df: DataFrame) -> DataFrame:
+    """``df`` with columns that Spark can tell from those of another table made from the same rows,
+    where both are grouped together."""
+    return df.select([col(c).alias(c) for c in df.columns])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
@@ -63,3 +61,18 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, upper, upper.lower())
     )
+
+
+def in_portions(
+    batches: Iterator[pa.RecordBatch], column: str, most: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``most`` bytes in ``column``, however long its values are."""
+    for batch in batches:
+        ends = pc.cumulative_sum(pc.binary_length(batch[column]).cast(pa.int64())).to_pylist()
+        start, taken = 0, 0
+        for i, end in enumerate(ends):
+            if i > start and end - taken > most:
+                yield batch.slice(start, i - start)
+                start, taken = i, ends[i - 1]
+        if start < len(ends):
+            yield batch.slice(start)
