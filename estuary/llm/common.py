@@ -66,9 +66,13 @@ def lower_ascii(text: Column) -> Column:
 def in_portions(
     batches: Iterator[pa.RecordBatch], column: str, most: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``most`` bytes in ``column``, however long its values are."""
+    """The same rows in batches with about ``most`` bytes in ``column``, however long its values are:
+    text, or lists of 64-bit numbers."""
     for batch in batches:
-        ends = pc.cumulative_sum(pc.binary_length(batch[column]).cast(pa.int64())).to_pylist()
+        values = batch[column]
+        listed = pa.types.is_list(values.type)
+        sizes = pc.multiply(pc.list_value_length(values), 8) if listed else pc.binary_length(values)
+        ends = pc.cumulative_sum(sizes.cast(pa.int64())).to_pylist()
         start, taken = 0, 0
         for i, end in enumerate(ends):
             if i > start and end - taken > most:

@@ -28,6 +28,8 @@ from estuary.sources.tables import read_table
 LEAST_COUNT = 100
 LONGEST = 5
 TOP_PHRASES = 2000
+# Text or hashes that a task works on at once: each byte takes some twenty more meanwhile.
+WORKING_BYTES = 4 << 20
 # Bits of the map of frequent phrases: 16 MB.
 BITMAP_BITS = 1 << 27
 # Spark's bitmap functions number 32,768 bits in each map, from one.
@@ -62,7 +64,7 @@ def split_pieces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, word, count) of each portion; a null word has the count of all."""
-    for batch in in_portions(batches, "text"):
+    for batch in in_portions(batches, "text", WORKING_BYTES):
         words, numbers, lengths = split_pieces(batch["text"].to_pylist())
         langs = batch["lang"].dictionary_encode()
         lang = np.repeat(langs.indices.to_numpy(), lengths)[numbers >= 0]
@@ -157,7 +159,7 @@ def read_frequent_words(known):
     """Texts to the first relation: the stretches of frequent words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, "text"):
+        for batch in in_portions(batches, "text", WORKING_BYTES):
             distinct, numbers, lengths = split_pieces(batch["text"].to_pylist())
             hashes = [xxhash.xxh64_intdigest(w, HASH_SEED) for w in distinct.to_pylist()]
             words = np.array([*hashes, BREAK], dtype="uint64").view("int64")[numbers]
@@ -180,7 +182,7 @@ def narrow(known, length: int):
     """A relation without the stretches in which no phrase of this length is frequent."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_portions(batches, "words", WORKING_BYTES):
             words, lang, langs = flat(batch)
             yield keep_frequent(known.value, langs, lang, words, length)
 
@@ -191,7 +193,7 @@ def count_phrases(length: int):
     """(lang, words, count) of each batch, for all phrases of this length in its stretches."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_portions(batches, "words", WORKING_BYTES):
             words, lang, langs = flat(batch)
             at = np.flatnonzero(whole_phrases(words, length))
             marks = phrase_marks(lang_marks(langs)[lang], words, length)[at]
