@@ -12,6 +12,7 @@ from estuary.functions.text import (
 )
 from estuary.operators import contacts as ops
 from estuary.operators.cleaning import drop_duplicate_rows, normalize_text
+from estuary.operators.people import merge_people
 from estuary.sources.csv import CONTACT_COLUMNS
 from estuary.sources.tables import read_table
 
@@ -45,6 +46,11 @@ def contact_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.duplicate_summary(_contacts(spark, tables_dir))
 
 
+def merge_duplicate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One best record per person, whose rows share an email, or name and address, or everything."""
+    return merge_people(_contacts(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 def _in_list(tokens) -> str:
