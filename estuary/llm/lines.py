@@ -13,14 +13,16 @@ with a different line are passed over.
 Longer lines may differ in more places, but these leave at least six words in a row as they were.
 Each line is entered under some of its runs of four words: of any three that follow each other,
 the one with the lowest hash. Six equal words hold three such runs, so two near lines have chosen
-the same one there. Pairs with enough runs in common are compared by their edit distance.
+the same one there; the longer they are, the more of their runs are the same. So a line can leave out
+as many of its runs, bar one, and still meets every near line: it leaves out the most common ones.
+Lines that meet are compared by their edit distance.
 
 All of it is DataFrame expressions; lines are hashed where they are read and only hashes move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estuary.llm.common import broadcast_if_small, col, let, row_key
@@ -132,26 +134,30 @@ def within_edits(a: Column, b: Column, most: Column) -> Column:
     return distance >= 0
 
 
-def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(place, line, n_words, halves, runs) of every line that isn't blank. ``place`` is its
-    document's key and its number, and orders lines from earliest to latest; ``halves`` is null
-    unless the line may be near to one with a single edit, ``runs`` unless to one with more."""
+def distinct_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(line, place, n_words, halves, runs) of every line that isn't blank, once. ``place`` is where
+    it comes first: its document's key and its number, which order lines from earliest to latest.
+    ``halves`` is null unless the line may be near to one with a single edit, ``runs`` unless to one
+    with more."""
     lines = docs.select(
         row_key(id_col, text_col).alias("key"),
         F.posexplode(F.split(col(text_col).cast("string"), "\n")).alias("at", "text"),
     ).where(trimmed(F.col("text")) != "")
-    return lines.select(
-        F.struct("key.id", "key.text", "at").alias("place"),
-        let(
-            hash_words(split_words(F.col("text"))),
-            lambda w: F.struct(
-                F.xxhash64(w).alias("line"),
-                F.size(w).alias("n_words"),
-                F.when(F.size(w).between(WORDS_PER_EDIT, LONG_WORDS - 1), halves(w)).alias("halves"),
-                F.when(F.size(w) >= LONG_WORDS - 2, chosen_runs(w)).alias("runs"),
-            ),
-        ).alias("hashed"),
-    ).select("place", "hashed.*")
+    hashed = let(
+        hash_words(split_words(F.col("text"))),
+        lambda w: F.struct(
+            F.xxhash64(w).alias("line"),
+            F.size(w).alias("n_words"),
+            F.when(F.size(w).between(WORDS_PER_EDIT, LONG_WORDS - 1), halves(w)).alias("halves"),
+            F.when(F.size(w) >= LONG_WORDS - 2, chosen_runs(w)).alias("runs"),
+        ),
+    )
+    return (
+        lines.select(F.struct("key.id", "key.text", "at").alias("place"), hashed.alias("hashed"))
+        .groupBy("hashed.line")
+        .agg(F.min(F.struct("place", "hashed.n_words", "hashed.halves", "hashed.runs")).alias("first"))
+        .select("line", "first.*")
+    )
 
 
 def lines_at(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -171,17 +177,11 @@ def lines_at(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) ->
     )
 
 
-def sharing_a_half(lines: DataFrame) -> DataFrame:
-    """(line) of the lines of ten to nineteen words that have a half in common with a different one."""
-    ends = lines.where(F.col("halves").isNotNull()).select("line", F.explode("halves").alias("half"))
-    common = (
-        ends.groupBy("half")
-        .agg(F.min("line").alias("low"), F.max("line").alias("high"))
-        .where(F.col("low") != F.col("high"))
-        .select("half")
-        .checkpoint()
-    )
-    return ends.join(broadcast_if_small(common), "half").select("line")
+def shared_marks(lines: DataFrame, marks: str) -> DataFrame:
+    """(line, n_words, mark, n) for each of a line's ``marks`` that occurs ``n`` > 1 times in all."""
+    entered = lines.where(F.col(marks).isNotNull()).select("line", "n_words", F.explode(marks).alias("mark"))
+    common = entered.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") > 1).checkpoint()
+    return entered.join(broadcast_if_small(common), "mark")
 
 
 def after_one_edit(texts: DataFrame) -> DataFrame:
@@ -231,67 +231,91 @@ def after_one_edit(texts: DataFrame) -> DataFrame:
     )
 
 
-def long_pairs(lines: DataFrame) -> DataFrame:
-    """(a, b, most) of the long lines that have enough runs in common to be within ``most`` edits.
+def least_common_runs(n: Column) -> Column:
+    """How many chosen runs a line of n words has in common with any near one, at least.
 
-    Of the longer line's n words, e edits leave n - e in e + 1 stretches at most, and a stretch of
-    s words has (s - 5) / 3 chosen runs or more."""
-    entered = lines.where(F.col("runs").isNotNull()).select("line", "n_words", F.posexplode("runs").alias("at", "run"))
-    common = (
-        entered.groupBy("run")
-        .agg(F.min("line").alias("low"), F.max("line").alias("high"))
-        .where(F.col("low") != F.col("high"))
-        .select("run")
-        .checkpoint()
-    )
-    shared = (
-        entered.join(broadcast_if_small(common), "run")
-        .groupBy("run", "line", "n_words")
-        .agg(F.size(F.collect_set("at")).alias("times"))
-        # Near lines are of one class, or the longer one is of the next.
-        .withColumn("size_class", F.floor(F.log(1.2, "n_words")).cast("int"))
-        .checkpoint()
-    )
-    a = shared.select("run", "size_class", F.struct("n_words", "line").alias("a"), F.col("times").alias("times_a"))
-    b = shared.select(
-        "run",
-        F.explode(F.array(F.col("size_class"), F.col("size_class") - 1)).alias("size_class"),
-        F.struct("n_words", "line").alias("b"),
-        F.col("times").alias("times_b"),
-    )
-    n = F.col("b.n_words")
-    most = F.floor(n / WORDS_PER_EDIT).cast("int")
+    Of the longer line's n words, e edits leave n - e in e + 1 stretches at most, and a stretch of s
+    words has (s - 5) / 3 chosen runs or more. The number falls where a further edit is allowed, so
+    a longer line counts if it is near enough to be."""
+
+    def shared(longer: Column) -> Column:
+        edits = F.floor(longer / WORDS_PER_EDIT)
+        return F.greatest(F.lit(1), F.ceil((longer - 6 * edits - 5) / 3))
+
+    longer = WORDS_PER_EDIT * F.ceil(n / WORDS_PER_EDIT)
+    return F.least(shared(n), F.when(longer - n <= longer / WORDS_PER_EDIT, shared(longer)))
+
+
+def rarest_runs(lines: DataFrame) -> DataFrame:
+    """(mark, line, n_words): the runs under which a long line meets every one that may be near.
+
+    In any order of all runs, the first one that two lines have in common is among those that remain
+    of either without its last ones, as many as they have in common less one."""
+    by_line = Window.partitionBy("line")
     return (
-        a.join(b, ["run", "size_class"])
-        .where((F.col("a") < F.col("b")) & (n - F.col("a.n_words") <= most))
-        .groupBy("a", "b")
-        .agg(F.sum(F.least("times_a", "times_b")).alias("common"))
-        .where(3 * F.col("common") >= n - 6 * most - 5)
-        .select(F.col("a.line").alias("a"), F.col("b.line").alias("b"), most.alias("most"))
+        shared_marks(lines, "runs")
+        .withColumn("rarity", F.row_number().over(by_line.orderBy("n", "mark")))
+        .withColumn("n_shared", F.count("*").over(by_line))
+        .where(F.col("rarity") <= F.col("n_shared") - least_common_runs(F.col("n_words")) + 1)
+        .select("mark", "line", "n_words")
+        .distinct()
     )
 
 
-def after_several_edits(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(line) of the later one of each of the ``pairs`` that are near."""
+def near_earlier_ones(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(line) of the ``pairs`` (line, earlier) that are within one edit for ten words."""
+    before = texts.select(F.col("line").alias("earlier"), F.col("words").alias("before"))
+    longest = F.greatest(F.size("words"), F.size("before"))
+    most = F.floor(longest / WORDS_PER_EDIT).cast("int")
+    return (
+        pairs.distinct()
+        .join(texts.select("line", "words"), "line")
+        .join(before, "earlier")
+        .where((F.abs(F.size("words") - F.size("before")) <= most) & within_edits(F.col("words"), F.col("before"), most))
+        .select("line")
+        .distinct()
+    )
 
-    def side(name: str) -> DataFrame:
-        return texts.select(F.col("line").alias(name), F.struct("place", "words").alias(f"of_{name}"))
 
+def pairs_under_runs(later: DataFrame, met: DataFrame) -> DataFrame:
+    """(line, earlier) for every line of ``later`` and those before it that it meets under a run."""
+    # Near lines are of one class of lengths or of two that follow each other.
+    size_class = F.floor(F.log(1.2, "n_words")).cast("int")
+    earlier = met.select(
+        "mark",
+        F.explode(F.array(size_class - 1, size_class, size_class + 1)).alias("size_class"),
+        F.col("line").alias("earlier"),
+        F.col("place").alias("before"),
+        F.col("n_words").alias("n_before"),
+    )
+    most = F.floor(F.greatest("n_words", "n_before") / WORDS_PER_EDIT)
     return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(within_edits(F.col("of_a.words"), F.col("of_b.words"), F.col("most")))
-        .select(F.when(F.col("of_a.place") < F.col("of_b.place"), F.col("b")).otherwise(F.col("a")).alias("line"))
-        .distinct()
+        later.withColumn("size_class", size_class)
+        .join(earlier, ["mark", "size_class"])
+        .where((F.col("before") < F.col("place")) & (F.abs(F.col("n_words") - F.col("n_before")) <= most))
+        .select("line", "earlier")
     )
 
 
-def near_repeats(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def after_several_edits(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """(line) of the long lines that come after one they are near to.
+
+    Each line is first compared with the earliest one under each of its runs. That settles most of
+    the lines that have many near ones; only the others are compared with all that they meet."""
+    met = runs.join(texts.select("line", "place"), "line").checkpoint()
+    heads = met.groupBy("mark").agg(F.min(F.struct("place", "line")).alias("head"))
+    first = met.join(heads, "mark").where(F.col("head.line") != F.col("line"))
+    settled = near_earlier_ones(texts, first.select("line", F.col("head.line").alias("earlier"))).checkpoint()
+    open_lines = met.join(settled, "line", "left_anti")
+    return settled.union(near_earlier_ones(texts, pairs_under_runs(open_lines, met)))
+
+
+def near_repeats(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(line) of every distinct line that comes after one that it is near to."""
-    pairs = long_pairs(lines).checkpoint()
-    candidates = sharing_a_half(lines).union(pairs.select(F.explode(F.array("a", "b")))).distinct()
-    texts = lines_at(docs, first.join(candidates, "line"), id_col, text_col).checkpoint()
-    return after_one_edit(texts).union(after_several_edits(texts, pairs))
+    runs = rarest_runs(lines).checkpoint()
+    candidates = shared_marks(lines, "halves").select("line").union(runs.select("line")).distinct()
+    texts = lines_at(docs, lines.select("line", "place").join(candidates, "line"), id_col, text_col).checkpoint()
+    return after_one_edit(texts).union(after_several_edits(texts, runs))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -299,14 +323,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines are ranked by document id (null first), then by their number. A line goes if it has
     the words of an earlier line, white space aside, or if it differs from one by no more than one
-    word for every ten of the longer of both; lines under ten words go only if equal. Blank lines stay, but a text that has lost every other line
-    becomes empty. Null texts stay null. Rows with the same id and text count as one document
+    word for every ten of the longer of both; lines under ten words go only if equal. Blank lines
+    stay, but a text that has lost every other line becomes empty. Null texts stay null. Rows with the same id and text count as one document
     and are treated alike."""
-    lines = hashed_lines(docs, id_col, text_col).checkpoint()
-    first = lines.groupBy("line").agg(F.min("place").alias("place"))
-    near = near_repeats(docs, lines, first, id_col, text_col)
+    lines = distinct_lines(docs, id_col, text_col).checkpoint()
+    near = near_repeats(docs, lines, id_col, text_col)
     kept = (
-        first.join(near, "line", "left_anti")
+        lines.select("line", "place").join(near, "line", "left_anti")
         .groupBy(F.struct("place.id", "place.text").alias("key"))
         .agg(F.collect_list("place.at").alias("kept"))
     )
