@@ -46,7 +46,7 @@ def profile_aggregates(df: DataFrame) -> tuple[list, list]:
     return aggs, rows
 
 
-def _profile_rows(rows):
+def profile_structs(rows):
     structs = []
     for name, kind, i in rows:
         if kind == "num":
@@ -73,7 +73,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
     of one row is NULL; with no rows n is 0 and the rest NULL."""
     aggs, rows = profile_aggregates(df)
     wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*_profile_rows(rows))))
+    return wide.select(F.inline(F.array(*profile_structs(rows))))
 
 
 def describe_from_metrics(spark, df_schema_source: DataFrame, metrics: dict) -> DataFrame:

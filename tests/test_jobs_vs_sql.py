@@ -7,7 +7,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from estuary.plans import alerts, contacts, events, exports, records, relay, runs, users
+from estuary.plans import alerts, contacts, daily, events, exports, records, relay, runs, users
 from estuary.streaming import jobs as streams
 
 from .conftest import data_root
@@ -52,6 +52,7 @@ CASES = [
     (records.profile_complete_records, records.COMPLETE_PROFILE_SQL, ()),
     (records.column_null_profile, records.NULL_PROFILE_SQL, ()),
     (records.preview_records, records.PREVIEW_SQL, ()),
+    (daily.clean_records_by_day, daily.DAILY_REPORT_SQL, ()),
     (contacts.normalize_contact_text, contacts.TIDY_CONTACTS_SQL, ()),
     (contacts.filter_contacts_county_ci, contacts.COUNTY_CONTACTS_SQL, ()),
     (contacts.dedupe_contact_rows, contacts.DISTINCT_CONTACTS_SQL, ()),
