@@ -25,24 +25,68 @@ from estuary.llm.common import col
 RECORD_DDL = "headers map<string,string>, block binary"
 RECORD_COLUMNS = ["headers", "block"]
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.I | re.S)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-HEAD = re.compile(r"<head\b.*?</head\s*>", re.I | re.S)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
-BREAK = re.compile(
-    r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|pre|blockquote|td|th)\b[^>]*>", re.I
-)
-TAG = re.compile(r"<[^>]*>")
+HIDDEN = {"script", "style", "template", "noscript"}
+BLOCKS = {
+    "p", "div", "br", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section",
+    "nav", "header", "footer", "pre", "blockquote", "td", "th",
+}
+NAME = re.compile(r"(/?)([a-z][a-z0-9]*)\b", re.I)
+HREF = re.compile(r"""\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
+CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in (*HIDDEN, "head", "title")}
+TAG = re.compile(r"<[^<>]*>")
 CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
-def page_text(page: str) -> str:
-    """The visible text of a page, a line for each block of it."""
-    text = BREAK.sub("\n", HEAD.sub("", HIDDEN.sub("", page)))
-    lines = (" ".join(line.split()) for line in html.unescape(TAG.sub("", text)).split("\n"))
+def tidy_text(text: str) -> str:
+    """A line for each that has any text, with single blanks."""
+    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def read_page(page: str) -> tuple[str, list[str], str]:
+    """Title, links and visible text of a page, which has a line for each block.
+
+    The page is read once from left to right, however broken it is. A tag that never ends is text,
+    and so is what follows a comment or script that is never closed."""
+    title, links, text = None, {}, []
+    at, head_end = 0, 0
+    never_closed = set()
+
+    def closing(name: str, after: int) -> re.Match | None:
+        """Where the element ends. What isn't found once can't be found further on."""
+        found = None if name in never_closed else CLOSING[name].search(page, after)
+        if not found:
+            never_closed.add(name)
+        return found
+
+    while (start := page.find("<", at)) >= 0 and (end := page.find(">", start)) >= 0:
+        if start >= head_end:
+            text.append(page[max(at, head_end) : start])
+        at = end + 1
+        if page.startswith("<!--", start) and "--" not in never_closed:
+            close = page.find("-->", start + 4)
+            if close < 0:
+                never_closed.add("--")
+            else:
+                at = close + 3
+            continue
+        if not (named := NAME.match(page, start + 1)):
+            continue
+        opens, name = not named[1], named[2].lower()
+        if name in BLOCKS:
+            text.append("\n")
+        if opens and name in HIDDEN and (close := closing(name, named.end())):
+            at = close.end()
+        elif opens and name == "head" and (close := closing(name, at)):
+            head_end = close.end()
+        elif opens and name == "title" and title is None and (close := closing(name, at)):
+            title = page[at : close.start()]
+        elif opens and name == "a" and (link := HREF.search(page, named.end(), end)):
+            links[html.unescape(link[1])] = None
+    text.append(page[max(at, head_end) :])
+    return " ".join(tidy_text(TAG.sub("", title or "")).split()), list(links), tidy_text("".join(text))
+
+
 def block_digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -143,15 +187,14 @@ def derive(source: dict[str, str], message: bytes) -> list[tuple[dict[str, str],
     ]
     if has_text:
         described.append(("conversion", record_id(source_id, "conversion")))
+    text = page
     if is_page:
-        title = TITLE.search(page)
-        described.append(("title", " ".join(html.unescape(TAG.sub("", title[1])).split()) if title else ""))
-        described += (("outlink", html.unescape(link)) for link in dict.fromkeys(LINK.findall(HIDDEN.sub("", page))))
+        title, links, text = read_page(page)
+        described += [("title", title), *(("outlink", link) for link in links)]
     block = "".join(f"{name}: {value}\r\n" for name, value in described if value).encode()
     records = [record("metadata", "application/warc-fields", block)]
     if has_text:
-        text = (page_text(page) if is_page else page).encode()
-        records.append(record("conversion", "text/plain; charset=utf-8", text))
+        records.append(record("conversion", "text/plain; charset=utf-8", text.encode()))
     return records
 
 
