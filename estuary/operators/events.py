@@ -78,12 +78,22 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
     Stateless (usable on streams): an event may come out more than once, for its redelivered
     copies or when it matches under several rule shapes, so callers dedupe by event_id.
 
-    Every rule is matched by equality on all that it names. Rules that name neither workflow nor
-    task match on status alone, and there are at most as many of them as statuses; the others
-    are looked up under the three (dag, task) shapes that name a workflow or a task. The size of
-    the rule table decides only whether it is broadcast.
+    Every rule is matched by equality on all that it names. An event looks for rules under four
+    shapes: for its workflow and task, for one of them, and for neither. Rules that are few enough to
+    be broadcast are matched in one pass over the events whose status has any rule. Otherwise, those
+    that name neither are matched apart: they are no more than there are statuses, and an equality
+    on status alone would send all events of one status to one task.
     """
     ev = events.select(*ROUTED_COLUMNS)
+    if fits_broadcast(rules, max_broadcast_rows):
+        wanted = F.broadcast(rules.select(rule_shape().alias("shape"), "status").distinct())
+        alerting = ev.join(F.broadcast(rules.select("status").distinct()), "status", "left_semi")
+        shapes = rule_shapes((True, True), (False, False), (False, True), (True, False))
+        return (
+            alerting.select("*", F.explode(shapes).alias("shape"))
+            .join(wanted, ["shape", "status"], "left_semi")
+            .select(*ROUTED_COLUMNS)
+        )
     any_any = F.col("dag_id").isNull() & F.col("task_id").isNull()
     status_only = rules.where(any_any).select("status").distinct()
     if fits_broadcast(status_only, max_broadcast_rows):
@@ -92,8 +102,6 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
 
     keyed = ev.select("*", F.explode(rule_shapes((False, False), (False, True), (True, False))).alias("shape"))
     named = rules.where(~any_any).select(rule_shape().alias("shape"), "status").distinct()
-    if fits_broadcast(rules, max_broadcast_rows):
-        named = F.broadcast(named)
     by_shape = keyed.join(named, ["shape", "status"], "left_semi").select(*ROUTED_COLUMNS)
     return by_status.select(*ROUTED_COLUMNS).unionByName(by_shape)
 

@@ -26,7 +26,7 @@ from estuary.plans.events import (
 from estuary.plans.relay import RELAY_MESSAGES_SQL as RELAY_STREAM_SQL
 from estuary.plans.users import VALID_RECORDS_SQL as _VALID_RECORDS_SQL
 from estuary.runtime import job_dir, outbox_url
-from estuary.sinks.files import exists, subfolders
+from estuary.sinks.files import exists
 from estuary.sinks.webhook import RECEIPT_SCHEMA, deliver, receipts_per_message
 from estuary.sources.tables import read_table
 from estuary.streaming.keyed_table import KeyedTable
@@ -38,10 +38,9 @@ SNAPSHOT_EVERY = 50
 # Files in a batch at most, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 200
 
-WINDOW_EVENTS_SCHEMA = (
-    "event_id bigint, status string, window_start timestamp, window_end timestamp, batch_id bigint, "
-    "window_at bigint"
-)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 COUNTS_SCHEMA = "window_start timestamp, status string, window_end timestamp, events bigint"
 STATE_SCHEMA = (
     "dag_id string, task_id string, run_id string, map_index int, event_ts timestamp, "
@@ -59,9 +58,18 @@ ALERTS_SCHEMA = (
 )
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream over everything available now, then stop; raise if it failed."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over everything available now, then stop; raise if it failed.
+
+    What the stream has to remember is kept by RocksDB, on disk: the ids of all events ever seen
+    needn't fit in memory. A stream takes this setting with it when it starts, so the session gets
+    its own back at once."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -80,11 +88,10 @@ def outcome_counts_stream(
 ) -> DataFrame:
     """Distinct events per one-day event-time window and status, from the event stream.
 
-    Each batch stores its event ids by window, then counts the windows that it touched anew over
-    all batches. So an event is counted in its own window however late it comes, and once
-    however often it is delivered. The newest count per (window, status) wins."""
+    The stream remembers every event id and every count, without a watermark: an event is counted in
+    its own window however late it comes, and once however often it is delivered. A batch writes only
+    the counts that it changed; the newest per (window, status) wins."""
     state_dir = state_dir or job_dir(spark, "outcome_counts_stream")
-    seen = f"{state_dir}/window_events"
     table = KeyedTable(
         f"{state_dir}/table",
         ["window_start", "status"],
@@ -93,31 +100,16 @@ def outcome_counts_stream(
         snapshot_every=SNAPSHOT_EVERY,
     )
     window = F.window("event_ts", "1 day", "1 day", start_offset) if start_offset else F.window("event_ts", "1 day")
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.where(F.col("event_ts").isNotNull())
-            .select("event_id", "status", window.alias("w"))
-            .select("event_id", "status", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-            .distinct()
-            .withColumn("window_at", F.unix_seconds("window_start"))
-            .write.mode("overwrite").partitionBy("window_at").parquet(f"{seen}/batch_id={batch_id}")
-        )
-        touched = [
-            int(name.removeprefix("window_at="))
-            for name in subfolders(spark, f"{seen}/batch_id={batch_id}")
-            if name.startswith("window_at=")
-        ]
-        events = spark.read.schema(WINDOW_EVENTS_SCHEMA).parquet(seen)
-        counts = (
-            events.where(F.col("window_at").isin(touched) & (F.col("batch_id") <= batch_id))
-            .groupBy("window_start", "window_end", "status")
-            .agg(F.count_distinct("event_id").alias("events"))
-        )
-        table.write_batch(counts.select("window_start", "status", "window_end", "events"), batch_id)
-
-    run_available(_events(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(count),
-                  f"{state_dir}/checkpoint")
+    counts = (
+        _events(spark, tables_dir, max_files_per_trigger)
+        .where(F.col("event_ts").isNotNull())
+        .select("event_id", "event_ts", "status")
+        .dropDuplicates(["event_id"])
+        .groupBy(window.alias("w"), "status")
+        .agg(F.count("*").alias("events"))
+        .select(F.col("w.start").alias("window_start"), "status", F.col("w.end").alias("window_end"), "events")
+    )
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{state_dir}/checkpoint")
     return table.read(spark).select("window_start", "window_end", "status", "events")
 
 
@@ -154,7 +146,7 @@ def task_state_upsert(
         )
         table.write_batch(latest.select(*ev.INSTANCE_KEYS, "r.*"), batch_id)
 
-    run_available(_events(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(merge),
+    run_available(spark, _events(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(merge),
                   f"{state_dir}/checkpoint")
     return table.read(spark).select(
         *ev.INSTANCE_KEYS, "status", "try_number", "event_ts", "hostname", "event_id"
@@ -185,7 +177,7 @@ def relay_messages_stream(
         table.write_batch(latest, batch_id)
 
     stream = stream_table(spark, tables_dir, "xcom_entries", XCOM_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
+    run_available(spark, stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
     return rl.relay_steps(table.read(spark).select("dag_id", "run_id", "source_data"))
 
 
@@ -218,7 +210,7 @@ def ingest_user_api_stream(
 
     stream = stream_table(spark, tables_dir, "api_responses", API_RESPONSES_SCHEMA,
                           max_files_per_trigger=max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(land), f"{state_dir}/checkpoint")
+    run_available(spark, stream.writeStream.foreachBatch(land), f"{state_dir}/checkpoint")
     return records.read(spark)
 
 
@@ -227,8 +219,9 @@ def alert_stream(
 ) -> DataFrame:
     """Alerts from a stream of task status events, delivered to a webhook once per event.
 
-    Each batch records the alerts (events matching a rule: status equal; dag_id and task_id NULL
-    or equal) that no earlier batch has, however late or often their events come, then posts them
+    The stream remembers every event id, so copies of an event are passed over however late they
+    come. Each batch records its alerts (events matching a rule: status equal; dag_id and task_id
+    NULL or equal), then posts them
     (``{"text": message}``, ``timeout`` seconds) and keeps a receipt of each post with its HTTP
     status. A run begins with the recorded alerts that have no successful receipt, so what failed
     or was broken off is sent again; only a crash between a post and its receipt repeats one that
@@ -242,19 +235,19 @@ def alert_stream(
         deliver(alerts.withColumnRenamed("event_id", "alert_id"), url, f"{state_dir}/receipts", timeout=timeout)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        alerts = ev.match_rules(batch, rules).dropDuplicates(["event_id"]).select(
+        alerts = ev.route_alerts(batch, rules).select(
             "event_id", "dag_id", "task_id", "run_id", "status", "logical_date",
             ev.alert_message(F.col("status"), F.col("dag_id"), F.col("task_id"), F.col("logical_date"),
                              F.col("log_url")).alias("message"),
         )
-        earlier = table.rows(spark, upto=batch_id - 1).select("event_id")
-        table.write_batch(alerts.join(earlier, "event_id", "left_anti"), batch_id)
+        table.write_batch(alerts, batch_id)
         # Post exactly the rows recorded, not another run of the batch's plan.
         send(spark.read.schema(ALERTS_SCHEMA).parquet(f"{table.path}/batch_id={batch_id}"))
 
     if exists(spark, table.path):
         send(table.read(spark))
-    run_available(events.writeStream.foreachBatch(record), f"{state_dir}/checkpoint")
+    new_events = events.select(*ev.ROUTED_COLUMNS).dropDuplicates(["event_id"])
+    run_available(spark, new_events.writeStream.foreachBatch(record), f"{state_dir}/checkpoint")
     return table.read(spark)
 
 
@@ -294,7 +287,7 @@ def alert_incidents_stream(
         alerts = ev.route_alerts(batch, rules)
         table.write_batch(alerts.select("event_id", "dag_id", "task_id", "event_ts"), batch_id)
 
-    run_available(_events(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(record),
+    run_available(spark, _events(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(record),
                   f"{state_dir}/checkpoint")
     ev.incidents(table.read(spark), gap_s).write.mode("overwrite").parquet(f"{state_dir}/incidents")
     return spark.read.parquet(f"{state_dir}/incidents")

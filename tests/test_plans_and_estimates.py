@@ -109,3 +109,7 @@ def test_curated_events_prune_days(spark, sf, tmp_path):
     raw = spark.read.parquet(os.path.join(sf, "task_events.parquet")).where(
         "to_date(event_ts) = date'2025-11-20'").select("event_id").distinct().count()
     assert one_day.count() == raw
+
+
+def test_alert_rules_are_matched_in_one_scan_of_the_events(spark, sf):
+    assert plan(events.route_task_alerts(spark, sf)).count("ReadSchema: struct<event_id:bigint") == 1
