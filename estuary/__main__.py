@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from estuary.plans import alerts, contacts, events, exports, records, relay, runs, users
+    from estuary.plans import alerts, contacts, daily, events, exports, records, relay, runs, users
     from estuary.streaming import jobs as streams
 
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (events, runs, relay, records, contacts, users, exports, alerts, streams):
+    for module in (events, runs, relay, records, daily, contacts, users, exports, alerts, streams):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estuary.functions.text import WHITESPACE_SQL
-from estuary.functions.time import utc_date
+from estuary.functions.time import as_utc, utc_date
 from estuary.operators import events as ev
 from estuary.operators import windows as win
 from estuary.runtime import job_dir
@@ -159,6 +159,16 @@ def explain_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.failed_run_causes(read_table(spark, tables_dir, "dag_runs"), _events(spark, tables_dir))
 
 
+def delivered_in(events: DataFrame, month: dt.date | None) -> DataFrame:
+    """The events received in the UTC month that begins on this date, or at no known time. The bounds
+    are literal, so that the scan skips what lies outside them."""
+    if month is None:
+        return events.where(F.col("received_at").isNull())
+    start = as_utc(month.isoformat())
+    end = (start + dt.timedelta(days=31)).replace(day=1)
+    return events.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+
+
 def load_task_attempts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The history of task attempts (queued, started, ended, outcome), loaded from the event feed one
     month of delivery at a time.
@@ -167,12 +177,12 @@ def load_task_attempts(spark: SparkSession, tables_dir: str, out_dir: str | None
     repeated load replaces; reading merges what the loads say of an attempt. So late events complete
     or correct it, and the result doesn't depend on how the feed was split."""
     out_dir = out_dir or job_dir(spark, "load_task_attempts")
-    events = _events(spark, tables_dir).withColumn("month", F.trunc(utc_date(F.col("received_at")), "month"))
-    months = [r["month"] for r in events.select("month").distinct().collect()]
+    events = _events(spark, tables_dir)
+    month = F.trunc(utc_date(F.col("received_at")), "month").alias("month")
+    months = [r["month"] for r in events.select(month).distinct().collect()]
     parts = ev.attempt_times(events)
     for month in months:
-        load = ev.attempt_times(events.where(F.col("month").eqNullSafe(F.lit(month))))
-        load.write.mode("overwrite").parquet(f"{out_dir}/load={month}")
+        ev.attempt_times(delivered_in(events, month)).write.mode("overwrite").parquet(f"{out_dir}/load={month}")
     if not months:
         return ev.merge_attempt_times(parts)
     return ev.merge_attempt_times(spark.read.schema(parts.schema).parquet(out_dir))

@@ -1,6 +1,7 @@
 """Physical plans keep filters at the scan, broadcast only the rule table and run no Python
 in the transforms; approximate jobs stay within their stated error."""
 
+import datetime as dt
 import math
 import os
 
@@ -113,3 +114,13 @@ def test_curated_events_prune_days(spark, sf, tmp_path):
 
 def test_alert_rules_are_matched_in_one_scan_of_the_events(spark, sf):
     assert plan(events.route_task_alerts(spark, sf)).count("ReadSchema: struct<event_id:bigint") == 1
+
+
+def test_month_of_delivery_reaches_the_scan(spark, sf):
+    load = events.delivered_in(spark.read.parquet(f"{sf}/task_events.parquet"), dt.date(2025, 12, 1))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        pushed = plan(load).split("PushedFilters")[1]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(received_at,2025-12-01" in pushed and "LessThan(received_at,2026-01-01" in pushed
