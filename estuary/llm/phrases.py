@@ -99,10 +99,9 @@ def phrase_bit(lang: str, words: str) -> Column:
     return F.aggregate(words, F.xxhash64(lang), turned).bitwiseAND(F.lit(BITMAP_BITS - 1))
 
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """One byte for eight phrases, as ``phrase_bit`` numbers them; at most BITMAP_BITS bits."""
-    bit = phrase_bit("lang", "words")
-    maps = phrases.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(
+def bitmap(rows: DataFrame, bit: Column) -> np.ndarray:
+    """The bits that occur in ``rows``, eight in a byte; at most BITMAP_BITS."""
+    maps = rows.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
     # Bit 0 has a map of its own: the others begin at one.
@@ -189,14 +188,28 @@ def narrow(known, length: int):
     return read
 
 
-def count_phrases(length: int):
-    """(lang, words, count) of each batch, for all phrases of this length in its stretches."""
+def count_marks(length: int):
+    """(mark, count) of each batch, for all phrases of this length in its stretches."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "words", WORKING_BYTES):
             words, lang, langs = flat(batch)
-            at = np.flatnonzero(whole_phrases(words, length))
-            marks = phrase_marks(lang_marks(langs)[lang], words, length)[at]
+            marks = phrase_marks(lang_marks(langs)[lang], words, length)[whole_phrases(words, length)]
+            marks, counts = np.unique(marks, return_counts=True)
+            yield pa.record_batch({"mark": marks.view("int64"), "count": counts})
+
+    return count
+
+
+def count_phrases(length: int, likely):
+    """(lang, words, count) of each batch, for the phrases of this length whose marks are ``likely``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "words", WORKING_BYTES):
+            words, lang, langs = flat(batch)
+            marks = phrase_marks(lang_marks(langs)[lang], words, length)
+            at = np.flatnonzero(whole_phrases(words, length) & is_known(likely.value, marks))
+            marks = marks[at]
             _, first, counts = np.unique(marks, return_index=True, return_counts=True)
             first = at[first]
             phrase = words[first[:, None] + np.arange(length)].reshape(-1)
@@ -226,14 +239,23 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFr
     found = words.where(F.col("word").isNotNull()).select("lang", F.array(F.xxhash64("word")).alias("words"), "count")
     every, occurrences = found, None
     for length in range(1, longest):
-        known = spark.sparkContext.broadcast(bitmap(found))
+        known = spark.sparkContext.broadcast(bitmap(found, phrase_bit("lang", "words")))
         kept = texts.mapInArrow(read_frequent_words(known), STRETCHES) if length == 1 else occurrences.mapInArrow(
             narrow(known, length), STRETCHES
         )
         kept.write.parquet(f"{folder}/{length}")
         occurrences = spark.read.schema(STRETCHES).parquet(f"{folder}/{length}")
+        # Most phrases are rare. Their marks are half as long as their words, so these are counted
+        # first; a mark has no fewer occurrences than any of its phrases.
+        marks = (
+            occurrences.mapInArrow(count_marks(length + 1), "mark long, count long")
+            .groupBy("mark")
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= least)
+        )
+        likely = spark.sparkContext.broadcast(bitmap(marks, F.col("mark").bitwiseAND(F.lit(BITMAP_BITS - 1))))
         found = (
-            occurrences.mapInArrow(count_phrases(length + 1), f"{STRETCHES}, count long")
+            occurrences.mapInArrow(count_phrases(length + 1, likely), f"{STRETCHES}, count long")
             .groupBy("lang", "words")
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") >= least)

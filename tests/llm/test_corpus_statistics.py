@@ -134,7 +134,7 @@ def test_phrases_equal_a_plain_count(spark, least, top):
 def test_a_full_bitmap_changes_no_count(spark, monkeypatch):
     """Rare phrases that share a bit with frequent ones stay in the relations; here all do."""
     bits = phrases.BITMAP_BITS + phrases.BITS_PER_MAP
-    monkeypatch.setattr(phrases, "bitmap", lambda found: np.full(bits // 8, 255, dtype="uint8"))
+    monkeypatch.setattr(phrases, "bitmap", lambda rows, bit: np.full(bits // 8, 255, dtype="uint8"))
     rows, _ = corpus(spark, 4, 150)
     rows = [(text, lang or None, source) for text, lang, source in rows]
     docs = spark.createDataFrame(rows, "text string, lang string, source string")
