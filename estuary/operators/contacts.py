@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estuary.functions.text import COUNTY_MISSING_TOKENS, TIDY_MISSING_TOKENS, fold_key, tidy
+from estuary.functions.text import (
+    COUNTY_MISSING_TOKENS,
+    CSV_MISSING_TOKENS,
+    TIDY_MISSING_TOKENS,
+    fold_key,
+    lower_text,
+    tidy,
+)
 from estuary.operators.cleaning import drop_duplicate_rows, filter_equals_ci, strip_column
 from estuary.sources.csv import map_missing_tokens
 
@@ -23,6 +30,15 @@ def extract_county(rows: DataFrame, county: str, column: str = "county") -> Data
     return drop_duplicate_rows(county_contacts(map_missing_tokens(rows), county, column))
 
 
+def keyed_by_county(rows: DataFrame) -> DataFrame:
+    """The distinct rows with the county stripped, under a ``county_key`` that ignores case: NULL
+    where the county is missing, empty or, in any case, a missing-value token."""
+    distinct = drop_duplicate_rows(strip_column(rows, "county"))
+    key = lower_text(F.col("county"))
+    missing = {token.lower() for token in CSV_MISSING_TOKENS}
+    return distinct.select(F.when(~key.isin(sorted(missing)), key).alias("county_key"), "*")
+
+
 def _distinct_with_counts(rows: DataFrame) -> DataFrame:
     """Distinct rows (NULL equal to NULL) with how often each occurs, pre-aggregated map-side."""
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))

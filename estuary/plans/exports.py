@@ -23,7 +23,7 @@ from estuary.runtime import job_dir, one_row
 from estuary.sinks.csv import read_csv, write_csv
 from estuary.sinks.files import data_files, exists
 from estuary.sinks.jsonl import land_records, write_jsonl
-from estuary.sinks.xml import read_xml, write_xml
+from estuary.sinks.xml import read_xml, write_xml, write_xml_by_key
 from estuary.sources.csv import CONTACT_COLUMNS, read_text_csv, text_schema
 from estuary.sources.http import fetch_pages
 from estuary.sources.jsonl import read_jsonl, read_landed_records
@@ -112,6 +112,21 @@ def extract_county_contacts_to_xml(
     return read_xml(spark, out_dir, text_schema(CONTACT_COLUMNS))
 
 
+def export_contacts_by_county(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """The export of every county at once, from a headed contact CSV file or folder: XML documents
+    under ``out_dir/xml/county_key=<county>``, and the rows written for each county under
+    ``out_dir/report``. Both replace earlier output, so no county of an earlier run is left.
+
+    Returns the exported rows with their county_key. Contacts without a county have a NULL key and an
+    output too. In the documents an empty element stands for NULL, and for a county that was blank."""
+    rows = read_text_csv(spark, csv_path, CONTACT_COLUMNS)
+    exported = contacts.keyed_by_county(rows).checkpoint()
+    write_xml_by_key(exported, f"{out_dir}/xml", "county_key")
+    report = exported.groupBy("county_key").agg(F.count(F.lit(1)).alias("rows_written"))
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    return exported
+
+
 def rows_written_report(spark: SparkSession, tables_dir: str, county: str = "dallas") -> DataFrame:
     """The contact export's row count, measured on the write itself."""
     written, _ = _county_export(spark, tables_dir, county, None, True)
@@ -300,6 +315,13 @@ COUNTY_EXPORT_PARSED_SQL = (
     "SELECT " + ", ".join(f"coalesce({c}, '') AS {c}" for c in CONTACT_COLUMNS) + f" FROM ({COUNTY_EXPORT_SQL})"
 )
 
+_MISSING_COUNTIES = ", ".join(f"'{token}'" for token in sorted({t.lower() for t in CSV_MISSING_TOKENS}))
+
+COUNTY_EXPORTS_SQL = f"""
+SELECT DISTINCT CASE WHEN lower(county) NOT IN ({_MISSING_COUNTIES}) THEN lower(county) END AS county_key, *
+FROM (SELECT {_COUNTY_TIDY_COLUMNS} FROM contact_rows)
+"""
+
 ROWS_WRITTEN_SQL = f"SELECT count(*) AS rows_written FROM ({COUNTY_EXPORT_SQL})"
 
 _FLAT = (("name.first", "first_name"), ("name.last", "last_name"), ("gender", "gender"),

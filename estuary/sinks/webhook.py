@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estuary import transport
 from estuary.sinks.files import exists
@@ -36,15 +37,18 @@ def post_messages(
     timeout: float = 10.0,
     partitions: int | None = None,
     transport_factory: Callable[..., Transport] = Transport,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """POST ``{"text": message}`` for every row; returns one receipt row per message.
+    """POST ``{"text": message}`` for every row; returns one receipt row per message, with the
+    columns ``keep`` of its message. ``{id}`` in the URL stands for the message's id.
     ``transport_factory(timeout=...)`` builds the client in each task (a ``post(url, payload)``
     returning a :class:`estuary.transport.Response`; ``close()`` is called at the end).
 
     Lazy like any DataFrame: the posts happen when the receipts are written or counted, once
     per action, so write the receipts exactly once.
     """
-    src = messages.select(F.col(id_col).cast("bigint").alias("alert_id"), F.col(text_col).alias("text"))
+    src = messages.select(F.col(id_col).cast("bigint").alias("alert_id"), F.col(text_col).alias("text"), *keep)
+    receipt = StructType.fromDDL(RECEIPT_SCHEMA)
     if partitions:
         src = src.repartition(partitions)
 
@@ -55,19 +59,20 @@ def post_messages(
             for pdf in batches:
                 out = []
                 for aid, text in zip(pdf["alert_id"], pdf["text"]):
-                    r = transport.post(url, json.dumps({"text": text}, ensure_ascii=False))
+                    r = transport.post(url.replace("{id}", str(aid)), json.dumps({"text": text}, ensure_ascii=False))
                     if r.error is not None:
                         log.warning("alert %s not delivered: %s", aid, r.error)
                     elif r.status is None or r.status >= 400:
                         log.warning("alert %s not delivered: HTTP status %s", aid, r.status)
                     out.append((aid, r.status, r.error, dt.datetime.now(dt.timezone.utc)))
-                yield pd.DataFrame(
+                receipts = pd.DataFrame(
                     out, columns=["alert_id", "http_status", "error", "sent_at"]
                 ).astype({"http_status": "Int32"})
+                yield receipts.assign(**{name: pdf[name] for name in keep})
         finally:
             transport.close()
 
-    return src.mapInPandas(post, RECEIPT_SCHEMA)
+    return src.mapInPandas(post, StructType(receipt.fields + [messages.schema[name] for name in keep]))
 
 
 def receipts_per_message(receipts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from estuary.sinks.files import data_files, remove_file
@@ -30,6 +30,36 @@ def check_element_names(names) -> None:
         raise ValueError(f"not valid XML element names: {bad}")
 
 
+def _writer(df: DataFrame, elements: list[str], root: str, row: str) -> DataFrameWriter:
+    """A writer of ``df``, ready for XML, with the columns ``elements`` as elements of each row."""
+    check_element_names([root, row, *elements])
+    texts = {
+        name: F.regexp_replace(name, _NOT_XML, "\ufffd")
+        for name, kind in df.dtypes
+        if kind == "string" and name in elements
+    }
+    return (
+        df.withColumns(texts)
+        .write.mode("overwrite")
+        .option("rootTag", root)
+        .option("rowTag", row)
+        .option("nullValue", "")
+        .option("attributePrefix", _ATTRIBUTE_PREFIX)
+    )
+
+
+def write_xml_by_key(df: DataFrame, path: str, key: str, root: str = "records", row: str = "record") -> None:
+    """Write the rows of each value of ``key`` to a folder of their own, ``path/<key>=<value>``,
+    replacing all earlier output, folders of keys that have gone included.
+
+    Every file is a document as :func:`write_xml` writes it, with all columns but the key. A key with few rows
+    gets a single one; a key with very many is written by several tasks. The value becomes part of
+    a folder's name, so the file system limits its length."""
+    elements = [name for name in df.columns if name != key]
+    writer = _writer(df.hint("rebalance", key), elements, root, row)
+    writer.option("partitionOverwriteMode", "static").partitionBy(key).xml(path)
+
+
 def write_xml(
     df: DataFrame,
     path: str,
@@ -42,21 +72,12 @@ def write_xml(
     NULL is written as an empty element. Control characters that XML can't carry are replaced
     with U+FFFD. Every file left in ``path`` is a well-formed document.
     """
-    check_element_names([root, row, *df.columns])
     spark = df.sparkSession
     obs = Observation("xml_rows")
-    texts = {name: F.regexp_replace(name, _NOT_XML, "\ufffd") for name, kind in df.dtypes if kind == "string"}
-    out = df.withColumns(texts).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.repartition(1)
-    (
-        out.write.mode("overwrite")
-        .option("rootTag", root)
-        .option("rowTag", row)
-        .option("nullValue", "")
-        .option("attributePrefix", _ATTRIBUTE_PREFIX)
-        .xml(path)
-    )
+    _writer(out, out.columns, root, row).xml(path)
     rows = int(obs.get["rows"])
     if rows == 0:
         doc = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}>\n</{root}>'
