@@ -7,14 +7,15 @@ share cancels out. A cell left with a single digest gives it away, taking that o
 cells uncovers more, and so on until the table is empty and all digests that only one text has are
 known.
 
-A document's own fingerprint always has the same number of cells. To compare two texts, sketches
-are made as large as their digests may need. If cells are left that nothing uncovers, they are made
-twice as large, and so on. Digests of long texts are dealt out by another hash to many sketches,
-so that the work grows with their number only. All of it is DataFrame expressions.
+Too many differences for the table leave cells that nothing uncovers. Then the digests are dealt
+out, by another hash, to several tables of the same size, and so on until every one comes out
+empty. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +25,9 @@ from estuary.sources.tables import read_table
 # A sentence of a paragraph, or what is left of it.
 SENTENCE = r"[^\n]+?[.!?](?=\s)|[^\n]+"
 TABLES = 3
-TABLE_CELLS = 12  # of a document's own fingerprint
-ROUNDS = 25  # of uncovering, at most
-SKETCH_DIGESTS = 100  # of both texts; more are dealt out to several sketches
-LARGER = [2**n for n in range(16)]  # sizes of the first sketch and of those tried after it
+TABLE_CELLS = 12
+ROUNDS = 10  # of uncovering; what takes longer is retried with more cells
+RETRY_PARTS = 8
 DIFFERENCES_DDL = "array<struct<digest:bigint,side:int>>"
 
 
@@ -37,10 +37,10 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _entry(digest: Column, count: Column, size: Column) -> Column:
-    """A digest with the number of its cell in each table of ``size`` cells."""
+def _entry(digest: Column, count: Column) -> Column:
+    """A digest with the number of its cell in each table."""
     cells = [
-        F.pmod(F.shiftrightunsigned(digest, 21 * t), size).cast("int").alias(f"cell_{t}")
+        F.pmod(F.shiftrightunsigned(digest, 21 * t), F.lit(TABLE_CELLS)).cast("int").alias(f"cell_{t}")
         for t in range(TABLES)
     ]
     return F.struct(digest.alias("digest"), count.alias("count"), *cells)
@@ -62,48 +62,44 @@ def _minus(a: Column, b: Column) -> Column:
     )
 
 
-def _cells(entries: Column, size: Column) -> Column:
+def _cells(entries: Column) -> Column:
     def of_table(t: int) -> Column:
         return F.transform(
-            F.sequence(F.lit(0), size - 1),
+            F.sequence(F.lit(0), F.lit(TABLE_CELLS - 1)),
             lambda i: let(F.filter(entries, lambda e: e[f"cell_{t}"] == i), _cell),
         )
 
     return F.concat(*[of_table(t) for t in range(TABLES)])
 
 
-def sketch(digests: Column, size: Column | int = TABLE_CELLS) -> Column:
-    """Distinct digests, entered in tables of ``size`` cells."""
-    size = F.lit(size)
-    return let(F.transform(digests, lambda d: _entry(d, F.lit(1), size)), lambda entries: _cells(entries, size))
+def sketch(digests: Column) -> Column:
+    """The table of distinct digests."""
+    return let(F.transform(digests, lambda d: _entry(d, F.lit(1))), _cells)
 
 
-def differences(a: Column, b: Column, size: Column | int = TABLE_CELLS) -> Column:
+def differences(a: Column, b: Column) -> Column:
     """The digests that only one of two sketches has, as (digest, side) with side 1 for ``a`` and -1
     for ``b``; null if they are too many to tell."""
 
-    size = F.lit(size)
-
-    def state(cells: Column, found: Column, stuck: bool) -> Column:
-        return F.struct(cells.alias("cells"), found.alias("found"), F.lit(stuck).alias("stuck"))
-
-    def sides(known: Column) -> Column:
-        return F.transform(known, lambda e: F.struct(e["digest"].alias("digest"), e["count"].alias("side")))
-
-    def uncover(now: Column, _: Column) -> Column:
-        lone = F.filter(now["cells"], lambda c: (F.abs(c["count"]) == 1) & (F.hash(c["digests"]) == c["checks"]))
-        known = F.array_distinct(F.transform(lone, lambda c: _entry(c["digests"], c["count"], size)))
-        further = let(
+    def uncover(state: Column, _: Column) -> Column:
+        lone = F.filter(
+            state["cells"], lambda c: (F.abs(c["count"]) == 1) & (F.hash(c["digests"]) == c["checks"])
+        )
+        known = F.array_distinct(F.transform(lone, lambda c: _entry(c["digests"], c["count"])))
+        return let(
             known,
-            lambda k: F.when(F.size(k) == 0, state(now["cells"], now["found"], True)).otherwise(
-                state(
-                    F.zip_with(now["cells"], _cells(k, size), _minus), F.concat(now["found"], sides(k)), False
+            lambda k: F.when(F.size(k) == 0, state).otherwise(
+                F.struct(
+                    F.zip_with(state["cells"], _cells(k), _minus).alias("cells"),
+                    F.concat(
+                        state["found"],
+                        F.transform(k, lambda e: F.struct(e["digest"].alias("digest"), e["count"].alias("side"))),
+                    ).alias("found"),
                 )
             ),
         )
-        return F.when(now["stuck"], now).otherwise(further)
 
-    start = state(F.zip_with(a, b, _minus), F.array().cast(DIFFERENCES_DDL), False)
+    start = F.struct(F.zip_with(a, b, _minus).alias("cells"), F.array().cast(DIFFERENCES_DDL).alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, uncover)
     return let(
         end,
@@ -114,37 +110,6 @@ def differences(a: Column, b: Column, size: Column | int = TABLE_CELLS) -> Colum
     )
 
 
-def _dealt(digests: Column, ways: Column) -> Column:
-    """The digests in ``ways`` times ``ways`` lists, by two hashes one after the other."""
-
-    def deal(part: Column, seed: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), ways - 1),
-            lambda i: F.filter(part, lambda d: F.pmod(F.hash(d, F.lit(seed)), ways) == i),
-        )
-
-    return F.when(ways == 1, F.array(digests)).otherwise(
-        F.flatten(F.transform(deal(digests, 1), lambda part: deal(part, 2)))
-    )
-
-
-def compare(a: Column, b: Column) -> Column:
-    """The :func:`differences` of two arrays of distinct digests, however many they are."""
-
-    def with_sketches(x: Column, y: Column) -> Column:
-        # About twice as many cells as digests: few sketches then fail.
-        first = F.ceil((F.size(x) + F.size(y)) * 0.6).cast("int") + 5
-
-        def attempt(found: Column, larger: Column) -> Column:
-            tried = let(first * larger, lambda size: differences(sketch(x, size), sketch(y, size), size))
-            return F.coalesce(found, tried)
-
-        return F.aggregate(F.array(*map(F.lit, LARGER)), F.lit(None).cast(DIFFERENCES_DDL), attempt)
-
-    ways = F.greatest(F.lit(1), F.ceil(F.sqrt((F.size(a) + F.size(b)) / SKETCH_DIGESTS)).cast("int"))
-    return let(ways, lambda n: F.flatten(F.zip_with(_dealt(a, n), _dealt(b, n), with_sketches)))
-
-
 def sketch_text(cells: Column) -> Column:
     """A sketch as text: 14 bytes a cell, in base64."""
 
@@ -158,6 +123,29 @@ def sketch_text(cells: Column) -> Column:
     return F.replace(F.base64(F.unhex(F.array_join(parts, ""))), F.lit("\r\n"), F.lit(""))
 
 
+def _of_part(digests: str, level: int) -> Column:
+    """The digests that a retry's round deals to the row's ``part``."""
+    return F.filter(
+        digests, lambda d: F.pmod(F.xxhash64(d, F.lit(level)), F.lit(RETRY_PARTS)) == F.col("part")
+    )
+
+
+def retry_larger(pairs: DataFrame) -> DataFrame:
+    """(key, differing) of (key, a, b) digest arrays that one table couldn't tell apart, with their
+    :func:`differences`. Each round deals what is left of them out to eight times as many tables."""
+    done, level = [], 0
+    while True:
+        dealt = pairs.select(
+            "key", "a", "b", F.explode(F.sequence(F.lit(0), F.lit(RETRY_PARTS - 1))).alias("part")
+        ).select("key", *[_of_part(side, level).alias(side) for side in ("a", "b")])
+        tried = dealt.withColumn("differing", differences(sketch(F.col("a")), sketch(F.col("b")))).checkpoint()
+        done.append(tried.where("differing is not null").select("key", "differing"))
+        pairs, level = tried.where("differing is null").select("key", "a", "b"), level + 1
+        if pairs.isEmpty():
+            found = reduce(DataFrame.unionByName, done).groupBy("key")
+            return found.agg(F.flatten(F.collect_list("differing")).alias("differing"))
+
+
 def successors(docs: DataFrame, id_col: str) -> DataFrame:
     """(id, next_id, half) for every id: the next larger one, after the last the first, and half
     the characters of the longest text with this id. Ids are sorted in ranges; only the first
@@ -227,20 +215,48 @@ def likeness(n_a: Column, n_b: Column, differing: Column) -> Column:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, and how alike they are,
     beside how alike the document and its successor are."""
+    digests = with_edits(read_table(spark, tables_dir, "documents")).select(
+        "key",
+        F.col("n_chars").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.array("digests", paragraph_digests(F.col("edited")), F.col("next_digests")).alias("digests"),
+    )
+    compared = digests.select(
+        "*",
+        let(
+            F.transform("digests", sketch),
+            lambda s: F.struct(
+                sketch_text(s[0]).alias("fingerprint"),
+                sketch_text(s[1]).alias("edited_fingerprint"),
+                F.array(*[F.array_size(differences(s[0], s[i])) for i in (1, 2)]).alias("differing"),
+            ),
+        ).alias("s"),
+    ).select("key", "n_chars", "edited_sha256", "digests", "s.*").checkpoint()
+
+    unclear = compared.select(
+        F.posexplode("differing").alias("against", "differing"), "key", "digests"
+    ).where("differing is null")
+    larger = retry_larger(
+        unclear.select(
+            F.struct("key", "against").alias("key"),
+            F.col("digests")[0].alias("a"),
+            F.col("digests")[F.col("against") + 1].alias("b"),
+        ).dropDuplicates(["key"])
+    )
+    by_document = larger.groupBy("key.key").agg(
+        *[F.max(F.when(F.col("key.against") == i, F.array_size("differing"))).alias(f"larger_{i}") for i in (0, 1)]
+    )
 
-    def near(other: str) -> Column:
-        return likeness(F.size("digests"), F.size(other), F.array_size(compare(F.col("digests"), F.col(other))))
+    def near(i: int) -> Column:
+        size = [F.size(F.col("digests")[k]) for k in range(3)]
+        return likeness(size[0], size[i + 1], F.coalesce(F.col("differing")[i], f"larger_{i}"))
 
-    return (
-        with_edits(read_table(spark, tables_dir, "documents"))
-        .withColumn("edited_digests", paragraph_digests(F.col("edited")))
-        .select(
-            F.col("key.id").alias("doc_id"),
-            F.col("n_chars").cast("long").alias("n_chars"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            sketch_text(sketch(F.col("digests"))).alias("fingerprint"),
-            sketch_text(sketch(F.col("edited_digests"))).alias("edited_fingerprint"),
-            near("edited_digests").alias("near_edited"),
-            near("next_digests").alias("near_next"),
-        )
+    return compared.join(by_document, "key", "left").select(
+        F.col("key.id").alias("doc_id"),
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        near(0).alias("near_edited"),
+        near(1).alias("near_next"),
     )
