@@ -29,6 +29,8 @@ FETCH_SCHEMA = (
     "error string, body string, fetched_at timestamp, attempts int"
 )
 
+# Characters of replies that a task holds at once, before it hands them on.
+PORTION_CHARS = 8 << 20
 
 
 def fetch_pages(
@@ -47,17 +49,28 @@ def fetch_pages(
     ``backoff_s``, then twice that, and so on; the row keeps the last answer and the number of
     attempts. ``transport_factory(timeout=...)`` builds the client in each task; pass your own
     (with a ``get(url)`` returning a :class:`estuary.transport.Response`) for authentication
-    headers, proxies or tests."""
+    headers, proxies or tests. Replies are handed on in portions, so a task's memory doesn't grow
+    with the number of its requests."""
     src = requests.select(
         F.col(id_col).cast("bigint").alias("request_id"), F.col(url_col).alias("request_url")
     )
     if partitions:
         src = src.repartition(partitions)
+    portion = PORTION_CHARS
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def table(rows: list) -> pd.DataFrame:
+            return pd.DataFrame(
+                rows,
+                columns=[
+                    "request_id", "request_url", "status_code", "elapsed_ms",
+                    "error", "body", "fetched_at", "attempts",
+                ],
+            ).astype({"status_code": "Int32", "elapsed_ms": "Int32", "attempts": "int32"})
+
         client = transport_factory(timeout=timeout)
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for rid, url in zip(pdf["request_id"], pdf["request_url"]):
                 attempt = 0
                 while True:
@@ -68,12 +81,10 @@ def fetch_pages(
                         break
                     time.sleep(backoff_s * 2 ** (attempt - 1))
                 rows.append((rid, url, r.status, r.elapsed_ms, r.error, r.body, at, attempt))
-            yield pd.DataFrame(
-                rows,
-                columns=[
-                    "request_id", "request_url", "status_code", "elapsed_ms",
-                    "error", "body", "fetched_at", "attempts",
-                ],
-            ).astype({"status_code": "Int32", "elapsed_ms": "Int32", "attempts": "int32"})
+                held += len(r.body or "")
+                if held >= portion:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
 
     return src.mapInPandas(fetch, FETCH_SCHEMA)

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from estuary.plans import fetch
+from estuary.sources.http import fetch_pages
 from estuary.transport import Response
 
 
@@ -48,3 +49,21 @@ def test_only_pages_without_a_usable_reply_are_asked_for_again(spark, scratch_di
 def test_no_requests(spark, scratch_dir):
     requests = spark.createDataFrame([], "request_id long, request_url string")
     assert fetch.fetch_to_csv(requests, scratch_dir).collect() == []
+
+
+class Large:
+    """A megabyte for every GET, which also leaves a file."""
+
+    def __init__(self, timeout=0):
+        pass
+
+    def get(self, url):
+        open(f"{url}/{uuid.uuid4().hex}", "w").close()
+        return Response(200, "x" * 2**20, None, 1)
+
+
+def test_replies_are_handed_on_before_all_have_come(spark, scratch_dir):
+    requests = spark.range(150).selectExpr("id AS request_id", f"'{scratch_dir}' AS request_url")
+    found = fetch_pages(requests, partitions=1, transport_factory=Large)
+    assert found.limit(1).collect()[0]["status_code"] == 200
+    assert len(os.listdir(scratch_dir)) < 100
