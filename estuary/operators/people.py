@@ -30,18 +30,21 @@ def key_mark(columns: Sequence[str], name: str) -> Column:
 
 def _digest(columns: Sequence[str], name: str) -> Column:
     values = F.to_json(F.struct(*[F.lower(c).alias(c) for c in columns]))
-    return F.md5(F.concat(F.lit(f"{name} "), values).cast("binary"))
+    return F.unhex(F.md5(F.concat(F.lit(f"{name} "), values).cast("binary")))
 
 
-def with_nodes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """(row, node, links). ``node`` is equal for rows with the same first key, or without one and equal in every
-    column but for case; ``links`` has the marks of the other keys that the row has."""
+def with_nodes(rows: DataFrame, keys: Sequence[Sequence[str]], beside: Sequence[str] = ()) -> DataFrame:
+    """(row, node, links) and the columns ``beside``, which are no part of the row. ``node`` is equal
+    for rows with the same first key, or without one and equal in every column but for case; ``links``
+    has the marks of the other keys that the row has."""
     first, *others = keys
     marks = [key_mark(key, f"key {i}") for i, key in enumerate(others, 1)]
+    columns = [c for c in rows.columns if c not in beside]
     return rows.select(
-        F.struct(*rows.columns).alias("row"),
-        F.coalesce(key_mark(first, "key 0"), _digest(rows.columns, "row")).alias("node"),
-        (F.array_compact(F.array(*marks)) if marks else F.array().cast("array<string>")).alias("links"),
+        F.struct(*columns).alias("row"),
+        F.coalesce(key_mark(first, "key 0"), _digest(columns, "row")).alias("node"),
+        (F.array_compact(F.array(*marks)) if marks else F.array().cast("array<binary>")).alias("links"),
+        *beside,
     )
 
 
@@ -61,28 +64,26 @@ def merge_people(rows: DataFrame, keys: Sequence[Sequence[str]] = CONTACT_KEYS)
     missing-value token count as missing, and link nothing. Rows equal in every column are one
     person, whatever they lack. Case is ignored between rows and kept in values.
 
-    Rows are counted by node and value before nodes become people, so that neither a person with
-    very many rows nor a very common value is gathered in one task."""
+    Each distinct row learns its person before it is taken apart into values, as these are many times
+    more. They are counted by person and value first, so that neither a person with very many rows
+    nor a very common value is gathered in one task."""
     columns = rows.columns
     tidy = rows.select(*[null_if_token(strip_ws(F.col(c)), CSV_MISSING_TOKENS).alias(c) for c in columns])
-    counted = with_nodes(tidy, keys).groupBy("row", "node", "links").agg(F.count("*").alias("n")).checkpoint()
+    distinct = tidy.groupBy(*columns).agg(F.count("*").alias("source_rows"))
+    counted = with_nodes(distinct, keys, beside=["source_rows"]).checkpoint()
 
     # Number 0 stands for the row itself, the columns follow.
     values = F.array(
         F.struct(F.lit(0).alias("number"), F.lit("").alias("value")),
         *[F.struct(F.lit(i).alias("number"), F.col("row")[c].alias("value")) for i, c in enumerate(columns, 1)],
     )
-    by_node = (
-        counted.select("node", "n", F.explode(values).alias("of"))
-        .where(F.col("of.value").isNotNull())
-        .groupBy("node", "of.number", "of.value")
-        .agg(F.sum("n").alias("n"))
-    )
     linked = connected_components(link_edges(counted)).checkpoint()
-    person = F.coalesce("root", "node").alias("person")
     by_person = (
-        by_node.join(F.broadcast(linked) if fits_broadcast(linked) else linked, "node", "left")
-        .groupBy(person, "number", "value")
+        counted.select("row", "node", F.col("source_rows").alias("n"))
+        .join(F.broadcast(linked) if fits_broadcast(linked) else linked, "node", "left")
+        .select(F.coalesce("root", "node").alias("person"), "n", F.explode(values).alias("of"))
+        .where(F.col("of.value").isNotNull())
+        .groupBy("person", "of.number", "of.value")
         .agg(F.sum("n").alias("n"))
     )
 

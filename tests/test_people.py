@@ -86,3 +86,11 @@ def test_contacts_are_merged_like_a_plain_union_find(spark):
         rows = read_table(spark, f"{data_root()}/{tables}", "contact_rows")
         found = Counter(map(tuple, contacts.merge_duplicate_contacts(spark, f"{data_root()}/{tables}").collect()))
         assert found == merged([tuple(r) for r in rows.collect()], rows.columns)
+
+
+def test_values_are_shuffled_twice_only(spark):
+    """By person and value, then by person: the values are many times more than the rows."""
+    table = spark.createDataFrame([("Ann", "Ek", "1 Way", "a@x.org")], "first_name string, last_name string, address string, email string")
+    plan = people.merge_people(table)._jdf.queryExecution().sparkPlan().toString()
+    assert "Generate" in plan
+    assert plan.partition("Generate")[0].count("HashAggregate") + plan.partition("Generate")[0].count("SortAggregate") <= 4
