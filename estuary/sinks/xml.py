@@ -20,6 +20,9 @@ _NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 # No element name begins with this, so every column is an element and none an attribute.
 _ATTRIBUTE_PREFIX = "@"
 
+# What stands before the tags of a row.
+_INDENT = "    "
+
 _XML_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9._-]*$")
 
 
@@ -74,9 +77,8 @@ def write_xml(
     """
     spark = df.sparkSession
     obs = Observation("xml_rows")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        out = out.repartition(1)
+    out = df.repartition(1) if single_file else df
+    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))  # last, as Spark leaves out steps before an empty shuffle
     _writer(out, out.columns, root, row).xml(path)
     rows = int(obs.get["rows"])
     if rows == 0:
@@ -94,17 +96,21 @@ def write_xml(
 def read_xml(spark, path: str, schema, row: str = "record", null_as_empty: bool = False) -> DataFrame:
     """Parse XML written by :func:`write_xml`, keeping surrounding white space in values.
 
-    An empty element reads as NULL, or as '' with ``null_as_empty``.
+    An empty element reads as NULL, or as '' with ``null_as_empty``. A document is cut at the ends of
+    its rows, which no value can hold, so that many tasks share a large one.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("rowTag", row)
-        .option("ignoreSurroundingSpaces", "false")
-        .option("nullValue", "")
-        .option("attributePrefix", _ATTRIBUTE_PREFIX)
-        .option("mode", "FAILFAST")
-        .xml(path)
-    )
+    begin, end = f"<{row}>", f"\n{_INDENT}</{row}>"
+    parts = spark.read.option("lineSep", end).text(path)
+    at = F.locate(begin, F.col("value"))
+    options = {
+        "rowTag": row,
+        "ignoreSurroundingSpaces": "false",
+        "nullValue": "",
+        "attributePrefix": _ATTRIBUTE_PREFIX,
+        "mode": "FAILFAST",
+    }
+    record = F.from_xml(F.concat(F.substr("value", at), F.lit(end)), schema, options)
+    df = parts.where(at > 0).select(record.alias("row")).select("row.*")
     if null_as_empty:
         df = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
     return df

@@ -434,6 +434,21 @@ def test_xml_keeps_whitespace_only_values(spark, tmp_path):
     assert back == [(" ", None, "\n"), ("   ", "\t", "x")]
 
 
+def test_one_xml_document_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(f"{i}", "</record>\n    </record> <record>", None if i % 3 else " é\n") for i in range(5000)]
+    schema = "id string, record string, note string"
+    path = str(tmp_path / "large")
+    write_xml(spark.createDataFrame(rows, schema), path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = read_xml(spark, path, schema)
+        assert back.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_fetch_retries_transport_failures_only(spark, tmp_path):
     from estuary.sources.http import fetch_pages
 
