@@ -30,7 +30,7 @@ FETCH_SCHEMA = (
 )
 
 # Characters of replies that a task holds at once, before it hands them on.
-PORTION_CHARS = 8 << 20
+PORTION_CHARS = 1 << 20
 
 
 def fetch_pages(

@@ -67,3 +67,34 @@ def test_replies_are_handed_on_before_all_have_come(spark, scratch_dir):
     found = fetch_pages(requests, partitions=1, transport_factory=Large)
     assert found.limit(1).collect()[0]["status_code"] == 200
     assert len(os.listdir(scratch_dir)) < 100
+
+
+class Counted(str):
+    """A text that counts how many of its kind the process holds."""
+
+    held = 0
+
+    def __new__(cls, text):
+        Counted.held += 1
+        return super().__new__(cls, text)
+
+    def __del__(self):
+        Counted.held -= 1
+
+
+class Holding:
+    """A megabyte for every GET; the time it says it took is the number of replies held by then."""
+
+    def __init__(self, timeout=0):
+        pass
+
+    def get(self, url):
+        body = Counted("x" * 2**20)
+        return Response(200, body, None, Counted.held)
+
+
+def test_a_task_holds_few_large_replies_at_once(spark):
+    requests = spark.range(20).selectExpr("id AS request_id", "'page' AS request_url")
+    found = fetch_pages(requests, partitions=1, transport_factory=Holding)
+    most = found.selectExpr("max(elapsed_ms) AS held", "sum(length(body)) AS chars").first()
+    assert most["chars"] == 20 * 2**20 and most["held"] <= 4
