@@ -20,7 +20,7 @@ from estuary.operators import cleaning, contacts, nested, profiling, users
 from estuary.plans.records import COMPLETE_RECORDS_SQL
 from estuary.plans.users import USER_RECORDS_SQL, VALID_RECORDS_SQL
 from estuary.runtime import job_dir, one_row
-from estuary.sinks.csv import read_csv, write_csv
+from estuary.sinks.csv import read_csv, read_large_csv, write_csv
 from estuary.sinks.files import data_files, exists
 from estuary.sinks.jsonl import land_records, write_jsonl
 from estuary.sinks.xml import read_xml, write_xml, write_xml_by_key
@@ -276,9 +276,10 @@ def write_single_file_csv(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Complete records written as exactly one CSV file; returns (data_files, rows_read)."""
     out_dir = out_dir or job_dir(spark, "write_single_file_csv")
     records = read_table(spark, tables_dir, "transform_records")
-    write_csv(cleaning.drop_incomplete(records), out_dir, lossless=True, single_file=True)
+    # The one task that writes may as well read the table: as Parquet it is smaller than as shuffled rows.
+    write_csv(cleaning.drop_incomplete(records).coalesce(1), out_dir, lossless=True)
     files = len(data_files(spark, out_dir))
-    rows_read = read_csv(spark, out_dir, records.schema).count()
+    rows_read = read_large_csv(spark, out_dir, records.schema).count()
     return one_row(spark, "data_files int, rows_read bigint", (files, rows_read))
 
 

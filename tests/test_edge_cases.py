@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from estuary.functions.text import CSV_MISSING_TOKENS, WHITESPACE, strip_ws, tidy
 from estuary.functions.time import closed_day_bounds, format_utc, local_wall_clock, utc_date
 from estuary.operators import cleaning, contacts, events, profiling, relay, runs, users, windows
-from estuary.sinks.csv import read_csv, write_csv
+from estuary.sinks.csv import read_csv, read_large_csv, write_csv
 from estuary.sinks.files import data_files
 from estuary.sinks.xml import check_element_names, read_xml, write_xml
 
@@ -136,6 +136,24 @@ def test_csv_lossless_round_trip_and_plain_parser(spark, tmp_path):
     assert by_id[3][1] == "a,b"
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "large")
+    # Made up: line breaks, quotes and a copy of the header, wherever a block may end.
+    texts = ['two\nlines', 'a "quoted\n\n" word,', '"', None, "", "text", "\r\n ", '"\n"\n']
+    rows = [("id" if i == 5 else str(i), texts[i % len(texts)]) for i in range(400)]
+    write_csv(spark.createDataFrame(rows, "id string, text string"), path, single_file=True)
+    schema = spark.createDataFrame([], "id string, text string").schema
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "97b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found = read_large_csv(spark, path, schema)
+            assert size == "128m" or len({r.p for r in spark.read.text(path).selectExpr("spark_partition_id() p").collect()}) > 5
+            assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, rows))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_single_file_and_overwrite(spark, tmp_path):
     path = str(tmp_path / "a" / "b" / "out")
     df = spark.range(100).repartition(4)
