@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estuary.llm.common import broadcast_if_small, col, let, row_key
+from estuary.runtime import shuffles_removed, stored
 from estuary.sources.tables import read_table
 
 # Lines may differ in one word for so many; shorter ones are removed only when equal.
@@ -252,8 +253,11 @@ def rarest_runs(lines: DataFrame) -> DataFrame:
     In any order of all runs, the first one that two lines have in common is among those that remain
     of either without its last ones, as many as they have in common less one."""
     by_line = Window.partitionBy("line")
+    # There are some twenty runs to a line, so they are shuffled once only: counted where they meet.
     return (
-        shared_marks(lines, "runs")
+        lines.select("line", "n_words", F.explode("runs").alias("mark"))
+        .withColumn("n", F.count("*").over(Window.partitionBy("mark")))
+        .where(F.col("n") > 1)
         .withColumn("rarity", F.row_number().over(by_line.orderBy("n", "mark")))
         .withColumn("n_shared", F.count("*").over(by_line))
         .where(F.col("rarity") <= F.col("n_shared") - least_common_runs(F.col("n_words")) + 1)
@@ -267,11 +271,14 @@ def near_earlier_ones(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     before = texts.select(F.col("line").alias("earlier"), F.col("words").alias("before"))
     longest = F.greatest(F.size("words"), F.size("before"))
     most = F.floor(longest / WORDS_PER_EDIT).cast("int")
+    # An edit takes one word away at most. Most pairs fail this, which is far quicker to tell.
+    alike = (F.size(F.array_except("words", "before")) <= most) & (F.size(F.array_except("before", "words")) <= most)
     return (
         pairs.distinct()
         .join(texts.select("line", "words"), "line")
         .join(before, "earlier")
-        .where((F.abs(F.size("words") - F.size("before")) <= most) & within_edits(F.col("words"), F.col("before"), most))
+        .where(F.abs(F.size("words") - F.size("before")) <= most)
+        .where(alike & within_edits(F.col("words"), F.col("before"), most))
         .select("line")
         .distinct()
     )
@@ -302,20 +309,22 @@ def after_several_edits(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
     Each line is first compared with the earliest one under each of its runs. That settles most of
     the lines that have many near ones; only the others are compared with all that they meet."""
-    met = runs.join(texts.select("line", "place"), "line").checkpoint()
+    met = stored(runs.join(texts.select("line", "place"), "line"), "lines")
     heads = met.groupBy("mark").agg(F.min(F.struct("place", "line")).alias("head"))
     first = met.join(heads, "mark").where(F.col("head.line") != F.col("line"))
     settled = near_earlier_ones(texts, first.select("line", F.col("head.line").alias("earlier"))).checkpoint()
     open_lines = met.join(settled, "line", "left_anti")
-    return settled.union(near_earlier_ones(texts, pairs_under_runs(open_lines, met)))
+    others = stored(pairs_under_runs(open_lines, met).distinct(), "lines")
+    return settled.union(near_earlier_ones(texts, others).checkpoint())
 
 
 def near_repeats(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(line) of every distinct line that comes after one that it is near to."""
-    runs = rarest_runs(lines).checkpoint()
+    runs = stored(rarest_runs(lines), "lines")
     candidates = shared_marks(lines, "halves").select("line").union(runs.select("line")).distinct()
-    texts = lines_at(docs, lines.select("line", "place").join(candidates, "line"), id_col, text_col).checkpoint()
-    return after_one_edit(texts).union(after_several_edits(texts, runs))
+    places = lines.select("line", "place").join(candidates, "line")
+    texts = stored(lines_at(docs, places, id_col, text_col), "lines")
+    return after_one_edit(texts).checkpoint().union(after_several_edits(texts, runs))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -326,8 +335,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     word for every ten of the longer of both; lines under ten words go only if equal. Blank lines
     stay, but a text that has lost every other line becomes empty. Null texts stay null. Rows with the same id and text count as one document
     and are treated alike."""
-    lines = distinct_lines(docs, id_col, text_col).checkpoint()
-    near = near_repeats(docs, lines, id_col, text_col)
+    with shuffles_removed(docs.sparkSession):
+        lines = stored(distinct_lines(docs, id_col, text_col), "lines")
+        near = near_repeats(docs, lines, id_col, text_col)
     kept = (
         lines.select("line", "place").join(near, "line", "left_anti")
         .groupBy(F.struct("place.id", "place.text").alias("key"))
