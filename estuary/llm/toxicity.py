@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,8 @@ PREFIXES = (4, 5, 6)
 MAX_DOCS_PER_CLASS = 10_000
 MAX_EVIDENCE = 5_000
 
+NO_EVIDENCE: frozenset[str] = frozenset()
+
 OFFENCES = pa.list_(
     pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 )
@@ -61,7 +62,8 @@ class SentenceModel:
             if hits is None:
                 if len(known) > 200_000:
                     known.clear()
-                hits = known[word] = frozenset(evidence(word) & weights.keys())
+                # Most words have none: they share one empty set, so that the cache stays small.
+                hits = known[word] = frozenset(evidence(word) & weights.keys()) or NO_EVIDENCE
             return hits
 
         def score(text: str) -> tuple[float, list[dict]]:
@@ -230,10 +232,11 @@ def score_toxicity(
 def drop_toxic(docs: DataFrame, model: SentenceModel, text_col: str = "text") -> DataFrame:
     """The documents, all columns, that score less than one half."""
 
-    @F.pandas_udf("boolean")
-    def is_clean(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of = model.scorer()
-        return pd.Series([of(t or "")[0] < 0.5 for t in texts], dtype=bool)
+        for texts in batches:  # one text at a time is a Python string, not the whole batch
+            yield pa.array([of(t.as_py() or "")[0] < 0.5 for t in texts], pa.bool_())
 
     return docs.where(is_clean(col(text_col).cast("string")))
 
