@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estuary.llm.common import col, in_portions
-from estuary.runtime import job_dir
+from estuary.runtime import job_dir, shuffles_removed, small_batches
 from estuary.sources.tables import read_table
 
 LEAST_COUNT = 100
 LONGEST = 5
 TOP_PHRASES = 2000
 # Text or hashes that a task works on at once: each byte takes some twenty more meanwhile.
-WORKING_BYTES = 4 << 20
+WORKING_BYTES = 1 << 20
 # Bits of the map of frequent phrases: 16 MB.
 BITMAP_BITS = 1 << 27
 # Spark's bitmap functions number 32,768 bits in each map, from one.
@@ -106,7 +106,7 @@ def bitmap(rows: DataFrame, bit: Column) -> np.ndarray:
     )
     # Bit 0 has a map of its own: the others begin at one.
     known = np.zeros(BITMAP_BITS // 8 + BITS_PER_MAP // 8, dtype="uint8")
-    for at, bits in maps.toLocalIterator():
+    for at, bits in maps.collect():  # 4 KB each, BITMAP_BITS in all
         start = at * BITS_PER_MAP // 8
         known[start : start + len(bits)] = np.frombuffer(bits, dtype="uint8")
     return known
@@ -319,7 +319,8 @@ def collocations(
         F.coalesce(col(lang_col).cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"),
     )
-    phrases, words = frequent_phrases(texts, least, longest)
+    with shuffles_removed(docs.sparkSession), small_batches(docs.sparkSession):
+        phrases, words = frequent_phrases(texts, least, longest)
     totals = words.where(F.col("word").isNull()).select("lang", F.col("count").alias("n"))
     chosen = weakest_cuts(phrases, totals).join(always_within_longer(phrases), ["lang", "words"], "left_anti")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,19 +43,30 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Within, Spark removes the shuffle files of each query when it ends, not when the driver next
-    collects garbage. For jobs of many steps that write each intermediate table before they read it:
-    a DataFrame that is run twice would have to shuffle again."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within, the session has this setting; then the one it had before."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+            spark.conf.set(name, before)
+
+
+def shuffles_removed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within, Spark removes the shuffle files of each query when it ends, not when the driver next
+    collects garbage. For jobs of many steps that write each intermediate table before they read it:
+    a DataFrame that is run twice would have to shuffle again."""
+    return session_setting(spark, SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> AbstractContextManager[None]:
+    """Within, Python tasks get so many rows at once. For rows of many KB: at Spark's usual 10,000,
+    a batch may take 100 MB, in the executor and again in Python."""
+    return session_setting(spark, ARROW_BATCH_ROWS, str(rows))
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
