@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estuary.llm.common import broadcast_if_small, col, let, row_key
+from estuary.runtime import shuffles_removed
 from estuary.sources.tables import read_table
 
 # A sentence of a paragraph, or what is left of it.
@@ -215,43 +216,46 @@ def likeness(n_a: Column, n_b: Column, differing: Column) -> Column:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, and how alike they are,
     beside how alike the document and its successor are."""
-    digests = with_edits(read_table(spark, tables_dir, "documents")).select(
-        "key",
-        F.col("n_chars").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.array("digests", paragraph_digests(F.col("edited")), F.col("next_digests")).alias("digests"),
-    )
-    compared = digests.select(
-        "*",
-        let(
-            F.transform("digests", sketch),
-            lambda s: F.struct(
-                sketch_text(s[0]).alias("fingerprint"),
-                sketch_text(s[1]).alias("edited_fingerprint"),
-                F.array(*[F.array_size(differences(s[0], s[i])) for i in (1, 2)]).alias("differing"),
-            ),
-        ).alias("s"),
-    ).select("key", "n_chars", "edited_sha256", "digests", "s.*").checkpoint()
-
-    unclear = compared.select(
-        F.posexplode("differing").alias("against", "differing"), "key", "digests"
-    ).where("differing is null")
-    larger = retry_larger(
-        unclear.select(
-            F.struct("key", "against").alias("key"),
-            F.col("digests")[0].alias("a"),
-            F.col("digests")[F.col("against") + 1].alias("b"),
-        ).dropDuplicates(["key"])
-    )
+    with shuffles_removed(spark):
+        digests = with_edits(read_table(spark, tables_dir, "documents")).select(
+            "key",
+            F.col("n_chars").cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            F.array("digests", paragraph_digests(F.col("edited")), F.col("next_digests")).alias("digests"),
+        )
+        compared = digests.select(
+            "*",
+            let(
+                F.transform("digests", sketch),
+                lambda s: F.struct(
+                    sketch_text(s[0]).alias("fingerprint"),
+                    sketch_text(s[1]).alias("edited_fingerprint"),
+                    F.array(*[F.array_size(differences(s[0], s[i])) for i in (1, 2)]).alias("differing"),
+                ),
+            ).alias("s"),
+        ).select("key", "n_chars", "edited_sha256", "digests", "s.*").checkpoint()
+
+        unclear = compared.select(
+            F.posexplode("differing").alias("against", "differing"), "key", "digests"
+        ).where("differing is null")
+        larger = retry_larger(
+            unclear.select(
+                F.struct("key", "against").alias("key"),
+                F.col("digests")[0].alias("a"),
+                F.col("digests")[F.col("against") + 1].alias("b"),
+            ).dropDuplicates(["key"])
+        )
     by_document = larger.groupBy("key.key").agg(
         *[F.max(F.when(F.col("key.against") == i, F.array_size("differing"))).alias(f"larger_{i}") for i in (0, 1)]
     )
 
     def near(i: int) -> Column:
-        size = [F.size(F.col("digests")[k]) for k in range(3)]
-        return likeness(size[0], size[i + 1], F.coalesce(F.col("differing")[i], f"larger_{i}"))
+        sizes = F.col("sizes")
+        return likeness(sizes[0], sizes[i + 1], F.coalesce(F.col("differing")[i], f"larger_{i}"))
 
-    return compared.join(by_document, "key", "left").select(
+    # Their numbers are enough from here on: the digests aren't shuffled again.
+    counted = compared.withColumn("sizes", F.transform("digests", F.size)).drop("digests")
+    return counted.join(by_document, "key", "left").select(
         F.col("key.id").alias("doc_id"),
         "n_chars",
         "edited_sha256",
