op5_fingerprints: retry comparisons within the document's row

Symptom: comparing documents took 2452 CPU seconds per GB, most of it for comparisons that the first small table can't tell.
Evidence: on 0.10 GB of documents the retries took 168 of 251 seconds of CPU and 185 of 316 MB of shuffle: each was cut into eight rows with two sketches each, stored, and grouped and joined back.
Fix: both texts enter one signed table, by as many tables as their digests need, in the row they are in; cells are filled in one pass, and tables that are empty or stuck are left alone. Repeated rows and documents without an id keep their results.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1796 -> 1135 s, shuffle 1.81 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 60 -> 75 s, peak JVM execution memory of a task 137 -> 103 MB; at 6 GB of input CPU 16040 -> 10202 s, shuffle 25.19 -> 14.64 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 175 -> 58 s, peak JVM execution memory of a task 173 -> 137 MB; with hot keys, at 0.6 GB of input CPU 859 -> 500 s, shuffle 0.74 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 136 -> 69 MB.

@@ -8,14 +8,12 @@ cells uncovers more, and so on until the table is empty and all digests that onl
 known.
 
 Too many differences for the table leave cells that nothing uncovers. Then the digests are dealt
-out, by another hash, to several tables of the same size, and so on until every one comes out
-empty. All of it is DataFrame expressions.
+out, by another hash, to as many tables of the same size as they need, and so on until every one
+comes out empty. All of it is expressions on a document's own row: no row is shuffled for it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +26,10 @@ SENTENCE = r"[^\n]+?[.!?](?=\s)|[^\n]+"
 TABLES = 3
 TABLE_CELLS = 12
 ROUNDS = 10  # of uncovering; what takes longer is retried with more cells
-RETRY_PARTS = 8
+PART_DIGESTS = 16  # for each table of a retry, on average
+LEAST_PARTS, MOST_PARTS = 4, 64  # tables that one retry deals digests out to
+# Two digests share a table for so many retries by a chance of less than 4 ** -60.
+RETRIES = 60
 DIFFERENCES_DDL = "array<struct<digest:bigint,side:int>>"
 
 
@@ -47,12 +48,23 @@ def _entry(digest: Column, count: Column) -> Column:
     return F.struct(digest.alias("digest"), count.alias("count"), *cells)
 
 
-def _cell(entries: Column) -> Column:
-    return F.struct(
-        F.aggregate(entries, F.lit(0), lambda s, e: s + e["count"]).alias("count"),
-        F.aggregate(entries, F.lit(0).cast("bigint"), lambda s, e: s.bitwiseXOR(e["digest"])).alias("digests"),
-        F.aggregate(entries, F.lit(0), lambda s, e: s.bitwiseXOR(F.hash(e["digest"]))).alias("checks"),
-    )
+def _entered(cells: Column, entries: Column) -> Column:
+    """A table's cells after these entries."""
+
+    def enter(cell: Column, entry: Column) -> Column:
+        return F.struct(
+            (cell["count"] + entry["count"]).alias("count"),
+            cell["digests"].bitwiseXOR(entry["digest"]).alias("digests"),
+            cell["checks"].bitwiseXOR(F.hash(entry["digest"])).alias("checks"),
+        )
+
+    def of_table(t: int) -> Column:
+        return F.transform(
+            F.slice(cells, t * TABLE_CELLS + 1, TABLE_CELLS),
+            lambda cell, i: F.aggregate(F.filter(entries, lambda e: e[f"cell_{t}"] == i), cell, enter),
+        )
+
+    return F.concat(*[of_table(t) for t in range(TABLES)])
 
 
 def _minus(a: Column, b: Column) -> Column:
@@ -64,13 +76,8 @@ def _minus(a: Column, b: Column) -> Column:
 
 
 def _cells(entries: Column) -> Column:
-    def of_table(t: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(TABLE_CELLS - 1)),
-            lambda i: let(F.filter(entries, lambda e: e[f"cell_{t}"] == i), _cell),
-        )
-
-    return F.concat(*[of_table(t) for t in range(TABLES)])
+    empty = F.struct(F.lit(0).alias("count"), F.lit(0).cast("bigint").alias("digests"), F.lit(0).alias("checks"))
+    return _entered(F.array_repeat(empty, TABLES * TABLE_CELLS), entries)
 
 
 def sketch(digests: Column) -> Column:
@@ -78,29 +85,30 @@ def sketch(digests: Column) -> Column:
     return let(F.transform(digests, lambda d: _entry(d, F.lit(1))), _cells)
 
 
-def differences(a: Column, b: Column) -> Column:
-    """The digests that only one of two sketches has, as (digest, side) with side 1 for ``a`` and -1
-    for ``b``; null if they are too many to tell."""
+def uncovered(cells: Column) -> Column:
+    """The digests that a table of signed entries holds, as (digest, side) with the count of each as
+    its side; null if they are too many to tell."""
+
+    def is_lone(cell: Column) -> Column:
+        return (F.abs(cell["count"]) == 1) & (F.hash(cell["digests"]) == cell["checks"])
 
     def uncover(state: Column, _: Column) -> Column:
-        lone = F.filter(
-            state["cells"], lambda c: (F.abs(c["count"]) == 1) & (F.hash(c["digests"]) == c["checks"])
+        lone = F.transform(
+            F.filter(state["cells"], is_lone), lambda c: F.struct(c["digests"].alias("digest"), c["count"].alias("side"))
         )
-        known = F.array_distinct(F.transform(lone, lambda c: _entry(c["digests"], c["count"])))
-        return let(
-            known,
-            lambda k: F.when(F.size(k) == 0, state).otherwise(
-                F.struct(
-                    F.zip_with(state["cells"], _cells(k), _minus).alias("cells"),
-                    F.concat(
-                        state["found"],
-                        F.transform(k, lambda e: F.struct(e["digest"].alias("digest"), e["count"].alias("side"))),
-                    ).alias("found"),
-                )
+        more = let(
+            F.array_distinct(lone),
+            lambda known: F.struct(
+                let(
+                    F.transform(known, lambda d: _entry(d["digest"], -d["side"])),
+                    lambda entries: _entered(state["cells"], entries),
+                ).alias("cells"),
+                F.concat(state["found"], known).alias("found"),
             ),
         )
+        return F.when(F.exists(state["cells"], is_lone), more).otherwise(state)
 
-    start = F.struct(F.zip_with(a, b, _minus).alias("cells"), F.array().cast(DIFFERENCES_DDL).alias("found"))
+    start = F.struct(cells.alias("cells"), F.array().cast(DIFFERENCES_DDL).alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, uncover)
     return let(
         end,
@@ -111,6 +119,12 @@ def differences(a: Column, b: Column) -> Column:
     )
 
 
+def differences(a: Column, b: Column) -> Column:
+    """The digests that only one of two sketches has, as (digest, side) with side 1 for ``a`` and -1
+    for ``b``; null if they are too many to tell."""
+    return uncovered(F.zip_with(a, b, _minus))
+
+
 def sketch_text(cells: Column) -> Column:
     """A sketch as text: 14 bytes a cell, in base64."""
 
@@ -124,27 +138,46 @@ def sketch_text(cells: Column) -> Column:
     return F.replace(F.base64(F.unhex(F.array_join(parts, ""))), F.lit("\r\n"), F.lit(""))
 
 
-def _of_part(digests: str, level: int) -> Column:
-    """The digests that a retry's round deals to the row's ``part``."""
-    return F.filter(
-        digests, lambda d: F.pmod(F.xxhash64(d, F.lit(level)), F.lit(RETRY_PARTS)) == F.col("part")
+def _dealt(entries: Column, retry: Column) -> Column:
+    """Entries in several parts, by a hash that differs for each retry."""
+    needed = F.ceil(F.size(entries) / PART_DIGESTS).cast("int")
+    return let(
+        F.least(F.greatest(needed, F.lit(LEAST_PARTS)), F.lit(MOST_PARTS)),
+        lambda parts: F.transform(
+            F.sequence(F.lit(0), parts - 1),
+            lambda part: F.filter(entries, lambda e: F.pmod(F.xxhash64(e["digest"], retry), parts) == part),
+        ),
     )
 
 
 def retry_larger(pairs: DataFrame) -> DataFrame:
-    """(key, differing) of (key, a, b) digest arrays that one table couldn't tell apart, with their
-    :func:`differences`. Each round deals what is left of them out to eight times as many tables."""
-    done, level = [], 0
-    while True:
-        dealt = pairs.select(
-            "key", "a", "b", F.explode(F.sequence(F.lit(0), F.lit(RETRY_PARTS - 1))).alias("part")
-        ).select("key", *[_of_part(side, level).alias(side) for side in ("a", "b")])
-        tried = dealt.withColumn("differing", differences(sketch(F.col("a")), sketch(F.col("b")))).checkpoint()
-        done.append(tried.where("differing is not null").select("key", "differing"))
-        pairs, level = tried.where("differing is null").select("key", "a", "b"), level + 1
-        if pairs.isEmpty():
-            found = reduce(DataFrame.unionByName, done).groupBy("key")
-            return found.agg(F.flatten(F.collect_list("differing")).alias("differing"))
+    """(key, differing) of each row (key, a, b) of digest arrays that one table couldn't tell apart, with
+    their :func:`differences`. Both enter the same tables, with opposite signs. What a table can't tell
+    is dealt out again."""
+
+    def attempt(state: Column, retry: Column) -> Column:
+        parts = F.flatten(F.transform(state["open"], lambda entries: _dealt(entries, retry)))
+        tried = F.transform(
+            parts, lambda part: F.struct(part.alias("entries"), uncovered(_cells(part)).alias("differing"))
+        )
+        more = let(
+            tried,
+            lambda t: F.struct(
+                F.filter(t, lambda x: x["differing"].isNull())["entries"].alias("open"),
+                F.concat(
+                    state["found"], F.flatten(F.filter(t, lambda x: x["differing"].isNotNull())["differing"])
+                ).alias("found"),
+            ),
+        )
+        return F.when(F.size(state["open"]) == 0, state).otherwise(more)
+
+    signed = F.concat(*[F.transform(side, lambda d: _entry(d, F.lit(sign))) for side, sign in (("a", 1), ("b", -1))])
+    start = F.struct(
+        F.filter(F.array(signed), lambda entries: F.size(entries) > 0).alias("open"),
+        F.array().cast(DIFFERENCES_DDL).alias("found"),
+    )
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(RETRIES)), start, attempt)
+    return pairs.select("key", let(end, lambda e: F.when(F.size(e["open"]) == 0, e["found"])).alias("differing"))
 
 
 def successors(docs: DataFrame, id_col: str) -> DataFrame:
@@ -217,50 +250,33 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, and how alike they are,
     beside how alike the document and its successor are."""
     with shuffles_removed(spark):
-        digests = with_edits(read_table(spark, tables_dir, "documents")).select(
-            "key",
-            F.col("n_chars").cast("long").alias("n_chars"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            F.array("digests", paragraph_digests(F.col("edited")), F.col("next_digests")).alias("digests"),
-        )
-        compared = digests.select(
-            "*",
-            let(
-                F.transform("digests", sketch),
-                lambda s: F.struct(
-                    sketch_text(s[0]).alias("fingerprint"),
-                    sketch_text(s[1]).alias("edited_fingerprint"),
-                    F.array(*[F.array_size(differences(s[0], s[i])) for i in (1, 2)]).alias("differing"),
-                ),
-            ).alias("s"),
-        ).select("key", "n_chars", "edited_sha256", "digests", "s.*").checkpoint()
-
-        unclear = compared.select(
-            F.posexplode("differing").alias("against", "differing"), "key", "digests"
-        ).where("differing is null")
-        larger = retry_larger(
-            unclear.select(
-                F.struct("key", "against").alias("key"),
-                F.col("digests")[0].alias("a"),
-                F.col("digests")[F.col("against") + 1].alias("b"),
-            ).dropDuplicates(["key"])
-        )
-    by_document = larger.groupBy("key.key").agg(
-        *[F.max(F.when(F.col("key.against") == i, F.array_size("differing"))).alias(f"larger_{i}") for i in (0, 1)]
-    )
-
-    def near(i: int) -> Column:
-        sizes = F.col("sizes")
-        return likeness(sizes[0], sizes[i + 1], F.coalesce(F.col("differing")[i], f"larger_{i}"))
-
-    # Their numbers are enough from here on: the digests aren't shuffled again.
-    counted = compared.withColumn("sizes", F.transform("digests", F.size)).drop("digests")
-    return counted.join(by_document, "key", "left").select(
+        edits = with_edits(read_table(spark, tables_dir, "documents"))
+    digests = edits.select(
         F.col("key.id").alias("doc_id"),
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        near(0).alias("near_edited"),
-        near(1).alias("near_next"),
+        F.col("n_chars").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.array("digests", paragraph_digests(F.col("edited")), F.col("next_digests")).alias("digests"),
     )
+    compared = digests.select(
+        "*",
+        let(
+            F.transform("digests", sketch),
+            lambda s: F.struct(
+                sketch_text(s[0]).alias("fingerprint"),
+                sketch_text(s[1]).alias("edited_fingerprint"),
+                F.array(*[F.array_size(differences(s[0], s[i])) for i in (1, 2)]).alias("differing"),
+            ),
+        ).alias("s"),
+    ).select(*digests.columns, "s.*")
+
+    for i, near in ((1, "near_edited"), (2, "near_next")):
+        # A comparison that is clear already has nothing to retry.
+        unclear = [
+            F.when(F.col("differing")[i - 1].isNull(), F.col("digests")[side]).otherwise(F.array()).alias(name)
+            for side, name in ((0, "a"), (i, "b"))
+        ]
+        retried = retry_larger(compared.select(F.struct("*").alias("key"), *unclear))
+        differing = F.coalesce(F.col("key.differing")[i - 1], F.array_size("differing"))
+        sizes = [F.size(F.col("key.digests")[side]) for side in (0, i)]
+        compared = retried.select("key.*", likeness(*sizes, differing).alias(near))
+    return compared.drop("digests", "differing")
