alert_task_events_stream: shuffle only the ids of events that raise no alert

Symptom: the stream shuffled twice as many bytes as its event table has on disk.
Evidence: on 1.06 million events (31 MB of Parquet) it wrote 67.4 MB of shuffle, nearly all to remember event ids. Ten columns of every event travelled, though only 44,214 events raise an alert.
Fix: before that shuffle, events whose status and task no rule names keep their id and nothing else. The rules are broadcast only up to 100,000 rows, as before; with more, events stay whole. All ids are still remembered, so late copies raise no alert.
Effect: at 1 GB of input CPU 455 -> 442 s, shuffle 0.80 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1549 -> 1629 s, shuffle 4.90 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 190 -> 190 MB; with hot keys, at 1 GB of input CPU 523 -> 451 s, shuffle 0.80 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -106,6 +106,20 @@ def match_rules(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = B
     return by_status.select(*ROUTED_COLUMNS).unionByName(by_shape)
 
 
+def blank_unrouted(events: DataFrame, rules: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Every event, with only its event_id left unless some rule has its status and its task or any
+    task. For dedupes that must know all ids: few events raise alerts, so little more than ids is
+    shuffled. With more rules than may be broadcast, events stay as they are."""
+    ev = events.select(*ROUTED_COLUMNS)
+    if not fits_broadcast(rules, max_broadcast_rows):
+        return ev
+    any_task = rules.where(F.col("task_id").isNull()).select("status", F.lit(True).alias("any_task")).distinct()
+    tasks = rules.where(F.col("task_id").isNotNull()).select("status", "task_id", F.lit(True).alias("one_task")).distinct()
+    marked = ev.join(F.broadcast(any_task), "status", "left").join(F.broadcast(tasks), ["status", "task_id"], "left")
+    kept = F.coalesce("any_task", "one_task")
+    return marked.select(*[F.col(c) if c == "event_id" else F.when(kept, F.col(c)).alias(c) for c in ROUTED_COLUMNS])
+
+
 def alert_message(
     status: Column, dag_id: Column, task_id: Column, logical_date: Column, log_url: Column
 ) -> Column:

@@ -246,7 +246,7 @@ def alert_stream(
 
     if exists(spark, table.path):
         send(table.read(spark))
-    new_events = events.select(*ev.ROUTED_COLUMNS).dropDuplicates(["event_id"])
+    new_events = ev.blank_unrouted(events, rules).dropDuplicates(["event_id"])
     run_available(spark, new_events.writeStream.foreachBatch(record), f"{state_dir}/checkpoint")
     return table.read(spark)
 

@@ -5,11 +5,13 @@ import json
 import os
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from estuary import transport
-from estuary.operators.events import incidents
+from estuary.operators.events import ROUTED_COLUMNS, blank_unrouted, incidents, route_alerts
 from estuary.plans import events, relay
 from estuary.sinks.webhook import deliver, receipts_per_message
 from estuary.streaming import jobs as streams
@@ -135,6 +137,37 @@ def test_alerts_hold_when_the_newest_events_come_first(spark, newest_first, full
     assert_same(out, duck(full_dir), streams.STREAMED_ALERTS_SQL)
 
 
+def test_only_ids_are_left_of_events_without_a_rule(spark):
+    schema = "event_id long, dag_id string, task_id string, status string"
+    rows = [(1, "a", "x", "failed"), (2, "a", None, "failed"), (3, "a", "x", "success"), (3, "a", "x", "success"),
+            (4, "a", "y", "success"), (5, None, None, None), (None, "a", "x", "running"), (6, None, "x", "success")]
+    others = {c: F.lit(None).cast("string") for c in ROUTED_COLUMNS if c not in schema}
+    found = spark.createDataFrame(rows, schema).withColumns(others)
+    rules = spark.createDataFrame(
+        [(None, None, "failed"), ("a", "x", "success"), ("b", "x", "success"), (None, "z", None)],
+        "dag_id string, task_id string, status string",
+    )
+    blanked = blank_unrouted(found, rules)
+    left = [(r["event_id"], r["dag_id"], r["task_id"], r["status"]) for r in blanked.collect()]
+    blank = [(4, None, None, None), (5, None, None, None), (None, None, None, None)]
+    assert sorted(left, key=str) == sorted([r for r in rows if r[0] in (1, 2, 3, 6)] + blank, key=str)
+    routed = [sorted(map(str, route_alerts(df, rules).collect())) for df in (found, blanked)]
+    assert routed[0] == routed[1] and len(routed[0]) == 3
+    assert blank_unrouted(found, rules, max_broadcast_rows=3).count() == len(rows)
+
+
+def test_a_new_rule_raises_no_alert_for_copies_of_old_events(spark, newest_first, tmp_path):
+    state, rules = str(tmp_path / "state"), f"{newest_first}/alert_rules.parquet"
+    before = streams.alert_task_events_stream(spark, newest_first, state_dir=state).count()
+    any_running = pa.Table.from_pylist(
+        [{"rule_id": 1, "dag_id": None, "task_id": None, "status": "running"}], pq.read_schema(rules)
+    )
+    pq.write_table(any_running, rules)
+    pq.write_table(pq.read_table(f"{newest_first}/task_events-0.parquet"), f"{newest_first}/task_events-9.parquet")
+    spark.catalog.refreshByPath(rules)
+    assert streams.alert_task_events_stream(spark, newest_first, state_dir=state).count() == before > 0
+
+
 def test_a_batch_that_broke_off_is_delivered_after_a_restart(spark, newest_first, full_dir, tmp_path, monkeypatch):
     state = str(tmp_path / "state")
     with monkeypatch.context() as broken:
